@@ -4,12 +4,14 @@ them (decoded events, raw rows, latest view, purchases, mirrors)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlake.operators import denorm, mirrors
 from ledgerlake.operators import events as ev
 from ledgerlake.operators.partitioning import spread
-from ledgerlake.schemas import EVENTS_TOPIC
+from ledgerlake.schemas import EVENTS_TOPIC, KIND_TYPES, PRODUCTS, change_topic, table_columns
 from ledgerlake.session import prepare, table_path
-from ledgerlake.sources import read_log, read_users
+from ledgerlake.sources import read_log, read_table, read_users
 
 
 def event_log(spark: SparkSession, folder: str, topic: str | None = EVENTS_TOPIC) -> DataFrame:
@@ -46,3 +48,36 @@ def latest_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return ev.purchases(latest_events(spark, folder))
+
+
+def mirror_versions(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Accepted change messages of one operational table, as typed versions."""
+    return mirrors.accepted_changes(mirrors.decode_changes(change_log(spark, folder, change_topic(table)), table), table)
+
+
+def mirror_latest(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Current mirror of one operational table: newest accepted version per key."""
+    return mirrors.latest_mirror(mirror_versions(spark, folder, table), table)
+
+
+def product_mirrors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four current product mirrors as one keyed, prefixed table."""
+    return denorm.product_orders(
+        {p: mirror_latest(spark, folder, f"{p}_order") for p in PRODUCTS}
+    )
+
+
+def wide_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide purchase table over the whole input."""
+    return denorm.wide_rows(
+        latest_purchases(spark, folder),
+        mirror_latest(spark, folder, "financial_order"),
+        product_mirrors(spark, folder),
+    )
+
+
+def source_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """An operational table with its declared columns."""
+    prepare(spark)
+    df = read_table(spark, folder, table)
+    return df.select(*[F.col(c).cast(KIND_TYPES[k] if k != "epoch_ms" else "timestamp").alias(c) for c, k in table_columns(table).items()])

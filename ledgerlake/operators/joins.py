@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+_decisions: dict[tuple[int, tuple[str, ...], int], bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large input."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large input.
+    The answer is remembered per plan and input files, so a job that joins the same
+    dimension several times counts it once."""
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _decisions:
+        _decisions[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _decisions[key]
 
 
 def join_dimension(

@@ -81,3 +81,9 @@ def source_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     prepare(spark)
     df = read_table(spark, folder, table)
     return df.select(*[F.col(c).cast(KIND_TYPES[k] if k != "epoch_ms" else "timestamp").alias(c) for c, k in table_columns(table).items()])
+
+
+def source_table_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder as stored."""
+    prepare(spark)
+    return read_table(spark, folder, name)

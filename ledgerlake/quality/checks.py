@@ -210,7 +210,7 @@ def run_check(check: Mapping, ctx: CheckContext) -> tuple[dict, Outcome | None]:
         "expected": expected_text(check),
         "message": message,
         "duration_ms": (time.perf_counter() - started) * 1000.0,
-        "ts": datetime.now(timezone.utc),
+        "ts": ctx.as_of,
     }
     return result, outcome
 

@@ -46,16 +46,20 @@ def stream_log(
     path: str,
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
+    nested: bool = False,
 ) -> DataFrame:
     """Streaming read of a log folder from its earliest file, with the declared schema.
 
-    New files in the folder become new micro-batches. A single-file log is read through
-    its folder with a file-name filter, since a file stream watches folders.
+    New files in the folder (and, with ``nested``, in its subfolders) become new
+    micro-batches, oldest first. A single-file log is read through its folder with a
+    file-name filter, since a file stream watches folders.
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if _is_single_file(spark, path):
+    if nested:
+        reader = reader.option("recursiveFileLookup", "true")
+    if not nested and _is_single_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         path = folder

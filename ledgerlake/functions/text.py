@@ -9,9 +9,10 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc_strip_lower(values: pd.Series) -> pd.Series:
     return values.str.normalize("NFC").str.strip().str.lower()
 

@@ -144,12 +144,23 @@ def run_message_shape(check: Mapping, ctx: CheckContext) -> Outcome:
     shaped = log_checks.message_shape(
         scope, list(check["required_fields"]), bool(check.get("forbidden_extra_fields", True))
     )
-    counts = shaped.agg(
-        F.count(F.lit(1)).alias("checked"), F.count_if("bad").alias("bad")
-    ).first()
+    # Only the coordinates and verdicts are kept, so payloads are parsed once and the
+    # quoted ones are fetched by coordinate.
+    verdicts = shaped.select("log_partition", "log_offset", "bad").persist()
+    try:
+        counts = verdicts.agg(F.count(F.lit(1)).alias("checked"), F.count_if("bad").alias("bad")).first()
+        first_bad = verdicts.where("bad").orderBy("log_partition", "log_offset").limit(SHAPE_QUOTES)
+        coords = [(r["log_partition"], r["log_offset"]) for r in first_bad.collect()]
+    finally:
+        verdicts.unpersist()
     checked, bad = int(counts["checked"]), int(counts["bad"])
-    first_bad = shaped.where("bad").orderBy("log_partition", "log_offset").limit(SHAPE_QUOTES)
-    quotes = [r["payload"] for r in first_bad.select("payload").collect()]
+    quotes = []
+    if coords:
+        wanted = F.lit(False)
+        for part, off in coords:
+            wanted = wanted | ((F.col("log_partition") == part) & (F.col("log_offset") == off))
+        found = {(r["log_partition"], r["log_offset"]): r["payload"] for r in scope.where(wanted).collect()}
+        quotes = [found.get(c) for c in coords]
     if checked == 0:
         status = "warn"
     else:

@@ -34,7 +34,7 @@ from ledgerlake.sources import stream_log
 from ledgerlake.streaming.common import run_foreach_batch
 
 # State tables are split into this many buckets of (user_id, session_id).
-STATE_BUCKETS = 64
+STATE_BUCKETS = 32
 PAIR = ["user_id", "session_id"]
 
 
@@ -68,7 +68,9 @@ class ConvergeState:
 
 
 def _append(df: DataFrame, path: str) -> None:
-    df.withColumn("bucket", _bucket()).write.mode("append").partitionBy("bucket").parquet(path)
+    """Append rows to a bucketed state table: one file per bucket per batch."""
+    bucketed = df.withColumn("bucket", _bucket())
+    bucketed.repartition(STATE_BUCKETS, "bucket").write.mode("append").partitionBy("bucket").parquet(path)
 
 
 def _read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
@@ -86,22 +88,24 @@ def converge_handler(state: ConvergeState, users: DataFrame, broadcast_users: bo
             return
         spark = batch.sparkSession
         cached = batch.persist()
+        held = [cached]
         try:
             events = cached.where(F.col("topic") == F.lit(EVENTS_TOPIC))
-            new_buys = ev.purchases(
-                ev.raw_event_rows(events, users, broadcast=broadcast_users)
-            )
+            # Each decoded input feeds both the state append and the affected pairs.
+            new_buys = ev.purchases(ev.raw_event_rows(events, users, broadcast=broadcast_users)).persist()
             new_pays = mirrors.accepted_changes(
                 mirrors.decode_changes(cached, "financial_order"), "financial_order"
-            )
+            ).persist()
             new_products = {
-                p: mirrors.accepted_changes(mirrors.decode_changes(cached, f"{p}_order"), f"{p}_order")
+                p: mirrors.accepted_changes(mirrors.decode_changes(cached, f"{p}_order"), f"{p}_order").persist()
                 for p in PRODUCTS
             }
+            held += [new_buys, new_pays, *new_products.values()]
             pieces = [new_buys.select(*PAIR), new_pays.select(*PAIR)] + [
                 d.select(*PAIR) for d in new_products.values()
             ]
             affected = reduce(DataFrame.unionByName, pieces).distinct().persist()
+            held.append(affected)
             buckets = [r[0] for r in affected.select(_bucket()).distinct().collect()]
             if buckets:
                 _append(new_buys, state.purchases)
@@ -109,9 +113,9 @@ def converge_handler(state: ConvergeState, users: DataFrame, broadcast_users: bo
                 for p, d in new_products.items():
                     _append(d, state.products(p))
                 _reenrich(spark, state, affected, buckets, batch_id)
-            affected.unpersist()
         finally:
-            cached.unpersist()
+            for df in held:
+                df.unpersist()
 
     return handle
 

@@ -77,7 +77,14 @@ def product_orders(orders: dict[str, DataFrame]) -> DataFrame:
                 F.lit(product).alias("product_type"), "order_id", "insurer", *attrs
             )
         )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    # Products absent from ``orders`` still get their (empty) prefixed columns.
+    missing = {
+        column: F.lit(None).cast(KIND_TYPES[PRODUCT_ATTRIBUTES[product][attribute]])
+        for product, attribute, column in prefixed_attributes()
+        if column not in union.columns
+    }
+    return union.withColumns(missing) if missing else union
 
 
 def attach_products(rows: DataFrame, products: DataFrame) -> DataFrame:

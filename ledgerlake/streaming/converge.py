@@ -136,10 +136,10 @@ def _reenrich(spark: SparkSession, state: ConvergeState, affected: DataFrame, bu
         versions = _read_buckets(spark, state.products(p), buckets)
         if versions is not None:
             orders[p] = mirrors.latest_mirror(versions, f"{p}_order")
-    products = denorm.product_orders(orders) if orders else None
-    if products is None:
-        empty = spark.createDataFrame([], "product_type string, order_id bigint, insurer string")
-        products = empty
+    if not orders:
+        orders = {"third": spark.createDataFrame([], "order_id bigint, vehicle_type string, vehicle_usage string, "
+                                                     "no_claim_discount_pct int, coverage_amount bigint, insurer string")}
+    products = denorm.product_orders(orders)
     wide = denorm.wide_rows(buys, pays, products).withColumn("_batch", F.lit(batch_id).cast("bigint"))
     wide.write.mode("append").parquet(state.wide)
 

@@ -100,3 +100,17 @@ def assert_same_rows(spark_df: DataFrame, con: duckdb.DuckDBPyConnection, sql: s
     diffs = [(a, b) for a, b in zip(left, right) if a != b]
     assert not diffs, diffs[:3]
     return len(left)
+
+
+def plan_text(df: DataFrame, section: str = "Optimized Logical Plan") -> str:
+    """One section of ``explain(extended)`` output."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(extended=True)
+    text = buf.getvalue()
+    start = text.index(f"== {section} ==")
+    end = text.find("\n== ", start + 1)
+    return text[start:] if end < 0 else text[start:end]

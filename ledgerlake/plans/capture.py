@@ -108,6 +108,11 @@ def cdc_capture_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return capture_changes(spark, folder, f"{base}/topics", f"{base}/_cursors")
 
 
+# The users file has no NULLs: an empty field is the empty string (and an empty id or
+# date is a bad line). Only this marker, which no field holds, would read as NULL.
+NULL_MARKER = "\u0000"
+
+
 def load_users_csv(spark: SparkSession, csv_path: str, root: str) -> DataFrame:
     """Load a users CSV (header ``user_id,signup_date,city,device_type``, dates as
     yyyy-MM-dd, text quoted) with its declared schema and make it the user dimension.
@@ -124,6 +129,8 @@ def load_users_csv(spark: SparkSession, csv_path: str, root: str) -> DataFrame:
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
         .option("multiLine", "true")
         .csv(csv_path)
     )
@@ -133,16 +140,8 @@ def load_users_csv(spark: SparkSession, csv_path: str, root: str) -> DataFrame:
 
 # Log partitions the events topic is published to.
 EVENT_PARTITIONS = 3
-EVENTS_CSV_SCHEMA = StructType(
-    [
-        StructField("event_time", StringType()),
-        StructField("user_id", LongType()),
-        StructField("session_id", StringType()),
-        StructField("event_type", StringType()),
-        StructField("channel", StringType()),
-        StructField("premium_amount", LongType()),
-    ]
-)
+# Read as text, so an empty field stays the empty string; numbers are cast after.
+EVENTS_CSV_SCHEMA = StructType([StructField(name, StringType()) for name in EVENT_FIELDS])
 
 
 def publish_events_csv(spark: SparkSession, csv_path: str, partitions: int = EVENT_PARTITIONS) -> DataFrame:
@@ -159,9 +158,20 @@ def publish_events_csv(spark: SparkSession, csv_path: str, partitions: int = EVE
         .option("header", "true")
         .option("mode", "FAILFAST")
         .option("multiLine", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
         .csv(csv_path)
         .withColumn("_file", F.input_file_name())
         .withColumn("_line", F.monotonically_increasing_id())
+        .withColumn("user_id", F.when(F.col("user_id") != "", F.col("user_id").try_cast("bigint")))
+        .withColumn(
+            "premium_amount",
+            F.when(F.col("premium_amount") == "", F.lit(0).cast("bigint")).otherwise(
+                F.col("premium_amount").try_cast("bigint")
+            ),
+        )
     )
     key = F.col("user_id").cast("string")
     payload = F.to_json(

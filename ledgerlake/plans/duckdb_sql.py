@@ -288,3 +288,191 @@ SELECT log_partition,
                 max(log_offset) + 1) AS log_offset,
        min(log_offset) FILTER (WHERE log_time >= TIMESTAMPTZ '2025-10-01 00:00:00+00') IS NULL AS past_end
 FROM event_log WHERE topic = 'user_events' GROUP BY log_partition"""
+
+
+# --- Change topics, mirrors and the wide purchase table -------------------------------
+
+_INT32 = "BETWEEN -2147483648 AND 2147483647"
+
+
+def _change_kind_ok(col: str, kind: str) -> str:
+    t, s = f"{col}__t", f"{col}__s"
+    if kind in ("int", "epoch_ms"):
+        return f"({t} IN {_INT_TYPES} AND TRY_CAST({s} AS HUGEINT) <= {_MAX_LONG})"
+    if kind == "int32":
+        return f"({t} IN {_INT_TYPES} AND TRY_CAST({s} AS HUGEINT) {_INT32})"
+    return f"({t} = 'VARCHAR')"
+
+
+def _change_value(col: str, kind: str) -> str:
+    s = f"{col}__s"
+    if kind == "int":
+        return f"CAST({s} AS BIGINT)"
+    if kind == "int32":
+        return f"CAST({s} AS INTEGER)"
+    if kind == "epoch_ms":
+        return f"CAST(date_trunc('second', epoch_ms(CAST({s} AS BIGINT))) AS TIMESTAMP)"
+    return s
+
+
+def decoded_changes_cte(table: str) -> str:
+    """CTEs ``<table>_decoded`` (every message of the table's topic with ``reason``) and
+    ``<table>_latest`` (newest accepted version per key, with ``version_time``)."""
+    from ledgerlake.schemas import FINANCIAL_KEY, change_topic, table_columns
+
+    cols = table_columns(table)
+    key = FINANCIAL_KEY if table == "financial_order" else ["order_id"]
+    probes = ", ".join(
+        f"CASE WHEN is_obj THEN json_type(payload, '$.{c}') END AS {c}__t, "
+        f"CASE WHEN is_obj THEN json_extract_string(payload, '$.{c}') END AS {c}__s"
+        for c in cols
+    )
+    missing = " OR ".join(f"({c}__t IS NULL OR {c}__t = 'NULL')" for c in cols)
+    bad = " OR ".join(f"NOT {_change_kind_ok(c, k)}" for c, k in cols.items())
+    values = ", ".join(f"{_change_value(c, k)} AS {c}" for c, k in cols.items())
+    nulls = ", ".join(f"NULL AS {c}" for c in cols)
+    return f"""
+{table}_probed AS (
+    SELECT topic, log_partition, log_offset, log_time, payload, is_obj, {probes}
+    FROM (SELECT *, coalesce(CASE WHEN coalesce(json_valid(payload), false) THEN json_type(payload) = 'OBJECT' END, false) AS is_obj
+          FROM change_log WHERE topic = '{change_topic(table)}')
+),
+{table}_judged AS (
+    SELECT *, CASE WHEN NOT is_obj THEN 'not_object' WHEN {missing} THEN 'missing_field'
+                   WHEN {bad} THEN 'bad_type' END AS reason
+    FROM {table}_probed
+),
+{table}_decoded AS (
+    SELECT topic, log_partition, log_offset, log_time, payload, reason, {values}
+    FROM {table}_judged WHERE reason IS NULL
+    UNION ALL
+    SELECT topic, log_partition, log_offset, log_time, payload, reason, {nulls}
+    FROM {table}_judged WHERE reason IS NOT NULL
+),
+{table}_latest AS (
+    SELECT {", ".join(cols)}, log_time AS version_time FROM {table}_decoded WHERE reason IS NULL
+    QUALIFY row_number() OVER (PARTITION BY {", ".join(key)}
+        ORDER BY log_time DESC, log_offset DESC, log_partition DESC) = 1
+)"""
+
+
+_TABLES = ["financial_order", "third_order", "body_order", "medical_order", "fire_order"]
+_PRODUCTS = ["third", "body", "medical", "fire"]
+ALL_CHANGES_CTE = ",".join(decoded_changes_cte(t) for t in _TABLES)
+
+CHANGE_REJECTS_SQL = "WITH " + ALL_CHANGES_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT topic, log_partition, log_offset, payload, reason FROM {t}_decoded WHERE reason IS NOT NULL"
+    for t in _TABLES
+)
+
+PAYMENT_MIRROR_SQL = "WITH " + decoded_changes_cte("financial_order") + "\nSELECT * FROM financial_order_latest"
+
+PRODUCT_MIRRORS_SQL = "WITH " + ",".join(decoded_changes_cte(f"{p}_order") for p in _PRODUCTS) + "\n" + (
+    "\nUNION ALL\n".join(
+        f"SELECT '{p}' AS product_type, order_id, user_id, session_id, event_time, insurer, created_at, version_time "
+        f"FROM {p}_order_latest"
+        for p in _PRODUCTS
+    )
+)
+
+
+def _wide_cte() -> str:
+    from ledgerlake.schemas import PRODUCT_ATTRIBUTES, prefixed_attributes
+
+    product_rows = "\nUNION ALL\n".join(
+        "SELECT '{p}' AS product_type, order_id, insurer, {cols} FROM {p}_order_latest".format(
+            p=p,
+            cols=", ".join(
+                (f"{a} AS {p}_{a}" if prod == p else f"NULL AS {prod}_{a}")
+                for prod, a, _ in prefixed_attributes()
+            ),
+        )
+        for p in _PRODUCTS
+    )
+    defaults = {"string": "''", "int": "0", "int32": "0"}
+    fills = ", ".join(
+        f"coalesce(o.{c}, {defaults[PRODUCT_ATTRIBUTES[prod][a]]}) AS {c}" for prod, a, c in prefixed_attributes()
+    )
+    return RAW_ROWS_CTE + "," + ALL_CHANGES_CTE + f""",
+pay AS (SELECT * FROM financial_order_latest WHERE user_id IS NOT NULL AND session_id IS NOT NULL),
+same_time AS (
+    SELECT * FROM pay QUALIFY row_number() OVER (PARTITION BY user_id, session_id, event_time ORDER BY financial_id DESC) = 1
+),
+any_time AS (
+    SELECT * FROM pay QUALIFY row_number() OVER (PARTITION BY user_id, session_id ORDER BY financial_id DESC) = 1
+),
+chosen AS (
+    SELECT p.*, coalesce(s.financial_id, a.financial_id) AS fid
+    FROM purchases p JOIN any_time a ON a.user_id = p.user_id AND a.session_id = p.session_id
+    LEFT JOIN same_time s ON s.user_id = p.user_id AND s.session_id = p.session_id AND s.event_time = p.event_time
+),
+products AS ({product_rows}),
+wide AS (
+    SELECT c.event_time, c.user_id, c.session_id, c.channel, c.premium_amount, c.event_hash, c.city,
+           c.device_type, c.signup_date, f.order_id, f.product_type, f.financial_id, f.discount_amount,
+           f.tax_amount, f.final_amount, f.payment_method, f.payment_status, f.installments_count,
+           coalesce(o.insurer, '') AS insurer, {fills}, f.premium_amount AS payment_premium
+    FROM chosen c JOIN pay f ON f.financial_id = c.fid
+    LEFT JOIN products o ON o.product_type = f.product_type AND o.order_id = f.order_id
+)"""
+
+
+WIDE_CTE = _wide_cte()
+
+PURCHASE_PAYMENT_MATCH_SQL = "WITH " + WIDE_CTE + """
+SELECT event_time, event_hash, user_id, session_id, financial_id, order_id, product_type FROM wide"""
+
+WIDE_PURCHASES_SQL = "WITH " + WIDE_CTE + "\nSELECT * EXCLUDE (payment_premium) FROM wide"
+
+PREMIUM_MISMATCHES_SQL = "WITH " + WIDE_CTE + """
+SELECT event_time, event_hash, financial_id, premium_amount AS event_premium, payment_premium,
+       premium_amount - payment_premium AS diff
+FROM wide WHERE premium_amount IS DISTINCT FROM payment_premium"""
+
+PREMIUM_LAYERS_SQL = "WITH " + WIDE_CTE + """,
+layers AS (
+    SELECT 'source' AS layer, CAST(coalesce(sum(premium_amount), 0) AS BIGINT) AS total_premium, count(*) AS row_count FROM financial_order
+    UNION ALL SELECT 'mirror', CAST(coalesce(sum(premium_amount), 0) AS BIGINT), count(*) FROM financial_order_latest
+    UNION ALL SELECT 'raw', CAST(coalesce(sum(premium_amount), 0) AS BIGINT), count(*) FROM purchases
+    UNION ALL SELECT 'denorm', CAST(coalesce(sum(premium_amount), 0) AS BIGINT), count(*) FROM wide
+)
+SELECT layer, total_premium, row_count,
+       total_premium - max(total_premium) FILTER (WHERE layer = 'source') OVER () AS diff,
+       CASE WHEN total_premium - max(total_premium) FILTER (WHERE layer = 'source') OVER () = 0
+            THEN 'pass' ELSE 'fail' END AS status
+FROM layers"""
+
+PRODUCT_REVENUE_MONTHLY_SQL = "WITH " + WIDE_CTE + """
+SELECT year(event_time) * 100 + month(event_time) AS month, product_type, insurer, count(*) AS policies,
+       CAST(sum(premium_amount) AS BIGINT) AS total_premium, CAST(sum(discount_amount) AS BIGINT) AS total_discount,
+       CAST(sum(tax_amount) AS BIGINT) AS total_tax, CAST(sum(final_amount) AS BIGINT) AS total_final,
+       CAST(coalesce(sum(final_amount) FILTER (WHERE payment_status = 'paid'), 0) AS BIGINT) AS paid_final
+FROM wide GROUP BY ALL"""
+
+USER_PURCHASE_SUMMARY_SQL = "WITH " + WIDE_CTE + """
+SELECT user_id, min(event_time) AS first_purchase, max(event_time) AS last_purchase, count(*) AS purchases,
+       CAST(sum(premium_amount) AS BIGINT) AS total_premium, CAST(sum(final_amount) AS BIGINT) AS total_final,
+       count(DISTINCT product_type) AS products
+FROM wide GROUP BY user_id"""
+
+INSURER_SHARE_SQL = "WITH " + WIDE_CTE + """,
+per AS (
+    SELECT year(event_time) * 100 + month(event_time) AS month, product_type, insurer, count(*) AS policies,
+           sum(premium_amount) AS premium
+    FROM wide GROUP BY ALL
+)
+SELECT month, product_type, insurer, policies,
+       policies / sum(policies) OVER (PARTITION BY month, product_type) AS share,
+       CASE WHEN sum(premium) OVER (PARTITION BY month, product_type) <> 0
+            THEN premium / sum(premium) OVER (PARTITION BY month, product_type) END AS premium_share
+FROM per"""
+
+PURCHASE_PAYMENT_GAPS_SQL = "WITH " + RAW_ROWS_CTE + """
+SELECT 'purchase_without_payment' AS kind, user_id, session_id, event_time, event_hash, CAST(NULL AS BIGINT) AS financial_id
+FROM purchases p WHERE NOT EXISTS (
+    SELECT 1 FROM financial_order f WHERE f.user_id = p.user_id AND f.session_id = p.session_id)
+UNION ALL
+SELECT 'payment_without_purchase', user_id, session_id, CAST(event_time AS TIMESTAMP), CAST(NULL AS VARCHAR), financial_id
+FROM financial_order f WHERE NOT EXISTS (
+    SELECT 1 FROM purchases p WHERE p.user_id = f.user_id AND p.session_id = f.session_id
+      AND p.event_time = CAST(f.event_time AS TIMESTAMP))"""

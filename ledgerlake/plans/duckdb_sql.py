@@ -476,3 +476,18 @@ SELECT 'payment_without_purchase', user_id, session_id, CAST(event_time AS TIMES
 FROM financial_order f WHERE NOT EXISTS (
     SELECT 1 FROM purchases p WHERE p.user_id = f.user_id AND p.session_id = f.session_id
       AND p.event_time = CAST(f.event_time AS TIMESTAMP))"""
+
+DAILY_PREMIUM_LAYERS_SQL = "WITH " + WIDE_CTE + """,
+layers AS (
+    SELECT CAST(event_time AS DATE) AS day, 'source' AS layer, CAST(sum(premium_amount) AS BIGINT) AS total_premium,
+           count(*) AS row_count FROM financial_order GROUP BY 1
+    UNION ALL SELECT CAST(event_time AS DATE), 'mirror', CAST(sum(premium_amount) AS BIGINT), count(*)
+           FROM financial_order_latest GROUP BY 1
+    UNION ALL SELECT CAST(event_time AS DATE), 'raw', CAST(sum(premium_amount) AS BIGINT), count(*) FROM purchases GROUP BY 1
+    UNION ALL SELECT CAST(event_time AS DATE), 'denorm', CAST(sum(premium_amount) AS BIGINT), count(*) FROM wide GROUP BY 1
+)
+SELECT day, layer, total_premium, row_count,
+       total_premium - coalesce(max(total_premium) FILTER (WHERE layer = 'source') OVER (PARTITION BY day), 0) AS diff,
+       CASE WHEN total_premium - coalesce(max(total_premium) FILTER (WHERE layer = 'source') OVER (PARTITION BY day), 0) = 0
+            THEN 'pass' ELSE 'fail' END AS status
+FROM layers"""

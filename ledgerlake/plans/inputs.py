@@ -22,9 +22,14 @@ def event_log(spark: SparkSession, folder: str, topic: str | None = EVENTS_TOPIC
 
 
 def change_log(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
-    """Messages of the change topics, or of one topic, spread before decoding."""
+    """Messages of the change topics, or of one topic, spread before decoding.
+
+    The log is spread as a whole and the topic selected after, so the five topic
+    decodes of one plan share a single exchange; when no spread is needed the topic
+    filter goes straight to the scan."""
     prepare(spark)
-    return spread(read_log(spark, table_path(folder, "change_log"), topic))
+    log = spread(read_log(spark, table_path(folder, "change_log")))
+    return log if topic is None else log.where(F.col("topic") == F.lit(topic))
 
 
 def users(spark: SparkSession, folder: str) -> DataFrame:

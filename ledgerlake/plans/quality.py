@@ -138,7 +138,13 @@ def quality_context(
         if name in text:
             built[name] = make()
             built[name].createOrReplaceTempView(name)
-    schemas = _Lazy(lambda table: table_schemas(spark, folder, table))
+    def schema_of(table: str):
+        # A layer already built for the checks gives its schema without a new plan.
+        if table == "purchase_enriched_denorm" and table in built:
+            return built[table].schema, ["event_time", "event_hash"]
+        return table_schemas(spark, folder, table)
+
+    schemas = _Lazy(schema_of)
     commits = inputs.source_table_raw(spark, folder, "committed_offsets")
     try:
         yield CheckContext(
@@ -400,3 +406,30 @@ def retained(history: DataFrame, as_of: datetime | str, days: int = 30) -> DataF
     """History rows younger than ``days``: ts + days > as_of; exactly ``days`` old expires."""
     cutoff = F.lit(_as_datetime(as_of)) - F.expr(f"INTERVAL {int(days)} DAYS")
     return history.where(F.col("ts") > cutoff)
+
+
+def mirror_freshness(
+    spark: SparkSession, folder: str, as_of: datetime | str | None = None, limit_seconds: int = 300
+) -> DataFrame:
+    """Seconds since each of the five mirrors last received a version (newest broker
+    time on its change topic), failing past ``limit_seconds`` or with no data."""
+    from ledgerlake.schemas import SOURCE_TABLES, change_topic
+
+    when = _as_datetime(as_of)
+    topics = {change_topic(t): t for t in SOURCE_TABLES}
+    newest = (
+        inputs.change_log(spark, folder)
+        .where(F.col("topic").isin(list(topics)))
+        .groupBy("topic")
+        .agg(F.max("log_time").alias("newest_version_time"))
+    )
+    names = spark.createDataFrame(list(topics.items()), "topic string, table_name string")
+    # Five rows on each side.
+    joined = names.join(newest, "topic", "left")
+    age = F.floor((F.lit(int(when.timestamp() * 1_000_000)) - F.unix_micros("newest_version_time")) / 1_000_000)
+    return joined.select(
+        "table_name",
+        "newest_version_time",
+        age.cast("double").alias("value"),
+        F.when(age <= limit_seconds, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
+    )

@@ -6,11 +6,12 @@ import json
 from datetime import datetime, timedelta, timezone
 
 from helpers import log_frame
-from ledgerlake.plans.quality import check_trend, retained
+from ledgerlake.plans.quality import check_trend, mirror_freshness, retained
 from ledgerlake.quality.checks import CheckContext, run_check
 from ledgerlake.quality.schema_hash import canonical_schema, schema_sha256
 from ledgerlake.quality.suite import run_suite
 from ledgerlake.schemas import EVENT_FIELDS
+from ledgerlake.sources import read_log
 
 AS_OF = datetime(2025, 12, 1, tzinfo=timezone.utc)
 
@@ -135,3 +136,17 @@ def test_retention_boundary(spark):
     )
     kept = {r["check_name"] for r in retained(history, as_of).collect()}
     assert kept == {"younger"}
+
+
+def test_mirror_freshness_against_brute_force(spark, sf001):
+    log = read_log(spark, f"{sf001}/change_log.parquet").collect()
+    newest = {}
+    for r in log:
+        newest[r["topic"]] = max(newest.get(r["topic"], r["log_time"]), r["log_time"])
+    as_of = max(newest.values()).replace(tzinfo=timezone.utc) + timedelta(seconds=120)
+    rows = {r["table_name"]: r for r in mirror_freshness(spark, sf001, as_of=as_of).collect()}
+    assert set(rows) == {"third_order", "body_order", "medical_order", "fire_order", "financial_order"}
+    for table, r in rows.items():
+        age = (as_of - newest[f"ops.{table}"].replace(tzinfo=timezone.utc)).total_seconds()
+        assert r["value"] == float(int(age // 1))
+        assert r["status"] == ("pass" if age <= 300 else "fail")

@@ -6,7 +6,7 @@ JSON type is read with ``schema_of_variant`` so that a number sent as text, or a
 fractional number where an integer is required, is told apart from a missing key or
 a JSON null.
 
-``decode_object`` works in three steps (parse, probe each field, judge), so the payload
+``decode_object`` works in three steps (parse, probe each field, type), so the payload
 is parsed once per row and each field's type is computed once.
 """
 
@@ -49,7 +49,7 @@ def _raw_value(variant: Column, key: str, kind: str) -> Column:
     return F.try_variant_get(variant, json_path(key), target)
 
 
-def _judge(sent: Column, raw: Column, kind: str) -> tuple[Column, Column]:
+def _typed_value(sent: Column, raw: Column, kind: str) -> tuple[Column, Column]:
     """(declared type matches, typed value) from the sent type and the raw value."""
     if kind == "int":
         return sent == F.lit("BIGINT"), raw
@@ -83,25 +83,25 @@ def decode_object(
         probes.append(json_kind(F.col("_v"), key).alias(f"{key}__sent"))
         probes.append(_raw_value(F.col("_v"), key, kind).alias(f"{key}__raw"))
     probed = parsed.select(*probes)
-    judged = [F.col("_is_object").alias("_is_object")]
+    typed = [F.col("_is_object").alias("_is_object")]
     for key, kind in fields.items():
         sent, raw = F.col(f"{key}__sent"), F.col(f"{key}__raw")
         present = F.col("_is_object") & sent.isNotNull() & (sent != F.lit("VOID"))
-        ok, value = _judge(sent, raw, kind)
+        ok, value = _typed_value(sent, raw, kind)
         type_ok = ~present | F.coalesce(ok, F.lit(False))
-        judged += [
+        typed += [
             F.when(present & type_ok, value).alias(key),
             present.alias(f"{key}__present"),
             type_ok.alias(f"{key}__ok"),
         ]
         if kind == "time_text":
-            judged.append(raw.alias(f"{key}__text"))
-    # The judged fields come out of a one-row generator. Catalyst pushes filters
+            typed.append(raw.alias(f"{key}__text"))
+    # The typed fields come out of a one-row generator. Catalyst pushes filters
     # through projections by inlining them, which would re-parse the payload once
     # per reference in every downstream predicate; it does not push a predicate on
     # generator output below the generator, so each payload is parsed exactly once.
     return probed.select(
-        *[F.col(c) for c in keep], F.col(payload), F.inline(F.array(F.struct(*judged)))
+        *[F.col(c) for c in keep], F.col(payload), F.inline(F.array(F.struct(*typed)))
     )
 
 

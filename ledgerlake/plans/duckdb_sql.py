@@ -52,7 +52,7 @@ probed AS (
     SELECT *, {", ".join(_sent(f) for f in _EVENT_FIELDS)}, {", ".join(_text(f) for f in _EVENT_FIELDS)}
     FROM objs
 ),
-judged AS (
+checked AS (
     SELECT *,
         ({_present("event_time")} AND event_time__t = 'VARCHAR'
             AND regexp_full_match(event_time__s, {_TIME_PATTERN})
@@ -72,12 +72,12 @@ decoded AS (
         CASE WHEN {_present("channel")} THEN channel__s END AS channel,
         CASE WHEN {_present("premium_amount")} THEN CAST(premium_amount__s AS BIGINT) END AS premium_amount,
         event_time__s AS time_text
-    FROM judged WHERE is_obj AND time_ok AND types_ok
+    FROM checked WHERE is_obj AND time_ok AND types_ok
     UNION ALL
     SELECT log_partition, log_offset, log_time, payload,
         CASE WHEN NOT is_obj THEN 'not_object' WHEN NOT time_ok THEN 'bad_time' ELSE 'bad_type' END,
         NULL, NULL, NULL, NULL, NULL, NULL, NULL
-    FROM judged WHERE NOT (is_obj AND time_ok AND types_ok)
+    FROM checked WHERE NOT (is_obj AND time_ok AND types_ok)
 ),
 parsed AS (
     SELECT event_time, user_id, session_id, event_type, channel, premium_amount,
@@ -337,17 +337,17 @@ def decoded_changes_cte(table: str) -> str:
     FROM (SELECT *, coalesce(CASE WHEN coalesce(json_valid(payload), false) THEN json_type(payload) = 'OBJECT' END, false) AS is_obj
           FROM change_log WHERE topic = '{change_topic(table)}')
 ),
-{table}_judged AS (
+{table}_checked AS (
     SELECT *, CASE WHEN NOT is_obj THEN 'not_object' WHEN {missing} THEN 'missing_field'
                    WHEN {bad} THEN 'bad_type' END AS reason
     FROM {table}_probed
 ),
 {table}_decoded AS (
     SELECT topic, log_partition, log_offset, log_time, payload, reason, {values}
-    FROM {table}_judged WHERE reason IS NULL
+    FROM {table}_checked WHERE reason IS NULL
     UNION ALL
     SELECT topic, log_partition, log_offset, log_time, payload, reason, {nulls}
-    FROM {table}_judged WHERE reason IS NOT NULL
+    FROM {table}_checked WHERE reason IS NOT NULL
 ),
 {table}_latest AS (
     SELECT {", ".join(cols)}, log_time AS version_time FROM {table}_decoded WHERE reason IS NULL

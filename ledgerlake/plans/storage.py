@@ -9,7 +9,6 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import month_number
 from ledgerlake.operators import events as ev
 from ledgerlake.operators import tables
 from ledgerlake.operators.dense_ids import dense_number
@@ -19,7 +18,7 @@ from ledgerlake.operators.versioning import latest_per_key
 from ledgerlake.operators.rollup import ROLLUP_COLUMNS, revenue_rollup
 from ledgerlake.plans import inputs
 from ledgerlake.plans.backfill import backfill_offsets
-from ledgerlake.schemas import ANALYST_HIDDEN_COLUMNS, RAW_EVENT_KEY, SOURCE_TABLES, table_columns
+from ledgerlake.schemas import ANALYST_HIDDEN_COLUMNS, RAW_EVENT_KEY, SOURCE_TABLES
 from ledgerlake.session import run_dir, table_path
 from ledgerlake.streaming import mirrors as mirror_stream
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch input over at least ``min_partitions`` tasks (default: the
-    cluster's default parallelism) before CPU-heavy per-row work such as decoding.
+    """Spread a batch input (or a micro-batch) over at least ``min_partitions`` tasks
+    (default: the cluster's default parallelism) before CPU-heavy per-row work such as
+    decoding; a log with few partitions would otherwise decode on few cores.
 
     A large input already has many more scan splits than cores and is returned as is,
     so this adds a shuffle only for inputs small enough that the shuffle is cheap

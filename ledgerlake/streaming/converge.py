@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.operators import denorm, mirrors
 from ledgerlake.operators import events as ev
 from ledgerlake.operators.joins import fits_broadcast, join_dimension
+from ledgerlake.operators.partitioning import spread
 from ledgerlake.operators.versioning import latest_per_key
 from ledgerlake.schemas import EVENTS_TOPIC, PRODUCTS, change_topic, wide_columns
 from ledgerlake.session import prepare
@@ -87,7 +88,7 @@ def converge_handler(state: ConvergeState, users: DataFrame, broadcast_users: bo
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        cached = batch.persist()
+        cached = spread(batch).persist()
         held = [cached]
         try:
             events = cached.where(F.col("topic") == F.lit(EVENTS_TOPIC))

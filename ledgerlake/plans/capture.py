@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -24,6 +24,7 @@ from ledgerlake.operators.versioning import latest_per_key
 from ledgerlake.plans import inputs
 from ledgerlake.schemas import EVENT_FIELDS, SOURCE_TABLES, USERS_SCHEMA, change_topic, table_columns
 from ledgerlake.session import prepare, run_dir
+from ledgerlake.sources.jdbc import read_above_cursor
 
 CURSOR_SCHEMA = StructType(
     [
@@ -59,9 +60,12 @@ def change_messages(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
-def capture_changes(
+RowsAbove = Callable[[str, str, int], DataFrame]
+
+
+def capture_from(
     spark: SparkSession,
-    folder: str,
+    rows_above: RowsAbove,
     topics_root: str,
     cursor_path: str,
     cursors: Mapping[str, int] | None = None,
@@ -69,15 +73,17 @@ def capture_changes(
     """Capture rows above each table's cursor (given, else saved, else 0), append them
     to that table's change topic under ``topics_root`` and then save the new cursor.
 
-    The cursor predicate reaches the source scan, so only new rows are read. Rows
-    inserted later with a smaller id are never captured. Returns this run's messages."""
+    ``rows_above(table, cursor_column, last)`` returns the table's rows whose cursor
+    exceeds ``last``; readers push that predicate to the source, so only new rows are
+    read. Rows inserted later with a smaller id are never captured. Returns this run's
+    messages."""
     prepare(spark)
     saved = saved_cursors(spark, cursor_path)
     run_stamp = datetime.now(timezone.utc)
     written = []
     for table, cursor_col in SOURCE_TABLES.items():
         last = (cursors or {}).get(table, saved.get(table, 0))
-        source = inputs.source_table(spark, folder, table).where(F.col(cursor_col) > F.lit(last))
+        source = rows_above(table, cursor_col, last)
         messages = change_messages(source, table).withColumn("captured_at", F.lit(run_stamp).cast("timestamp"))
         if messages.isEmpty():
             continue
@@ -102,6 +108,39 @@ def capture_changes(
     )
 
 
+def capture_changes(
+    spark: SparkSession,
+    folder: str,
+    topics_root: str,
+    cursor_path: str,
+    cursors: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Change capture from the operational tables stored as parquet in ``folder``."""
+
+    def rows_above(table: str, cursor_col: str, last: int) -> DataFrame:
+        return inputs.source_table(spark, folder, table).where(F.col(cursor_col) > F.lit(last))
+
+    return capture_from(spark, rows_above, topics_root, cursor_path, cursors)
+
+
+def capture_changes_jdbc(
+    spark: SparkSession,
+    url: str,
+    topics_root: str,
+    cursor_path: str,
+    cursors: Mapping[str, int] | None = None,
+    properties: Mapping[str, str] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Change capture from the operational database over JDBC; the database filters by
+    cursor and, with ``partitions``, the new rows are fetched in parallel ranges."""
+
+    def rows_above(table: str, cursor_col: str, last: int) -> DataFrame:
+        return read_above_cursor(spark, url, table, cursor_col, last, properties, partitions)
+
+    return capture_from(spark, rows_above, topics_root, cursor_path, cursors)
+
+
 def cdc_capture_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Capture every operational row from a zero cursor into fresh change topics."""
     base = run_dir(spark, "cdc-capture")

@@ -87,15 +87,10 @@ def enrich_with_users(
 def apply_stored_defaults(enriched: DataFrame) -> DataFrame:
     """Replace NULLs the way the raw table stores them: '' for text, 0 for premium,
     and 1970-01-01 for the signup date of a user missing from the dimension."""
-    text = ["session_id", "event_type", "channel", "city", "device_type"]
-    out = enriched
-    for c in text:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit("")))
-    return out.withColumn(
-        "premium_amount", F.coalesce(F.col("premium_amount"), F.lit(0).cast("bigint"))
-    ).withColumn(
-        "signup_date", F.coalesce(F.col("signup_date"), F.lit(UNKNOWN_SIGNUP_DATE).cast("date"))
-    )
+    fills = {c: F.coalesce(F.col(c), F.lit("")) for c in ("session_id", "event_type", "channel", "city", "device_type")}
+    fills["premium_amount"] = F.coalesce(F.col("premium_amount"), F.lit(0).cast("bigint"))
+    fills["signup_date"] = F.coalesce(F.col("signup_date"), F.lit(UNKNOWN_SIGNUP_DATE).cast("date"))
+    return enriched.withColumns(fills)
 
 
 def raw_event_rows(log: DataFrame, users: DataFrame, broadcast: bool | None = None) -> DataFrame:
@@ -129,6 +124,11 @@ LATEST_COLUMNS = [
 ]
 
 
+def is_purchase() -> F.Column:
+    """``event_type`` exactly 'purchase' (case and blanks matter)."""
+    return F.col("event_type") == F.lit("purchase")
+
+
 def purchases(latest: DataFrame) -> DataFrame:
     """Purchase events: ``event_type`` exactly 'purchase' (case and blanks matter)."""
-    return latest.where(F.col("event_type") == F.lit("purchase"))
+    return latest.where(is_purchase())

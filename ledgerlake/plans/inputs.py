@@ -52,7 +52,15 @@ def latest_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.purchases(latest_events(spark, folder))
+    """Newest version of each purchase event.
+
+    The event type is part of the fingerprint, so every version of a key has the same
+    type: keeping purchases before the user join and the latest-per-key step gives the
+    same rows while joining and ranking only the purchases."""
+    valid = ev.valid_events(decoded_events(spark, folder))
+    buys = valid.where(ev.is_purchase())
+    rows = ev.apply_stored_defaults(ev.enrich_with_users(buys, users(spark, folder)))
+    return ev.latest_raw_events(rows)
 
 
 def mirror_versions(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.timecols import epoch_ms_to_seconds, parse_event_time
+from ledgerlake.functions.timecols import EVENT_TIME_FORMAT, EVENT_TIME_PATTERN
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -44,25 +44,33 @@ def json_kind(variant: Column, key: str) -> Column:
     return F.schema_of_variant(F.variant_get(variant, json_path(key), "variant"))
 
 
-def _raw_value(variant: Column, key: str, kind: str) -> Column:
+def _path_sql(key: str) -> str:
+    """A key's VARIANT path as a SQL string literal."""
+    return "'" + json_path(key).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _raw_sql(key: str, kind: str) -> str:
     target = "string" if kind in ("string", "time_text") else "bigint"
-    return F.try_variant_get(variant, json_path(key), target)
+    return f"try_variant_get(_v, {_path_sql(key)}, '{target}')"
 
 
-def _typed_value(sent: Column, raw: Column, kind: str) -> tuple[Column, Column]:
-    """(declared type matches, typed value) from the sent type and the raw value."""
+def _typed_sql(key: str, kind: str) -> tuple[str, str]:
+    """(declared type matches, typed value) as SQL over ``<key>__sent``/``<key>__raw``."""
+    sent, raw = f"`{key}__sent`", f"`{key}__raw`"
     if kind == "int":
-        return sent == F.lit("BIGINT"), raw
+        return f"{sent} = 'BIGINT'", raw
     if kind == "epoch_ms":
-        return sent == F.lit("BIGINT"), epoch_ms_to_seconds(raw)
+        return f"{sent} = 'BIGINT'", f"timestamp_seconds(floor({raw} / 1000))"
     if kind == "int32":
-        ok = (sent == F.lit("BIGINT")) & raw.between(INT32_MIN, INT32_MAX)
-        return ok, raw.cast("int")
+        return f"{sent} = 'BIGINT' AND {raw} BETWEEN {INT32_MIN} AND {INT32_MAX}", f"CAST({raw} AS INT)"
     if kind == "string":
-        return sent == F.lit("STRING"), raw
+        return f"{sent} = 'STRING'", raw
     if kind == "time_text":
-        parsed = parse_event_time(raw)
-        return (sent == F.lit("STRING")) & parsed.isNotNull(), parsed
+        parsed = (
+            f"CASE WHEN {raw} RLIKE '{EVENT_TIME_PATTERN}' "
+            f"THEN try_to_timestamp({raw}, '{EVENT_TIME_FORMAT}') END"
+        )
+        return f"{sent} = 'STRING' AND ({parsed}) IS NOT NULL", parsed
     raise ValueError(f"unknown field kind {kind!r}")
 
 
@@ -76,33 +84,35 @@ def decode_object(
     ``f__ok`` (absent, null or of the declared type); ``_is_object`` tells whether the
     payload is one strict JSON object. For ``time_text`` fields ``f__text`` keeps the
     sent text.
+
+    The steps are written as SQL expressions, so building the plan costs one call
+    into the JVM per column rather than one per operator.
     """
-    parsed = df.select(*keep, F.col(payload), parse_variant(F.col(payload)).alias("_v"))
-    probes = [F.col(c) for c in keep] + [F.col(payload), is_json_object(F.col("_v")).alias("_is_object")]
+    kept = [f"`{c}`" for c in keep]
+    parsed = df.selectExpr(*kept, f"`{payload}`", f"try_parse_json(`{payload}`) AS _v")
+    probes = kept + [f"`{payload}`", "coalesce(startswith(schema_of_variant(_v), 'OBJECT<'), false) AS _is_object"]
     for key, kind in fields.items():
-        probes.append(json_kind(F.col("_v"), key).alias(f"{key}__sent"))
-        probes.append(_raw_value(F.col("_v"), key, kind).alias(f"{key}__raw"))
-    probed = parsed.select(*probes)
-    typed = [F.col("_is_object").alias("_is_object")]
+        probes.append(f"schema_of_variant(variant_get(_v, {_path_sql(key)})) AS `{key}__sent`")
+        probes.append(f"{_raw_sql(key, kind)} AS `{key}__raw`")
+    probed = parsed.selectExpr(*probes)
+    typed = ["'_is_object', _is_object"]
     for key, kind in fields.items():
-        sent, raw = F.col(f"{key}__sent"), F.col(f"{key}__raw")
-        present = F.col("_is_object") & sent.isNotNull() & (sent != F.lit("VOID"))
-        ok, value = _typed_value(sent, raw, kind)
-        type_ok = ~present | F.coalesce(ok, F.lit(False))
+        sent = f"`{key}__sent`"
+        present = f"(_is_object AND {sent} IS NOT NULL AND {sent} <> 'VOID')"
+        ok, value = _typed_sql(key, kind)
+        type_ok = f"(NOT {present} OR coalesce({ok}, false))"
         typed += [
-            F.when(present & type_ok, value).alias(key),
-            present.alias(f"{key}__present"),
-            type_ok.alias(f"{key}__ok"),
+            f"'{key}', CASE WHEN {present} AND {type_ok} THEN {value} END",
+            f"'{key}__present', {present}",
+            f"'{key}__ok', {type_ok}",
         ]
         if kind == "time_text":
-            typed.append(raw.alias(f"{key}__text"))
+            typed.append(f"'{key}__text', `{key}__raw`")
     # The typed fields come out of a one-row generator. Catalyst pushes filters
     # through projections by inlining them, which would re-parse the payload once
     # per reference in every downstream predicate; it does not push a predicate on
     # generator output below the generator, so each payload is parsed exactly once.
-    return probed.select(
-        *[F.col(c) for c in keep], F.col(payload), F.inline(F.array(F.struct(*typed)))
-    )
+    return probed.selectExpr(*kept, f"`{payload}`", f"inline(array(named_struct({', '.join(typed)})))")
 
 
 def helper_columns(fields: Mapping[str, str]) -> list[str]:

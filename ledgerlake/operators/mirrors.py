@@ -8,8 +8,6 @@ a reason. A mirror is read through its newest version per key.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +39,13 @@ def decode_changes(changes: DataFrame, table: str) -> DataFrame:
     fields = table_columns(table)
     topic_rows = changes.where(F.col("topic") == F.lit(change_topic(table)))
     decoded = decode_object(topic_rows, "payload", fields, keep=CHANGE_KEEP)
-    missing = reduce(lambda a, b: a | b, [~F.col(f"{k}__present") for k in fields])
-    bad = reduce(lambda a, b: a | b, [~F.col(f"{k}__ok") for k in fields])
+    missing = " OR ".join(f"NOT `{k}__present`" for k in fields)
+    bad = " OR ".join(f"NOT `{k}__ok`" for k in fields)
     reason = (
-        F.when(~F.col("_is_object"), F.lit(REJECT_NOT_OBJECT))
-        .when(missing, F.lit(REJECT_MISSING_FIELD))
-        .when(bad, F.lit(REJECT_BAD_TYPE))
+        f"CASE WHEN NOT _is_object THEN '{REJECT_NOT_OBJECT}' WHEN {missing} THEN '{REJECT_MISSING_FIELD}' "
+        f"WHEN {bad} THEN '{REJECT_BAD_TYPE}' END AS reason"
     )
-    return decoded.select(*CHANGE_KEEP, "payload", *fields, reason.alias("reason"))
+    return decoded.selectExpr(*CHANGE_KEEP, "payload", *[f"`{k}`" for k in fields], reason)
 
 
 def accepted_changes(decoded: DataFrame, table: str) -> DataFrame:

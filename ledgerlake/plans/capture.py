@@ -108,6 +108,7 @@ def capture_from(
     )
 
 
+@inputs.shared
 def capture_changes(
     spark: SparkSession,
     folder: str,
@@ -141,6 +142,7 @@ def capture_changes_jdbc(
     return capture_from(spark, rows_above, topics_root, cursor_path, cursors)
 
 
+@inputs.shared
 def cdc_capture_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Capture every operational row from a zero cursor into fresh change topics."""
     base = run_dir(spark, "cdc-capture")

@@ -1,8 +1,16 @@
 """Shared inputs of the named jobs: the tables of a folder and the layers derived from
-them (decoded events, raw rows, latest view, purchases, mirrors)."""
+them (decoded events, raw rows, latest view, purchases, mirrors).
+
+Within one job (a function decorated with ``shared``), each layer is built once and
+handed to every branch that needs it, so a plan reading the same layer twice holds one
+subtree (Spark reuses its exchanges) and the driver builds it once. Nothing is kept
+between jobs, so every job sees the folder's files as they are when it starts.
+"""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +22,42 @@ from ledgerlake.session import prepare, table_path
 from ledgerlake.sources import read_log, read_table, read_users
 
 
+_layers: dict | None = None
+
+
+def shared(job):
+    """Decorator: layers built while ``job`` runs are built once and shared."""
+
+    @functools.wraps(job)
+    def run(*args, **kwargs):
+        global _layers
+        if _layers is not None:
+            return job(*args, **kwargs)
+        _layers = {}
+        try:
+            return job(*args, **kwargs)
+        finally:
+            _layers = None
+
+    return run
+
+
+def _layer(builder):
+    """Memoise a layer builder for the duration of the current job."""
+
+    @functools.wraps(builder)
+    def build(*args):
+        if _layers is None:
+            return builder(*args)
+        key = (builder.__name__, id(args[0]), *args[1:])
+        if key not in _layers:
+            _layers[key] = builder(*args)
+        return _layers[key]
+
+    return build
+
+
+@_layer
 def event_log(spark: SparkSession, folder: str, topic: str | None = EVENTS_TOPIC) -> DataFrame:
     """Messages of the events topic (or every topic with ``topic=None``), spread over
     the cluster's cores before decoding."""
@@ -21,36 +65,47 @@ def event_log(spark: SparkSession, folder: str, topic: str | None = EVENTS_TOPIC
     return spread(read_log(spark, table_path(folder, "event_log"), topic))
 
 
+@_layer
+def _whole_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
+    return spread(read_log(spark, table_path(folder, "change_log")))
+
+
+@_layer
 def change_log(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
     """Messages of the change topics, or of one topic, spread before decoding.
 
-    The log is spread as a whole and the topic selected after, so the five topic
-    decodes of one plan share a single exchange; when no spread is needed the topic
+    The log is read and spread once per job and the topic selected after, so the five
+    topic decodes of one plan share one exchange; when no spread is needed the topic
     filter goes straight to the scan."""
-    prepare(spark)
-    log = spread(read_log(spark, table_path(folder, "change_log")))
+    log = _whole_change_log(spark, folder)
     return log if topic is None else log.where(F.col("topic") == F.lit(topic))
 
 
+@_layer
 def users(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     return read_users(spark, folder)
 
 
+@_layer
 def decoded_events(spark: SparkSession, folder: str) -> DataFrame:
     return ev.decode_events(event_log(spark, folder))
 
 
+@_layer
 def raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows the raw events table holds after ingesting the whole log."""
     return ev.raw_event_rows(event_log(spark, folder), users(spark, folder))
 
 
+@_layer
 def latest_events(spark: SparkSession, folder: str) -> DataFrame:
     """Newest version of each event, with stored defaults, and ``version_time``."""
     return ev.latest_raw_events(raw_rows(spark, folder))
 
 
+@_layer
 def latest_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Newest version of each purchase event.
 
@@ -63,16 +118,19 @@ def latest_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return ev.latest_raw_events(rows)
 
 
+@_layer
 def mirror_versions(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Accepted change messages of one operational table, as typed versions."""
     return mirrors.accepted_changes(mirrors.decode_changes(change_log(spark, folder, change_topic(table)), table), table)
 
 
+@_layer
 def mirror_latest(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Current mirror of one operational table: newest accepted version per key."""
     return mirrors.latest_mirror(mirror_versions(spark, folder, table), table)
 
 
+@_layer
 def product_mirrors(spark: SparkSession, folder: str) -> DataFrame:
     """The four current product mirrors as one keyed, prefixed table."""
     return denorm.product_orders(
@@ -80,6 +138,7 @@ def product_mirrors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@_layer
 def wide_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """The wide purchase table over the whole input."""
     return denorm.wide_rows(
@@ -89,6 +148,7 @@ def wide_purchases(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@_layer
 def source_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """An operational table with its declared columns."""
     prepare(spark)
@@ -96,6 +156,7 @@ def source_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return df.select(*[F.col(c).cast(KIND_TYPES[k] if k != "epoch_ms" else "timestamp").alias(c) for c, k in table_columns(table).items()])
 
 
+@_layer
 def source_table_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder as stored."""
     prepare(spark)

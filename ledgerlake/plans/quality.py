@@ -55,11 +55,13 @@ def _as_datetime(value: datetime | str | None) -> datetime:
     return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
 
 
+@inputs.shared
 def all_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Every message of the events log and the change log."""
     return inputs.event_log(spark, folder, None).unionByName(inputs.change_log(spark, folder))
 
 
+@inputs.shared
 def topic_log(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     """The log holding ``topic``: the events log or the change log."""
     if topic == EVENTS_TOPIC:
@@ -67,6 +69,7 @@ def topic_log(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     return all_logs(spark, folder).where(F.col("topic") == F.lit(topic))
 
 
+@inputs.shared
 def raw_table_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the raw events table (its eleven stored columns)."""
     return inputs.raw_rows(spark, folder).withColumn("ingested_at", F.current_timestamp()).select(
@@ -74,6 +77,7 @@ def raw_table_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@inputs.shared
 def table_schemas(spark: SparkSession, folder: str, table: str):
     """Schema and key of a table whose drift the suite watches."""
     if table == "users":
@@ -165,6 +169,7 @@ def _run(spark: SparkSession, folder: str, checks: list[dict], as_of=None) -> li
         return [run_check(c, ctx) for c in checks]
 
 
+@inputs.shared
 def dq_suite(
     spark: SparkSession,
     folder: str,
@@ -203,6 +208,7 @@ EQUALITY_SCHEMA = StructType(
 )
 
 
+@inputs.shared
 def dq_equality(spark: SparkSession, folder: str, tolerance: int = 0) -> DataFrame:
     """Paired scalars across layers: payment totals and counts (source against
     mirror), raw purchases against the wide table."""
@@ -226,6 +232,7 @@ THRESHOLD_SCHEMA = StructType(
 )
 
 
+@inputs.shared
 def dq_threshold(
     spark: SparkSession,
     folder: str,
@@ -255,6 +262,7 @@ NAMED_VALUE_SCHEMA = StructType(
 )
 
 
+@inputs.shared
 def dq_nonzero(spark: SparkSession, folder: str, queries: Mapping[str, str] | None = None) -> DataFrame:
     """Named scalar measures that must be strictly positive."""
     checks = [
@@ -264,6 +272,7 @@ def dq_nonzero(spark: SparkSession, folder: str, queries: Mapping[str, str] | No
     return _rows(spark, NAMED_VALUE_SCHEMA, rows)
 
 
+@inputs.shared
 def dq_freshness(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> DataFrame:
     """Seconds since each layer last received a version; fails past 300 s or when
     there is no data at all."""
@@ -283,6 +292,7 @@ DRIFT_SCHEMA = StructType(
 )
 
 
+@inputs.shared
 def dq_schema_drift(spark: SparkSession, folder: str, expected: Mapping[str, str] | None = None) -> DataFrame:
     """Schema fingerprints of the watched tables against the expected ones; no
     baseline warns, any difference fails."""
@@ -293,6 +303,7 @@ def dq_schema_drift(spark: SparkSession, folder: str, expected: Mapping[str, str
     return _rows(spark, DRIFT_SCHEMA, rows)
 
 
+@inputs.shared
 def dq_schema_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Current schema fingerprints, to adopt as the expected baseline."""
     rows = [
@@ -313,6 +324,7 @@ TOPIC_SIZE_SCHEMA = StructType(
 )
 
 
+@inputs.shared
 def dq_topic_size(spark: SparkSession, folder: str, topics: Iterable[str] = (EVENTS_TOPIC,)) -> DataFrame:
     """Each topic's volume: sum over partitions of the largest offset + 1."""
     rows = []
@@ -323,12 +335,14 @@ def dq_topic_size(spark: SparkSession, folder: str, topics: Iterable[str] = (EVE
     return _rows(spark, TOPIC_SIZE_SCHEMA, rows)
 
 
+@inputs.shared
 def dq_lag(spark: SparkSession, folder: str, max_lag: int | None = None) -> DataFrame:
     """Each consumer group's total lag per topic from its newest commits."""
     commits = inputs.source_table_raw(spark, folder, "committed_offsets")
     return log_checks.lag_by_group(all_logs(spark, folder), commits, max_lag)
 
 
+@inputs.shared
 def consumer_lag_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Every partition's end offset, newest commit and lag for each consumer group."""
     commits = inputs.source_table_raw(spark, folder, "committed_offsets")
@@ -345,6 +359,7 @@ SHAPE_SCHEMA = StructType(
 )
 
 
+@inputs.shared
 def dq_message_shape(
     spark: SparkSession,
     folder: str,
@@ -363,11 +378,13 @@ def dq_message_shape(
     return _rows(spark, SHAPE_SCHEMA, rows)
 
 
+@inputs.shared
 def recent_messages(spark: SparkSession, folder: str, topic: str = EVENTS_TOPIC, n: int = RECENT_DEFAULT) -> DataFrame:
     """The newest ``n`` messages of a topic, ranked, payload unchanged."""
     return log_checks.newest_messages(topic_log(spark, folder, topic), topic, n)
 
 
+@inputs.shared
 def log_offsets_for_time(
     spark: SparkSession, folder: str, topic: str = EVENTS_TOPIC, at: datetime | str = OFFSETS_FOR_TIME_DEFAULT
 ) -> DataFrame:
@@ -408,6 +425,7 @@ def retained(history: DataFrame, as_of: datetime | str, days: int = 30) -> DataF
     return history.where(F.col("ts") > cutoff)
 
 
+@inputs.shared
 def mirror_freshness(
     spark: SparkSession, folder: str, as_of: datetime | str | None = None, limit_seconds: int = 300
 ) -> DataFrame:

@@ -22,6 +22,7 @@ def _zero(col: str) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0).cast("bigint"))
 
 
+@inputs.shared
 def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Daily quote-to-purchase funnel per channel over the latest events.
 
@@ -48,6 +49,7 @@ def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@inputs.shared
 def event_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How late events reach the log (broker time minus event time), by event type."""
     parsed = ev.valid_events(inputs.decoded_events(spark, folder))
@@ -66,6 +68,7 @@ def event_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@inputs.shared
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per event day: messages, distinct events, extra copies and events whose copies
     carry more than one premium (NULL counting as a value)."""
@@ -94,6 +97,7 @@ def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@inputs.shared
 def unknown_user_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Daily activity of user ids absent from the user dimension (NULL ids included)."""
     latest = inputs.latest_events(spark, folder)
@@ -110,6 +114,7 @@ def unknown_user_activity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@inputs.shared
 def top_users_by_premium(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 users with the largest total purchase premium, ranked.
 
@@ -131,6 +136,7 @@ def top_users_by_premium(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@inputs.shared
 def user_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: first and last purchase, purchases, premium, collected amount and
     distinct products, from the wide table."""
@@ -145,6 +151,7 @@ def user_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@inputs.shared
 def signup_cohort_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases of known users by signup-month cohort and purchase month, with the
     cohort's size."""
@@ -169,6 +176,7 @@ def signup_cohort_conversion(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@inputs.shared
 def city_revenue_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase revenue per city with spelling variants merged (Unicode composition,
     surrounding blanks and case ignored).
@@ -193,6 +201,7 @@ def city_revenue_normalized(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@inputs.shared
 def insurer_share_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Each insurer's monthly share of policies and premium within its product."""
     wide = inputs.wide_purchases(spark, folder)
@@ -214,6 +223,7 @@ def insurer_share_monthly(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@inputs.shared
 def session_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per (user_id, session_id): events, first and last event, duration and purchase
     value. Session ids are compared whole, however long."""
@@ -245,6 +255,7 @@ def session_stats(spark: SparkSession, folder: str) -> DataFrame:
 DISTINCT_USERS_RSD = 0.01
 
 
+@inputs.shared
 def approx_distinct_users_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct active users per event hour and channel, with exact event
     counts. A fixed-size sketch per group keeps memory flat however many users."""
@@ -263,6 +274,7 @@ def approx_distinct_users_hourly(spark: SparkSession, folder: str) -> DataFrame:
 QUANTILE_ACCURACY = 10_000
 
 
+@inputs.shared
 def premium_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile premium per month and product."""
     wide = inputs.wide_purchases(spark, folder)
@@ -280,6 +292,7 @@ def premium_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@inputs.shared
 def product_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly policies, premium, discounts, tax and collected amount per product and
     insurer ('' when the product row is missing)."""

@@ -30,6 +30,7 @@ SEEDED_PAYMENT_COLUMNS = [
 ]
 
 
+@inputs.shared
 def seed_tables(spark: SparkSession, folder: str, target: str | None = None) -> str:
     """Write a complete new set of the four product tables and the payment table under
     a fresh folder (``target`` or one under the shared storage) and return it. Each run
@@ -45,6 +46,7 @@ def seed_tables(spark: SparkSession, folder: str, target: str | None = None) ->
     return target
 
 
+@inputs.shared
 def order_seed(spark: SparkSession, folder: str) -> DataFrame:
     """One payment per latest purchase, with its product, dense ids and amounts; the
     product and payment tables are written alongside."""
@@ -52,6 +54,7 @@ def order_seed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{target}/_seeded_payments").select(*SEEDED_PAYMENT_COLUMNS)
 
 
+@inputs.shared
 def order_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Each seeded order's attributes and insurer in long form (attribute, value)."""
     payments = seed.seed_payments(inputs.latest_purchases(spark, folder))

@@ -56,6 +56,7 @@ def compact_raw_events(spark: SparkSession, root: str) -> list[int]:
     return months
 
 
+@inputs.shared
 def raw_table_root(spark: SparkSession, folder: str) -> str:
     """Load the whole events log into a raw table (the rows ingest writes) and register
     its month folders in a fresh table root."""
@@ -67,6 +68,7 @@ def raw_table_root(spark: SparkSession, folder: str) -> str:
     return root
 
 
+@inputs.shared
 def raw_events_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the raw events table in place of its superseded months and return the
     compacted table with its month."""
@@ -89,6 +91,7 @@ def latest_per_key_versions(versions: DataFrame, table: str) -> DataFrame:
     return latest_per_key(versions, mirror_key(table), change_order_desc())
 
 
+@inputs.shared
 def mirror_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Compact all five mirrors written by the mirror stream; returns the compacted
     payment mirror (equal to its latest view)."""
@@ -141,6 +144,7 @@ def busiest_user(raw: DataFrame) -> int | None:
     return None if row is None else int(row["user_id"])
 
 
+@inputs.shared
 def user_event_history(spark: SparkSession, folder: str, user_id: int | None = None) -> DataFrame:
     """Look up one user's events from the raw table (stored with a user_id bloom filter).
     Without ``user_id`` the busiest account is used."""
@@ -178,6 +182,7 @@ def product_slice(copy: DataFrame, product_type: str, start, end) -> DataFrame:
     ).select(*PRODUCT_SLICE_COLUMNS)
 
 
+@inputs.shared
 def product_time_slice(
     spark: SparkSession,
     folder: str,
@@ -216,6 +221,7 @@ def publish_analyst_views(raw: DataFrame, rollup: DataFrame, wide: DataFrame) ->
     return views
 
 
+@inputs.shared
 def analyst_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the analyst views and return the wide-table one."""
     raw = inputs.latest_events(spark, folder).select(*ev.LATEST_COLUMNS)

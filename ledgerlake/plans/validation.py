@@ -47,6 +47,7 @@ def payment_rule_breaks(payments: DataFrame, products: DataFrame) -> DataFrame:
     return flagged.withColumn("rules", rules).drop("_has_order")
 
 
+@inputs.shared
 def split_payments(spark: SparkSession, folder: str, quarantine: str | None = None):
     """Validate source payments: write breaking rows with their rules to a quarantine
     table and return ``(violations, clean)``; clean rows pass on unchanged."""
@@ -62,6 +63,7 @@ def split_payments(spark: SparkSession, folder: str, quarantine: str | None = No
     return violations, clean
 
 
+@inputs.shared
 def financial_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """One row per source payment and money or payment rule it breaks."""
     violations, _ = split_payments(spark, folder)
@@ -104,6 +106,7 @@ def capture_gaps_for(source: DataFrame, accepted: DataFrame, table: str, key: st
     return found.unionByName(missing).select(F.lit(table).alias("source_table"), "id", "kind")
 
 
+@inputs.shared
 def capture_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Source rows the change capture missed, captured keys with no source row, and
     keys whose captured values differ from the source, for all five tables."""

@@ -491,3 +491,64 @@ SELECT day, layer, total_premium, row_count,
        CASE WHEN total_premium - coalesce(max(total_premium) FILTER (WHERE layer = 'source') OVER (PARTITION BY day), 0) = 0
             THEN 'pass' ELSE 'fail' END AS status
 FROM layers"""
+
+# --- Data-quality checks --------------------------------------------------------------
+
+LAYER_EQUALITY_SQL = "WITH " + WIDE_CTE + """,
+pairs AS (
+    SELECT 'premium_reconciliation_mysql_ch_financial' AS check_name, 'critical' AS severity,
+           (SELECT coalesce(sum(premium_amount), 0) FROM financial_order) AS a,
+           (SELECT coalesce(sum(premium_amount), 0) FROM financial_order_latest) AS b
+    UNION ALL SELECT 'premium_reconciliation_raw_vs_denorm', 'critical',
+           (SELECT coalesce(sum(premium_amount), 0) FROM purchases), (SELECT coalesce(sum(premium_amount), 0) FROM wide)
+    UNION ALL SELECT 'purchase_count_raw_vs_denorm', 'warning', (SELECT count(*) FROM purchases), (SELECT count(*) FROM wide)
+    UNION ALL SELECT 'mysql_vs_ch_financial_count', 'warning',
+           (SELECT count(*) FROM financial_order), (SELECT count(*) FROM financial_order_latest)
+)
+SELECT check_name, severity, CAST(a AS BIGINT) AS value_a, CAST(b AS BIGINT) AS value_b,
+       CAST(abs(a - b) AS DOUBLE) AS value, CASE WHEN abs(a - b) <= 0 THEN 'pass' ELSE 'fail' END AS status
+FROM pairs"""
+
+VOLUME_BOUNDS_SQL = "WITH " + WIDE_CTE + """,
+vals AS (
+    SELECT 'raw_user_events_count_reasonable' AS check_name, CAST((SELECT count(*) FROM latest) AS DOUBLE) AS value,
+           15000.0 AS min_bound, 30000.0 AS max_bound
+    UNION ALL SELECT 'denorm_count_reasonable', CAST((SELECT count(*) FROM wide) AS DOUBLE), 4000.0, 6000.0
+)
+SELECT check_name, value, min_bound, max_bound,
+       CASE WHEN value BETWEEN min_bound AND max_bound THEN 'pass' ELSE 'fail' END AS status
+FROM vals"""
+
+POSITIVE_MEASURES_SQL = "WITH " + RAW_ROWS_CTE + """,
+vals AS (
+    SELECT 'raw_purchase_premium' AS check_name, CAST(coalesce((SELECT sum(premium_amount) FROM purchases), 0) AS DOUBLE) AS value
+    UNION ALL SELECT 'source_payment_premium', CAST(coalesce((SELECT sum(premium_amount) FROM financial_order), 0) AS DOUBLE)
+    UNION ALL SELECT 'source_payment_count', CAST((SELECT count(*) FROM financial_order) AS DOUBLE)
+)
+SELECT check_name, value, CASE WHEN value > 0 THEN 'pass' ELSE 'fail' END AS status FROM vals"""
+
+EVENT_TOPIC_SIZE_SQL = """
+WITH ends AS (SELECT log_partition, max(log_offset) + 1 AS e FROM event_log WHERE topic = 'user_events' GROUP BY 1)
+SELECT 'kafka_user_events_topic_size' AS check_name, 'user_events' AS topic, CAST(count(*) AS INTEGER) AS partitions,
+       CAST(coalesce(sum(e), 0) AS BIGINT) AS value, CASE WHEN count(*) > 0 THEN 'pass' ELSE 'warn' END AS status
+FROM ends"""
+
+EVENT_MESSAGE_SHAPE_SQL = """
+WITH m AS (
+    SELECT payload, coalesce(json_valid(payload), false) AS ok FROM event_log WHERE topic = 'user_events'
+),
+k AS (
+    SELECT coalesce(CASE WHEN ok THEN json_type(payload) = 'OBJECT' END, false) AS is_obj,
+           CASE WHEN ok AND json_type(payload) = 'OBJECT' THEN json_keys(payload) END AS keys
+    FROM m
+),
+b AS (
+    SELECT NOT is_obj
+        OR NOT list_has_all(keys, ['event_time', 'user_id', 'session_id', 'event_type', 'channel', 'premium_amount'])
+        OR len(list_filter(keys, lambda x: NOT list_contains(['event_time', 'user_id', 'session_id', 'event_type',
+                                                         'channel', 'premium_amount'], x))) > 0 AS bad
+    FROM k
+)
+SELECT 'kafka_user_events_payload_shape' AS check_name, count(*) AS checked, count(*) FILTER (WHERE bad) AS value,
+       CASE WHEN count(*) = 0 THEN 'warn' WHEN count(*) FILTER (WHERE bad) > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM b"""

@@ -7,18 +7,27 @@ from pyspark.sql import functions as F
 
 # Largest dimension (rows) shipped whole to every task. Four narrow columns per row
 # keep this near 100 MB in executor memory; anything larger takes the shuffle path.
+# A session can change it with the setting below.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS_SETTING = "ledgerlake.broadcast.maxRows"
+
+
+def broadcast_row_bound(df: DataFrame) -> int:
+    """The session's bound on rows broadcast, or the default."""
+    value = df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None)
+    return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
 _decisions: dict[tuple[int, tuple[str, ...], int], bool] = {}
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large input.
     The answer is remembered per plan and input files, so a job that joins the same
     dimension several times counts it once."""
+    max_rows = max_rows or broadcast_row_bound(df)
     key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     if key not in _decisions:
         _decisions[key] = df.limit(max_rows + 1).count() <= max_rows
@@ -30,7 +39,7 @@ def join_dimension(
     dimension: DataFrame,
     on: list[str] | str,
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
     broadcast: bool | None = None,
 ) -> DataFrame:
     """Join a fact table to a dimension.

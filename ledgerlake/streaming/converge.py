@@ -34,20 +34,22 @@ from ledgerlake.session import prepare
 from ledgerlake.sources import stream_log
 from ledgerlake.streaming.common import run_foreach_batch
 
-# State tables are split into this many buckets of (user_id, session_id).
+# State tables are split into this many buckets of (user_id, session_id) unless the
+# job says otherwise; the count is fixed for the life of a state folder.
 STATE_BUCKETS = 32
 PAIR = ["user_id", "session_id"]
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("user_id", "session_id"), F.lit(STATE_BUCKETS)).cast("int")
+def _bucket(buckets: int = STATE_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64("user_id", "session_id"), F.lit(buckets)).cast("int")
 
 
 class ConvergeState:
     """Paths of the job's state and output tables under one root."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, buckets: int = STATE_BUCKETS):
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -68,10 +70,10 @@ class ConvergeState:
         return self.table("purchase_enriched_denorm")
 
 
-def _append(df: DataFrame, path: str) -> None:
+def _append(df: DataFrame, path: str, buckets: int) -> None:
     """Append rows to a bucketed state table: one file per bucket per batch."""
-    bucketed = df.withColumn("bucket", _bucket())
-    bucketed.repartition(STATE_BUCKETS, "bucket").write.mode("append").partitionBy("bucket").parquet(path)
+    bucketed = df.withColumn("bucket", _bucket(buckets))
+    bucketed.repartition(buckets, "bucket").write.mode("append").partitionBy("bucket").parquet(path)
 
 
 def _read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
@@ -107,12 +109,13 @@ def converge_handler(state: ConvergeState, users: DataFrame, broadcast_users: bo
             ]
             affected = reduce(DataFrame.unionByName, pieces).distinct().persist()
             held.append(affected)
-            buckets = [r[0] for r in affected.select(_bucket()).distinct().collect()]
+            # One row per touched bucket: bounded by the bucket count.
+            buckets = [r[0] for r in affected.select(_bucket(state.buckets)).distinct().collect()]
             if buckets:
-                _append(new_buys, state.purchases)
-                _append(new_pays, state.payments)
+                _append(new_buys, state.purchases, state.buckets)
+                _append(new_pays, state.payments, state.buckets)
                 for p, d in new_products.items():
-                    _append(d, state.products(p))
+                    _append(d, state.products(p), state.buckets)
                 _reenrich(spark, state, affected, buckets, batch_id)
         finally:
             for df in held:
@@ -155,13 +158,16 @@ def start_converge(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     processing_time: str = "10 seconds",
+    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
-    """One writer over the events topic and the payment and product change topics."""
+    """One writer over the events topic and the payment and product change topics.
+    ``buckets`` splits the state by (user_id, session_id); size it to the state (a few
+    hundred MB per bucket) and keep it for the life of ``root``."""
     prepare(spark)
     topics = [change_topic("financial_order")] + [change_topic(f"{p}_order") for p in PRODUCTS]
     events = stream_log(spark, event_log_path, EVENTS_TOPIC, max_files_per_trigger)
     changes = stream_log(spark, change_log_path, None, max_files_per_trigger).where(F.col("topic").isin(topics))
-    handler = converge_handler(ConvergeState(root), users, fits_broadcast(users))
+    handler = converge_handler(ConvergeState(root, buckets), users, fits_broadcast(users))
     return run_foreach_batch(
         events.unionByName(changes), handler, checkpoint, available_now=available_now,
         processing_time=processing_time,

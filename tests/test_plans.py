@@ -39,3 +39,19 @@ def test_city_key_runs_once_per_city_not_per_event(spark, sf001):
     # The only Python step reads the user dimension's cities.
     assert plan.count("ArrowEvalPython") >= 1
     assert "users.parquet" in plan
+
+
+def test_dimension_past_the_bound_is_joined_by_shuffle(spark, sf0001):
+    expected = sorted(map(tuple, events.events_enriched(spark, sf0001).collect()))
+    spark.conf.set("ledgerlake.broadcast.maxRows", "10")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = events.events_enriched(spark, sf0001)
+        plan = plan_text(df, "Physical Plan")
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert sorted(map(tuple, df.collect())) == expected
+    finally:
+        spark.conf.unset("ledgerlake.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

@@ -121,7 +121,8 @@ def latest_purchases(spark: SparkSession, folder: str) -> DataFrame:
 @_layer
 def mirror_versions(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Accepted change messages of one operational table, as typed versions."""
-    return mirrors.accepted_changes(mirrors.decode_changes(change_log(spark, folder, change_topic(table)), table), table)
+    decoded = mirrors.decode_changes(change_log(spark, folder, change_topic(table)), table)
+    return mirrors.accepted_changes(decoded, table)
 
 
 @_layer
@@ -153,7 +154,7 @@ def source_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """An operational table with its declared columns."""
     prepare(spark)
     df = read_table(spark, folder, table)
-    return df.select(*[F.col(c).cast(KIND_TYPES[k] if k != "epoch_ms" else "timestamp").alias(c) for c, k in table_columns(table).items()])
+    return df.select(*[F.col(c).cast(KIND_TYPES[k]).alias(c) for c, k in table_columns(table).items()])
 
 
 @_layer

@@ -40,9 +40,10 @@ def monthly_writer(df: DataFrame, key: list[str], time_col: str = "event_time",
     return ordered.write.mode(mode).partitionBy("month")
 
 
-def product_ordered_writer(df: DataFrame, mode: str = "overwrite"):
+def product_ordered_writer(df: DataFrame, mode: str = "errorifexists"):
     """Second copy of the wide table laid out by product_type and sorted by event time,
-    so one product's time range reads few files and row groups."""
+    so one product's time range reads few files and row groups. Written to a new
+    folder: an existing copy is never overwritten in place."""
     ordered = df.repartitionByRange("product_type", "event_time").sortWithinPartitions(
         "product_type", "event_time"
     )

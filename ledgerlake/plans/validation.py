@@ -56,7 +56,8 @@ def split_payments(spark: SparkSession, folder: str, quarantine: str | None = No
     flagged = payment_rule_breaks(pays, products)
     broken = flagged.where(F.size("rules") > 0)
     quarantine = quarantine or f"{run_dir(spark, 'payment-quarantine')}/financial_order_quarantine"
-    broken.write.mode("overwrite").parquet(quarantine)
+    # A new quarantine folder per run; an existing one is never overwritten.
+    broken.write.mode("errorifexists").parquet(quarantine)
     stored = spark.read.parquet(quarantine)
     violations = stored.select("financial_id", F.explode("rules").alias("rule"))
     clean = flagged.where(F.size("rules") == 0).select(*pays.columns)

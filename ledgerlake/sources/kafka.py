@@ -42,14 +42,18 @@ def read_kafka_log(
     starting: Mapping[int, int] | str = "earliest",
     ending: Mapping[int, int] | str = "latest",
     options: Mapping[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """A batch read of an offset range of ``topic`` (end offsets exclusive)."""
+    """A batch read of an offset range of ``topic`` (end offsets exclusive), split into
+    at least ``min_partitions`` tasks (default: the cluster's parallelism) so a topic
+    with few partitions still decodes on every core, without a shuffle."""
     reader = (
         spark.read.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", offsets_json(topic, starting))
         .option("endingOffsets", offsets_json(topic, ending))
+        .option("minPartitions", int(min_partitions or spark.sparkContext.defaultParallelism))
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
@@ -64,9 +68,11 @@ def stream_kafka_log(
     max_offsets_per_trigger: int = MAX_OFFSETS_PER_TRIGGER,
     fail_on_data_loss: bool = False,
     options: Mapping[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """A stream of ``topic`` from ``starting``, at most ``max_offsets_per_trigger``
-    records per micro-batch; offsets lost to retention are skipped, not fatal."""
+    records per micro-batch, each batch split into at least ``min_partitions`` tasks;
+    offsets lost to retention are skipped, not fatal."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
@@ -74,6 +80,7 @@ def stream_kafka_log(
         .option("startingOffsets", offsets_json(topic, starting))
         .option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
         .option("failOnDataLoss", str(bool(fail_on_data_loss)).lower())
+        .option("minPartitions", int(min_partitions or spark.sparkContext.defaultParallelism))
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)

@@ -159,14 +159,21 @@ def start_converge(
     max_files_per_trigger: int | None = None,
     processing_time: str = "10 seconds",
     buckets: int = STATE_BUCKETS,
+    event_source: DataFrame | None = None,
+    change_source: DataFrame | None = None,
 ) -> StreamingQuery:
     """One writer over the events topic and the payment and product change topics.
     ``buckets`` splits the state by (user_id, session_id); size it to the state (a few
     hundred MB per bucket) and keep it for the life of ``root``."""
     prepare(spark)
     topics = [change_topic("financial_order")] + [change_topic(f"{p}_order") for p in PRODUCTS]
-    events = stream_log(spark, event_log_path, EVENTS_TOPIC, max_files_per_trigger)
-    changes = stream_log(spark, change_log_path, None, max_files_per_trigger).where(F.col("topic").isin(topics))
+    events = event_source if event_source is not None else stream_log(
+        spark, event_log_path, EVENTS_TOPIC, max_files_per_trigger
+    )
+    changes = change_source if change_source is not None else stream_log(
+        spark, change_log_path, None, max_files_per_trigger
+    )
+    changes = changes.where(F.col("topic").isin(topics))
     handler = converge_handler(ConvergeState(root, buckets), users, fits_broadcast(users))
     return run_foreach_batch(
         events.unionByName(changes), handler, checkpoint, available_now=available_now,

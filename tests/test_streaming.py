@@ -13,7 +13,7 @@ from ledgerlake.operators import events as ev
 from ledgerlake.operators.rollup import revenue_rollup
 from ledgerlake.plans import inputs
 from ledgerlake.schemas import USERS_SCHEMA, wide_columns
-from ledgerlake.sources import read_log
+from ledgerlake.sources import read_log, stream_log
 from ledgerlake.streaming import converge, ingest, rollup
 
 T0 = 1759312800000  # 2025-10-01 10:00:00 UTC in epoch milliseconds
@@ -141,3 +141,12 @@ def test_converged_equals_batch_wide_table(spark, sf0001, scratch):
     streamed = converge.read_converged(spark, root).drop("_ingested_at")
     batch = inputs.wide_purchases(spark, sf0001).drop("_ingested_at")
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_ingest_takes_any_log_shaped_stream(spark, sf0001, scratch):
+    source = stream_log(spark, f"{sf0001}/event_log.parquet", "user_events")
+    ingest.start_raw_ingest(spark, None, inputs.users(spark, sf0001), f"{scratch}/raw", f"{scratch}/rej",
+                            f"{scratch}/ck", source=source)
+    stored = spark.read.parquet(f"{scratch}/raw").drop("ingested_at", "month")
+    expected = inputs.raw_rows(spark, sf0001).select(*stored.columns)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 from datetime import datetime, timezone
 
 import duckdb
@@ -25,6 +26,11 @@ TABLES = [
 ]
 
 
+def scale(name: str) -> str:
+    """A folder of test tables (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 

@@ -552,3 +552,30 @@ b AS (
 SELECT 'kafka_user_events_payload_shape' AS check_name, count(*) AS checked, count(*) FILTER (WHERE bad) AS value,
        CASE WHEN count(*) = 0 THEN 'warn' WHEN count(*) FILTER (WHERE bad) > 0 THEN 'fail' ELSE 'pass' END AS status
 FROM b"""
+
+
+def _capture_gaps_part(table: str, key: str) -> str:
+    from ledgerlake.schemas import table_columns
+
+    cols = table_columns(table)
+    src_cols = ", ".join(
+        (f"CAST(date_trunc('second', CAST({c} AS TIMESTAMP)) AS TIMESTAMP) AS {c}" if k == "epoch_ms" else c)
+        for c, k in cols.items()
+    )
+    differs = " OR ".join(f"m.{c} IS DISTINCT FROM s.{c}" for c in cols)
+    return f"""
+SELECT '{table}' AS source_table, id, kind FROM (
+    SELECT m.{key} AS id,
+           CASE WHEN bool_and(s.{key} IS NULL) THEN 'extra' WHEN bool_or({differs}) THEN 'changed' END AS kind
+    FROM (SELECT DISTINCT {", ".join(cols)} FROM {table}_decoded WHERE reason IS NULL) m
+    LEFT JOIN (SELECT {src_cols} FROM {table}) s ON s.{key} = m.{key}
+    GROUP BY m.{key}
+) WHERE kind IS NOT NULL
+UNION ALL
+SELECT '{table}', {key}, 'missing' FROM {table} s
+WHERE NOT EXISTS (SELECT 1 FROM {table}_decoded d WHERE d.reason IS NULL AND d.{key} = s.{key})"""
+
+
+CAPTURE_GAPS_SQL = "WITH " + ALL_CHANGES_CTE + "\n" + "\nUNION ALL\n".join(
+    _capture_gaps_part(t, "financial_id" if t == "financial_order" else "order_id") for t in _TABLES
+)

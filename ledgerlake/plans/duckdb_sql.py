@@ -579,3 +579,44 @@ WHERE NOT EXISTS (SELECT 1 FROM {table}_decoded d WHERE d.reason IS NULL AND d.{
 CAPTURE_GAPS_SQL = "WITH " + ALL_CHANGES_CTE + "\n" + "\nUNION ALL\n".join(
     _capture_gaps_part(t, "financial_id" if t == "financial_order" else "order_id") for t in _TABLES
 )
+
+
+def _draw_sql(salt: str) -> str:
+    """The first 8 hex digits of md5('<salt>|' || event_hash) as an integer."""
+    return f"CAST('0x' || substr(md5('{salt}|' || event_hash), 1, 8) AS BIGINT)"
+
+
+def _seeded_payments_sql() -> str:
+    from ledgerlake.operators import seed
+
+    methods = "[" + ", ".join(f"'{m}'" for m in seed.PAYMENT_METHODS) + "]"
+    counts = "[" + ", ".join(str(c) for c in seed.INSTALLMENT_COUNTS) + "]"
+    product = "CASE " + " ".join(
+        f"WHEN {_draw_sql('product')} % 100 < {below} THEN '{name}'" for name, below in seed.PRODUCT_THRESHOLDS
+    ) + f" ELSE '{seed.PRODUCT_LAST}' END"
+    status = "CASE " + " ".join(
+        f"WHEN {_draw_sql('status')} % 100 < {below} THEN '{name}'" for name, below in seed.STATUS_THRESHOLDS
+    ) + f" ELSE '{seed.STATUS_LAST}' END"
+    return "WITH " + RAW_ROWS_CTE + f""",
+routed AS (
+    SELECT user_id, session_id, event_time, event_hash, premium_amount, {product} AS product_type,
+           {methods}[{_draw_sql('method')} % {len(seed.PAYMENT_METHODS)} + 1] AS payment_method,
+           {_draw_sql('discount')} % {seed.DISCOUNT_STEPS} AS discount_step,
+           {status} AS payment_status,
+           {counts}[{_draw_sql('installments')} % {len(seed.INSTALLMENT_COUNTS)} + 1] AS installments_if_any
+    FROM purchases
+),
+money AS (
+    SELECT *, premium_amount * discount_step // {seed.DISCOUNT_SCALE} AS discount_amount,
+           premium_amount * {seed.TAX_PERCENT} // 100 AS tax_amount
+    FROM routed
+)
+SELECT row_number() OVER (ORDER BY event_time, event_hash) AS financial_id,
+       row_number() OVER (PARTITION BY product_type ORDER BY event_time, event_hash) AS order_id,
+       product_type, user_id, session_id, event_time, event_hash, premium_amount, discount_amount, tax_amount,
+       premium_amount + tax_amount - discount_amount AS final_amount, payment_method, payment_status,
+       CAST(CASE WHEN payment_method = 'installments' THEN installments_if_any ELSE 1 END AS INTEGER) AS installments_count
+FROM money"""
+
+
+SEEDED_PAYMENTS_SQL = _seeded_payments_sql()

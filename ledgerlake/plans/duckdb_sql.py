@@ -586,7 +586,8 @@ def _draw_sql(salt: str) -> str:
     return f"CAST('0x' || substr(md5('{salt}|' || event_hash), 1, 8) AS BIGINT)"
 
 
-def _seeded_payments_sql() -> str:
+def _seeded_money_cte() -> str:
+    """CTEs ``routed`` and ``money``: each latest purchase with its draws and amounts."""
     from ledgerlake.operators import seed
 
     methods = "[" + ", ".join(f"'{m}'" for m in seed.PAYMENT_METHODS) + "]"
@@ -597,7 +598,7 @@ def _seeded_payments_sql() -> str:
     status = "CASE " + " ".join(
         f"WHEN {_draw_sql('status')} % 100 < {below} THEN '{name}'" for name, below in seed.STATUS_THRESHOLDS
     ) + f" ELSE '{seed.STATUS_LAST}' END"
-    return "WITH " + RAW_ROWS_CTE + f""",
+    return RAW_ROWS_CTE + f""",
 routed AS (
     SELECT user_id, session_id, event_time, event_hash, premium_amount, {product} AS product_type,
            {methods}[{_draw_sql('method')} % {len(seed.PAYMENT_METHODS)} + 1] AS payment_method,
@@ -610,7 +611,11 @@ money AS (
     SELECT *, premium_amount * discount_step // {seed.DISCOUNT_SCALE} AS discount_amount,
            premium_amount * {seed.TAX_PERCENT} // 100 AS tax_amount
     FROM routed
-)
+)"""
+
+
+def _seeded_payments_sql() -> str:
+    return "WITH " + _seeded_money_cte() + """
 SELECT row_number() OVER (ORDER BY event_time, event_hash) AS financial_id,
        row_number() OVER (PARTITION BY product_type ORDER BY event_time, event_hash) AS order_id,
        product_type, user_id, session_id, event_time, event_hash, premium_amount, discount_amount, tax_amount,
@@ -620,3 +625,74 @@ FROM money"""
 
 
 SEEDED_PAYMENTS_SQL = _seeded_payments_sql()
+
+
+def _draw_wide_sql(salt: str, digits: int) -> str:
+    return f"CAST('0x' || substr(md5('{salt}|' || event_hash), 1, {digits}) AS BIGINT)"
+
+
+def _order_attributes_sql() -> str:
+    from ledgerlake.operators import seed
+
+    def pick(salt, values):
+        items = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values)
+        return f"CAST([{items}][{_draw_sql(salt)} % {len(values)} + 1] AS VARCHAR)"
+
+    def between(salt, low, high, digits=8):
+        return f"CAST({low} + {_draw_wide_sql(salt, digits)} % {high - low + 1} AS VARCHAR)"
+
+    makes = list(seed.VEHICLE_MODELS)
+    model_cases = " ".join(
+        f"WHEN make = '{m}' THEN [{', '.join(repr(v) for v in seed.VEHICLE_MODELS[m])}]" for m in makes
+    ).replace('"', "'")
+    tier_index = f"({_draw_sql('plan_tier')} % {len(seed.PLAN_TIERS)} + 1)"
+    attrs = {
+        "third": {
+            "vehicle_type": pick("vehicle_type", seed.VEHICLE_TYPES),
+            "vehicle_usage": pick("vehicle_usage", seed.VEHICLE_USAGES),
+            "no_claim_discount_pct": pick("no_claim_discount_pct", seed.NO_CLAIM_DISCOUNT_PCTS),
+            "coverage_amount": pick("coverage_amount", seed.THIRD_COVERAGES),
+        },
+        "body": {
+            "vehicle_make": "make",
+            "vehicle_model": f"CAST(models[{_draw_sql('vehicle_model')} % len(models) + 1] AS VARCHAR)",
+            "vehicle_year": between("vehicle_year", *seed.VEHICLE_YEARS),
+            "coverage_amount": pick("coverage_amount", seed.BODY_COVERAGES),
+            "has_natural_disaster_cover": between("has_natural_disaster_cover", 0, 1),
+        },
+        "medical": {
+            "plan_tier": f"CAST([{', '.join(repr(t) for t in seed.PLAN_TIERS)}][{tier_index}] AS VARCHAR)".replace('"', "'"),
+            "num_insured": between("num_insured", *seed.NUM_INSURED),
+            "has_dental": between("has_dental", 0, 1),
+            "has_vision": between("has_vision", 0, 1),
+            "annual_limit": f"CAST([{', '.join(str(v) for v in seed.ANNUAL_LIMITS)}][{tier_index}] AS VARCHAR)",
+        },
+        "fire": {
+            "property_type": pick("property_type", seed.PROPERTY_TYPES),
+            "property_area_m2": between("property_area_m2", *seed.PROPERTY_AREA_M2),
+            "building_value": between("building_value", *seed.BUILDING_VALUE, digits=12),
+            "contents_value": between("contents_value", *seed.CONTENTS_VALUE, digits=12),
+        },
+    }
+    parts = []
+    for product, columns in attrs.items():
+        columns = dict(columns, insurer=pick("insurer", seed.INSURERS))
+        for name, expr in columns.items():
+            parts.append(
+                f"SELECT '{product}' AS product_type, order_id, '{name}' AS attribute, {expr} AS value "
+                f"FROM orders WHERE product_type = '{product}'"
+            )
+    return "WITH " + _seeded_money_cte() + f""",
+seeded AS (
+SELECT row_number() OVER (PARTITION BY product_type ORDER BY event_time, event_hash) AS order_id, product_type, event_hash
+FROM money
+),
+orders AS (
+    SELECT *, {pick('vehicle_make', makes)} AS make,
+           CASE {model_cases} END AS models
+    FROM seeded
+)
+""" + "\nUNION ALL\n".join(parts)
+
+
+SEEDED_ORDER_ATTRIBUTES_SQL = _order_attributes_sql()

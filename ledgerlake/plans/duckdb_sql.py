@@ -696,3 +696,46 @@ orders AS (
 
 
 SEEDED_ORDER_ATTRIBUTES_SQL = _order_attributes_sql()
+
+# --- Upkeep and lookups ---------------------------------------------------------------
+
+COMPACTED_RAW_EVENTS_SQL = "WITH " + RAW_ROWS_CTE + """
+SELECT year(event_time) * 100 + month(event_time) AS month, event_time, event_hash, user_id, session_id,
+       event_type, channel, premium_amount, city, device_type, signup_date, log_time AS version_time
+FROM latest"""
+
+BUSIEST_USER_HISTORY_SQL = "WITH " + RAW_ROWS_CTE + """,
+busiest AS (
+    SELECT user_id FROM raw WHERE user_id IS NOT NULL GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1
+)
+SELECT CAST(row_number() OVER (ORDER BY event_time, event_hash) AS INTEGER) AS seq, event_time, event_hash,
+       session_id, event_type, channel, premium_amount
+FROM latest WHERE user_id = (SELECT user_id FROM busiest)"""
+
+THIRD_PARTY_OCTOBER_SLICE_SQL = "WITH " + WIDE_CTE + """
+SELECT event_time, event_hash, order_id, financial_id, insurer, premium_amount, final_amount, payment_status
+FROM wide WHERE product_type = 'third'
+  AND event_time >= TIMESTAMP '2025-10-01 00:00:00' AND event_time < TIMESTAMP '2025-11-01 00:00:00'"""
+
+CITY_REVENUE_SQL = "WITH " + RAW_ROWS_CTE + """
+SELECT lower(trim(nfc_normalize(city))) AS city_key, count(*) AS purchases, count(DISTINCT user_id) AS buyers,
+       CAST(sum(premium_amount) AS BIGINT) AS total_premium
+FROM purchases GROUP BY 1"""
+
+
+def _capture_sql(table: str, cursor: str) -> str:
+    from ledgerlake.schemas import change_topic, table_columns
+
+    fields = ", ".join(
+        f"'{c}', " + (f"epoch_ms(CAST({c} AS TIMESTAMPTZ))" if k == "epoch_ms" else c)
+        for c, k in table_columns(table).items()
+    )
+    return (
+        f"SELECT '{change_topic(table)}' AS topic, CAST({cursor} AS BIGINT) AS cursor_value, "
+        f"CAST(json_object({fields}) AS VARCHAR) AS payload FROM {table}"
+    )
+
+
+FULL_CAPTURE_SQL = "\nUNION ALL\n".join(
+    _capture_sql(t, "financial_id" if t == "financial_order" else "order_id") for t in _TABLES
+)

@@ -3,6 +3,7 @@ lag and shape, and the check-result history (trend and retention)."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -39,6 +40,8 @@ from ledgerlake.quality.suite import (
 from ledgerlake.schemas import EVENT_FIELDS, EVENTS_TOPIC, RAW_EVENT_COLUMNS
 from ledgerlake.session import run_dir
 
+LOG = logging.getLogger(__name__)
+
 RECENT_DEFAULT = 20
 OFFSETS_FOR_TIME_DEFAULT = "2025-10-01 00:00:00"
 
@@ -187,8 +190,12 @@ def dq_suite(
     checks = default_suite(_as_datetime(as_of), expected_hashes)
     with quality_context(spark, folder, as_of, checks) as ctx:
         results, _ = run_suite(ctx, checks)
-        write_json_lines(results, json_lines)
-        append_history(results, history)
+        # The results stand even if recording them fails; the failure is logged.
+        for record, target in ((write_json_lines, json_lines), (append_history, history)):
+            try:
+                record(results, target)
+            except Exception as exc:
+                LOG.warning("could not record check results to %s: %s", target, exc)
     return results
 
 

@@ -6,7 +6,7 @@ import json
 from datetime import datetime, timedelta, timezone
 
 from helpers import log_frame
-from ledgerlake.plans.quality import check_trend, mirror_freshness, retained
+from ledgerlake.plans.quality import check_trend, dq_suite, mirror_freshness, retained
 from ledgerlake.quality.checks import CheckContext, run_check
 from ledgerlake.quality.schema_hash import canonical_schema, schema_sha256
 from ledgerlake.quality.suite import run_suite
@@ -150,3 +150,11 @@ def test_mirror_freshness_against_brute_force(spark, sf001):
         age = (as_of - newest[f"ops.{table}"].replace(tzinfo=timezone.utc)).total_seconds()
         assert r["value"] == float(int(age // 1))
         assert r["status"] == ("pass" if age <= 300 else "fail")
+
+
+def test_suite_results_stand_when_recording_fails(spark, sf0001, scratch):
+    blocker = f"{scratch}/history"
+    with open(blocker, "w") as fh:
+        fh.write("a file where the history folder should go")
+    results = dq_suite(spark, sf0001, history=blocker, json_lines=f"{scratch}/lines")
+    assert results.count() == 15

@@ -158,3 +158,20 @@ def test_suite_results_stand_when_recording_fails(spark, sf0001, scratch):
         fh.write("a file where the history folder should go")
     results = dq_suite(spark, sf0001, history=blocker, json_lines=f"{scratch}/lines")
     assert results.count() == 15
+
+
+def test_consumer_lag_check(spark):
+    log = log_frame(spark, [(0, o, "2025-10-01 10:00:00", "{}") for o in range(10)]
+                    + [(1, o, "2025-10-01 10:00:00", "{}") for o in range(5)])
+    # Commit history made up for the test: partition 0 read to 8 (after an older 3),
+    # partition 1 reset to -1, which counts as 0.
+    commits = spark.createDataFrame(
+        [("g", "user_events", 0, 3, datetime(2025, 10, 1)), ("g", "user_events", 0, 8, datetime(2025, 10, 2)),
+         ("g", "user_events", 1, -1, datetime(2025, 10, 2))],
+        "group_name string, topic string, log_partition int, committed_offset bigint, commit_time timestamp",
+    )
+    check = {"name": "lag", "type": "kafka_lag", "topic": "user_events", "consumer_group": "g"}
+    assert status(spark, dict(check, max_lag=7), logs={"user_events": log}, commits=commits) == ("pass", 7.0)
+    assert status(spark, dict(check, max_lag=6), logs={"user_events": log}, commits=commits) == ("fail", 7.0)
+    none = dict(check, consumer_group="nobody")
+    assert status(spark, none, logs={"user_events": log}, commits=commits) == ("warn", 15.0)

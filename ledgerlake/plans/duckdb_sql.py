@@ -739,3 +739,16 @@ def _capture_sql(table: str, cursor: str) -> str:
 FULL_CAPTURE_SQL = "\nUNION ALL\n".join(
     _capture_sql(t, "financial_id" if t == "financial_order" else "order_id") for t in _TABLES
 )
+
+
+# Quarantined messages per broker day, topic and reason.
+REJECT_REASONS_DAILY_SQL = "WITH " + DECODED_EVENTS_CTE + "," + ALL_CHANGES_CTE + """,
+rejects AS (
+    SELECT 'user_events' AS topic, log_time, reason FROM decoded WHERE reason IS NOT NULL
+    UNION ALL SELECT topic, log_time, reason FROM financial_order_decoded WHERE reason IS NOT NULL
+    UNION ALL SELECT topic, log_time, reason FROM third_order_decoded WHERE reason IS NOT NULL
+    UNION ALL SELECT topic, log_time, reason FROM body_order_decoded WHERE reason IS NOT NULL
+    UNION ALL SELECT topic, log_time, reason FROM medical_order_decoded WHERE reason IS NOT NULL
+    UNION ALL SELECT topic, log_time, reason FROM fire_order_decoded WHERE reason IS NOT NULL
+)
+SELECT CAST(log_time AS DATE) AS day, topic, reason, count(*) AS messages FROM rejects GROUP BY ALL"""

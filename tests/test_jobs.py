@@ -159,6 +159,7 @@ def test_published_events_decode_back(spark, sf0001, scratch):
 
 def test_users_load_fails_on_a_bad_date_and_keeps_the_table(spark, sf0001, scratch):
     root = f"{scratch}/users"
+    # Users files made up for the test: a good one, then one with an impossible date.
     good = f"{scratch}/good.csv"
     os.makedirs(good)
     with open(f"{good}/part.csv", "w", encoding="utf-8") as fh:

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import plan_text
+from ledgerlake.operators import events as ev
 from ledgerlake.operators.conform import MissingColumn, conform_to
 from ledgerlake.plans import capture, inputs
 from ledgerlake.schemas import SOURCE_TABLES, USERS_SCHEMA
 from ledgerlake.sources import jdbc
+from ledgerlake.sources.kafka import kafka_log_columns, offsets_json
 from ledgerlake.streaming.pipeline import start_event_pipeline
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -73,3 +75,18 @@ def test_pipeline_runs_both_queries(spark, sf0001, scratch):
     raw = spark.read.parquet(f"{scratch}/run/raw_user_events")
     assert raw.count() == inputs.raw_rows(spark, sf0001).count()
     assert spark.read.parquet(f"{scratch}/run/revenue_rollup_hourly").count() > 0
+
+
+def test_kafka_records_map_to_log_columns(spark):
+    assert offsets_json("user_events", "earliest") == "earliest"
+    assert offsets_json("user_events", {0: 5, 2: 9}) == '{"user_events": {"0": 5, "2": 9}}'
+    # Records shaped like the Kafka source's (binary key and value), made up for the test.
+    payload = '{"event_time": "2025-10-01 10:00:00", "user_id": 1, "session_id": "s1", "event_type": "purchase"}'
+    records = spark.createDataFrame(
+        [(bytearray(b"1"), bytearray(payload.encode()), "user_events", 0, 7, date(2025, 10, 1))],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp date",
+    ).withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    log = kafka_log_columns(records)
+    assert log.columns == ["msg_key", "payload", "topic", "log_partition", "log_offset", "log_time"]
+    row = ev.valid_events(ev.decode_events(log)).first()
+    assert row["event_hash"] == "a764b6e4c69ab2bdb1ff07e03078a565333ff980" and row["log_offset"] == 7

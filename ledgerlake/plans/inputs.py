@@ -10,6 +10,7 @@ between jobs, so every job sees the folder's files as they are when it starts.
 from __future__ import annotations
 
 import functools
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from ledgerlake.session import prepare, table_path
 from ledgerlake.sources import read_log, read_table, read_users
 
 
-_layers: dict | None = None
+# Layers of the job running in this thread (jobs in parallel threads do not mix).
+_current = threading.local()
 
 
 def shared(job):
@@ -30,14 +32,13 @@ def shared(job):
 
     @functools.wraps(job)
     def run(*args, **kwargs):
-        global _layers
-        if _layers is not None:
+        if getattr(_current, "layers", None) is not None:
             return job(*args, **kwargs)
-        _layers = {}
+        _current.layers = {}
         try:
             return job(*args, **kwargs)
         finally:
-            _layers = None
+            _current.layers = None
 
     return run
 
@@ -47,12 +48,13 @@ def _layer(builder):
 
     @functools.wraps(builder)
     def build(*args):
-        if _layers is None:
+        layers = getattr(_current, "layers", None)
+        if layers is None:
             return builder(*args)
         key = (builder.__name__, id(args[0]), *args[1:])
-        if key not in _layers:
-            _layers[key] = builder(*args)
-        return _layers[key]
+        if key not in layers:
+            layers[key] = builder(*args)
+        return layers[key]
 
     return build
 

@@ -123,7 +123,7 @@ def _compare(table: pa.Table, similarity: float) -> pa.Table:
         common += part @ part.T
     alike = common >= similarity * (sizes[:, None] + sizes - common) - 1e-3
     np.fill_diagonal(alike, False)
-    if half.any() and not half.all():
+    if table.column("low")[0] != table.column("high")[0]:
         alike &= half[:, None] != half  # pairs within a half are compared elsewhere
     links, tied = alike @ copies, node.copy()
     pairs = np.nonzero(alike)

@@ -65,7 +65,8 @@ def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:
     found, counts = subwords(list(words))
     times = np.repeat(np.fromiter(words.values(), float, len(words)), counts)
     kinds, place = np.unique(found, return_inverse=True)
-    return kinds, np.bincount(place, times, len(kinds)) / max(times.sum(), 1)
+    part = np.bincount(place, times, len(kinds)) / max(times.sum(), 1)
+    return kinds.astype(np.int32), part.astype(np.float32)  # a training sample holds many millions of them
 
 
 def train(texts: Sequence[str], labels: Sequence[int], steps: int = 100, rate: float = 0.05, seed: int = 7) -> Model:
@@ -81,18 +82,20 @@ def train(texts: Sequence[str], labels: Sequence[int], steps: int = 100, rate: f
     if not 0 < labels.sum() < len(labels):
         return nothing
     bags = [_bag(t) for t in texts]
-    sizes = np.array([len(k) for k, _ in bags])
-    kinds, part = (np.concatenate(x) for x in zip(*bags, strict=True))
-    text = np.repeat(np.arange(len(bags)), sizes)
-    seen = np.bincount(kinds, minlength=BUCKETS)
+    seen, toxic = np.zeros(BUCKETS, int), np.zeros(BUCKETS, int)
+    for (kinds, _), label in zip(bags, labels, strict=True):
+        seen[kinds] += 1
+        toxic[kinds] += label
     expected = seen * labels.mean()
-    surprise = (np.bincount(kinds, labels[text], BUCKETS) - expected) / np.sqrt(expected * (1 - labels.mean()) + 1)
+    surprise = (toxic - expected) / np.sqrt(expected * (1 - labels.mean()) + 1)
     telling = np.abs(surprise) >= MIN_SURPRISE
     if not telling.any():
         return nothing
 
-    used = telling[kinds]
-    kinds, part, text = (np.cumsum(telling) - 1)[kinds[used]], part[used], text[used]
+    bags = [(kinds[telling[kinds]], part[telling[kinds]]) for kinds, part in bags]
+    text = np.repeat(np.arange(len(bags)), [len(kinds) for kinds, _ in bags])
+    kinds, part = (np.concatenate(x) for x in zip(*bags, strict=True))
+    kinds, part = (np.cumsum(telling) - 1)[kinds], part.astype(float)
     # Frequent and rare subwords learn alike when each share is measured against its usual size.
     scale = 1 / np.sqrt(np.bincount(kinds, part, telling.sum()) / len(bags) + 1e-5)
     part = part * scale[kinds]
@@ -136,9 +139,11 @@ def fit(df: DataFrame, labels: DataFrame, label: str = "toxic", text_col: str =
         .join(known, "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
         .limit(SAMPLE_ROWS)
+        .select("text", "label")
         .collect()
     )
-    return train([r["text"] for r in rows], [r["label"] for r in rows])
+    texts, found = zip(*rows, strict=True) if rows else ((), ())
+    return train(texts, found)
 
 
 def score(df: DataFrame, model: Model, text_col: str = "text", keep: Sequence[str] | None = None) -> DataFrame:

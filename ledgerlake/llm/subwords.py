@@ -30,8 +30,8 @@ _SPACE = "".join(
 )
 _CHUNK = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])")
 
-#: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 300_000
+#: Distinct words that a task remembers before it starts afresh, and those encoded at a time.
+REMEMBERED, LEARNED = 300_000, 5_000
 
 
 @lru_cache(1)
@@ -123,18 +123,14 @@ class WordEncoder:
             chunks += _CHUNK.findall(text)
             upto[i + 1] = len(chunks)
         if new := [x for x in dict.fromkeys(chunks) if x not in self.codes]:
-            self.learn(new)
+            for i in range(0, len(new), LEARNED):
+                self.learn(new[i : i + LEARNED])
         codes = np.fromiter(map(self.codes.__getitem__, chunks), np.int64, len(chunks))
         lengths = self.lengths[codes]
         total = np.concatenate([[0], np.cumsum(lengths)])
         return gathered(self.ids, self.starts[codes], lengths), np.diff(total[upto])
 
 
-@lru_cache(2)
-def _encoder(tokenizer: str) -> WordEncoder:
-    return WordEncoder(tokenizer)
-
-
 @lru_cache(2)
 def _token_bytes(tokenizer: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every token's bytes one after another, with the start and length of each id."""
@@ -157,7 +153,7 @@ def encode(
     """
 
     def make() -> Callable[[pa.Array], list[pa.Array]]:
-        encoder = _encoder(tokenizer)
+        encoder = WordEncoder(tokenizer)
 
         def work(texts: pa.Array) -> list[pa.Array]:
             ids, counts = encoder.encode(texts.to_pylist())

@@ -26,7 +26,8 @@ MIN_SURPRISE = 4.0
 DECAY = 1e-5
 #: The training sample is bounded in rows, and each of its texts in characters.
 SAMPLE_ROWS, SAMPLE_CHARS = 6_000, 50_000
-REMEMBERED = 300_000
+#: Distinct words whose scores a task remembers, and how many it works out at a time.
+REMEMBERED, LEARNED = 200_000, 10_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -129,21 +130,14 @@ def train(texts: Sequence[str], labels: Sequence[int], steps: int = 100, rate: f
 def fit(df: DataFrame, labels: DataFrame, label: str = "toxic", text_col: str = "text", id_col: str = "doc_id") -> Model:
     """A model of the labelled texts, from a sample that no text or corpus can outgrow.
 
-    Of the texts with a label 0 or 1 and at most ``SAMPLE_CHARS`` characters, those with
-    the ``SAMPLE_ROWS`` smallest hashes of their id are taken.
+    Of the labels 0 and 1, the ``SAMPLE_ROWS`` with the smallest hashes of their id are
+    taken, and of their texts those of at most ``SAMPLE_CHARS`` characters.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(id_col).alias("doc_id"), F.col(label).alias("label"))
-    rows = (
-        documents(df, id_col, text_col)
-        .where(F.length("text") <= SAMPLE_CHARS)
-        .join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(SAMPLE_ROWS)
-        .select("text", "label")
-        .collect()
-    )
-    texts, found = zip(*rows, strict=True) if rows else ((), ())
-    return train(texts, found)
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(SAMPLE_ROWS)
+    texts = documents(df, id_col, text_col).where(F.length("text") <= SAMPLE_CHARS)
+    rows = sorted(texts.join(F.broadcast(chosen), "doc_id").select("text", "label").collect())
+    return train([r["text"] for r in rows], [r["label"] for r in rows])
 
 
 def score(df: DataFrame, model: Model, text_col: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
@@ -169,9 +163,10 @@ def score(df: DataFrame, model: Model, text_col: str = "text", keep: Sequence[st
                 words += _WORD.findall(text.lower())
                 upto[i + 1] = len(words)
             if new := [w for w in dict.fromkeys(words) if w not in known]:
-                found, counts = subwords(new)
-                sums = np.concatenate([sums, np.add.reduceat(weights[found].astype(float), np.cumsum(counts) - counts)])
-                sizes = np.concatenate([sizes, counts])
+                for i in range(0, len(new), LEARNED):
+                    found, counts = subwords(new[i : i + LEARNED])
+                    sums = np.append(sums, np.add.reduceat(weights[found].astype(float), np.cumsum(counts) - counts))
+                    sizes = np.append(sizes, counts)
                 known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
             codes = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
             total = np.concatenate([[0], np.cumsum(sums[codes])])

@@ -37,9 +37,8 @@ CURSOR_SCHEMA = StructType(
 
 def saved_cursors(spark: SparkSession, cursor_path: str) -> dict[str, int]:
     """Newest saved cursor per table (one row per table reaches the driver)."""
-    try:
-        saved = spark.read.parquet(cursor_path)
-    except Exception:
+    saved = tables.read_if_stored(spark, cursor_path)
+    if saved is None:
         return {}
     latest = latest_per_key(saved, ["source_table"], [F.col("saved_at").desc()])
     return {r["source_table"]: int(r["cursor"]) for r in latest.collect()}
@@ -185,13 +184,20 @@ EVENT_PARTITIONS = 3
 EVENTS_CSV_SCHEMA = StructType([StructField(name, StringType()) for name in EVENT_FIELDS])
 
 
+def _whole_number(column: str) -> F.Column:
+    """The column's text as a number; text that is none ends the job."""
+    bad = F.raise_error(F.concat(F.lit(f"{column} is not a whole number: "), F.col(column)))
+    return F.coalesce(F.col(column).try_cast("bigint"), bad.cast("bigint"))
+
+
 def publish_events_csv(spark: SparkSession, csv_path: str, partitions: int = EVENT_PARTITIONS) -> DataFrame:
     """Turn an events CSV into keyed log messages.
 
     The key is the user id in decimal; the partition is a fixed hash of the key, so a
     user's events share a partition. Offsets count from 0 per partition in event-time
     order, ties in file order. The payload is a JSON object with exactly the six event
-    keys, a blank premium sent as 0. Offsets are numbered range-partitioned, so no
+    keys, a blank premium sent as 0. A user id or premium that is no whole number aborts
+    the job, as publishing it altered would change the data. Offsets are numbered range-partitioned, so no
     partition of the log is gathered into one task."""
     prepare(spark)
     rows = (
@@ -206,13 +212,8 @@ def publish_events_csv(spark: SparkSession, csv_path: str, partitions: int = EVE
         .csv(csv_path)
         .withColumn("_file", F.input_file_name())
         .withColumn("_line", F.monotonically_increasing_id())
-        .withColumn("user_id", F.when(F.col("user_id") != "", F.col("user_id").try_cast("bigint")))
-        .withColumn(
-            "premium_amount",
-            F.when(F.col("premium_amount") == "", F.lit(0).cast("bigint")).otherwise(
-                F.col("premium_amount").try_cast("bigint")
-            ),
-        )
+        .withColumn("user_id", F.when(F.col("user_id") != "", _whole_number("user_id")))
+        .withColumn("premium_amount", F.when(F.col("premium_amount") == "", F.lit(0)).otherwise(_whole_number("premium_amount")))
     )
     key = F.col("user_id").cast("string")
     payload = F.to_json(

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +18,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from ledgerlake.operators import events as ev
 from ledgerlake.plans import inputs
 from ledgerlake.quality import log_checks
-from ledgerlake.quality.checks import CheckContext, run_check
+from ledgerlake.quality.checks import Check, Measure, Positive, Tables, Verdict
 from ledgerlake.quality.schema_hash import schema_sha256
 from ledgerlake.quality.suite import (
     SCHEMA_CHECKS,
@@ -30,14 +28,15 @@ from ledgerlake.quality.suite import (
     default_suite,
     equality_checks,
     freshness_checks,
-    run_suite,
+    judge_all,
+    results,
     schema_checks,
     shape_check,
     topic_size_check,
     volume_checks,
     write_json_lines,
 )
-from ledgerlake.schemas import EVENT_FIELDS, EVENTS_TOPIC, RAW_EVENT_COLUMNS
+from ledgerlake.schemas import EVENT_FIELDS, EVENTS_TOPIC, RAW_EVENT_COLUMNS, SOURCE_TABLES, change_topic
 from ledgerlake.session import run_dir
 
 LOG = logging.getLogger(__name__)
@@ -80,96 +79,26 @@ def raw_table_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@inputs.shared
-def table_schemas(spark: SparkSession, folder: str, table: str):
-    """Schema and key of a table whose drift the suite watches."""
-    if table == "users":
-        return inputs.users(spark, folder).schema, ["user_id"]
-    if table == "financial_order":
-        return inputs.source_table(spark, folder, "financial_order").schema, ["financial_id"]
-    if table == "raw_user_events":
-        return raw_table_rows(spark, folder).schema, ["event_time", "event_hash"]
-    if table == "purchase_enriched_denorm":
-        return inputs.wide_purchases(spark, folder).schema, ["event_time", "event_hash"]
-    raise KeyError(table)
-
-
-class _Lazy(dict):
-    """Name -> value, built by a factory on first use."""
-
-    def __init__(self, factories):
-        super().__init__()
-        self._factories = factories
-
-    def __missing__(self, name):
-        self[name] = self._factories(name)
-        return self[name]
-
-
-def _layer_factories(spark: SparkSession, folder: str) -> dict:
-    """How to build each layer the checks' SQL may name. The derived layers that
-    several checks share are cached for the run."""
-    cached = {}
-
-    def latest():
-        if "latest" not in cached:
-            cached["latest"] = inputs.latest_events(spark, folder).persist()
-        return cached["latest"]
-
-    factories = {
+def check_tables(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> Tables:
+    """The tables that checks name, each built when a check first needs it."""
+    builders = {
+        "users": lambda: inputs.users(spark, folder),
         "financial_order": lambda: inputs.source_table(spark, folder, "financial_order"),
-        "financial_order_mirror": lambda: inputs.mirror_latest(spark, folder, "financial_order").persist(),
-        "raw_user_events": latest,
-        "raw_purchases": lambda: ev.purchases(latest()),
-        "purchase_enriched_denorm": lambda: inputs.wide_purchases(spark, folder).persist(),
-        "user_events_log": lambda: inputs.event_log(spark, folder),
-        "financial_order_changes": lambda: inputs.change_log(spark, folder, "ops.financial_order"),
+        "financial_order_mirror": lambda: inputs.mirror_latest(spark, folder, "financial_order"),
+        "financial_order_changes": lambda: inputs.change_log(spark, folder, change_topic("financial_order")),
+        "raw_user_events": lambda: raw_table_rows(spark, folder),
+        "latest_events": lambda: inputs.latest_events(spark, folder),
+        "latest_purchases": lambda: inputs.latest_purchases(spark, folder),
+        "purchase_enriched_denorm": lambda: inputs.wide_purchases(spark, folder),
+        "committed_offsets": lambda: inputs.source_table_raw(spark, folder, "committed_offsets"),
     }
-    return factories
-
-
-@contextmanager
-def quality_context(
-    spark: SparkSession,
-    folder: str,
-    as_of: datetime | str | None = None,
-    checks: Iterable[Mapping] = (),
-):
-    """Register, as SQL views, the layers that ``checks`` name and yield a
-    CheckContext; logs and schemas are built on first use. Cached layers are released
-    afterwards."""
-    factories = _layer_factories(spark, folder)
-    text = " ".join(str(v) for c in checks for v in c.values())
-    built = {}
-    for name, make in factories.items():
-        if name in text:
-            built[name] = make()
-            built[name].createOrReplaceTempView(name)
-    def schema_of(table: str):
-        # A layer already built for the checks gives its schema without a new plan.
-        if table == "purchase_enriched_denorm" and table in built:
-            return built[table].schema, ["event_time", "event_hash"]
-        return table_schemas(spark, folder, table)
-
-    schemas = _Lazy(schema_of)
-    commits = inputs.source_table_raw(spark, folder, "committed_offsets")
-    try:
-        yield CheckContext(
-            spark=spark,
-            as_of=_as_datetime(as_of),
-            logs=_Lazy(lambda topic: topic_log(spark, folder, topic)),
-            commits=commits,
-            schemas=schemas,
-        )
-    finally:
-        for df in built.values():
-            if df.is_cached:
-                df.unpersist()
+    topics = [EVENTS_TOPIC, *map(change_topic, SOURCE_TABLES)]
+    builders |= {f"log:{t}": lambda t=t: topic_log(spark, folder, t) for t in topics}
+    return Tables(builders, _as_datetime(as_of))
 
 
-def _run(spark: SparkSession, folder: str, checks: list[dict], as_of=None) -> list[tuple[dict, object]]:
-    with quality_context(spark, folder, as_of, checks) as ctx:
-        return [run_check(c, ctx) for c in checks]
+def _judge(spark: SparkSession, folder: str, checks: list[Check], as_of=None) -> list[tuple[Check, Verdict]]:
+    return [(check, verdict) for check, verdict, _ in judge_all(checks, check_tables(spark, folder, as_of))]
 
 
 @inputs.shared
@@ -181,22 +110,19 @@ def dq_suite(
     history: str | None = None,
     json_lines: str | None = None,
 ) -> DataFrame:
-    """Run the default suite of fifteen checks, one result row each. A check that
-    raises, or has an unknown type, becomes an 'error' row and the rest still run.
+    """Run the default suite of fifteen checks, one result row each. A check that cannot
+    be judged, also for want of a table, becomes an 'error' row and the rest still run.
     Results go to a JSON-lines file and are appended to a month-partitioned history."""
     base = run_dir(spark, "dq-suite")
-    history = history or f"{base}/dq_results"
-    json_lines = json_lines or f"{base}/dq_results_jsonl"
-    checks = default_suite(_as_datetime(as_of), expected_hashes)
-    with quality_context(spark, folder, as_of, checks) as ctx:
-        results, _ = run_suite(ctx, checks)
-        # The results stand even if recording them fails; the failure is logged.
-        for record, target in ((write_json_lines, json_lines), (append_history, history)):
-            try:
-                record(results, target)
-            except Exception as exc:
-                LOG.warning("could not record check results to %s: %s", target, exc)
-    return results
+    tables = check_tables(spark, folder, as_of)
+    found = results(spark, judge_all(default_suite(expected_hashes), tables), tables)
+    # The results stand even if recording them fails; the failure is logged.
+    for record, target in ((write_json_lines, json_lines or f"{base}/json"), (append_history, history or f"{base}/history")):
+        try:
+            record(found, target)
+        except Exception:
+            LOG.warning("could not record check results to %s", target, exc_info=True)
+    return found
 
 
 def _rows(spark: SparkSession, schema: StructType, rows: list[tuple]) -> DataFrame:
@@ -219,12 +145,10 @@ EQUALITY_SCHEMA = StructType(
 def dq_equality(spark: SparkSession, folder: str, tolerance: int = 0) -> DataFrame:
     """Paired scalars across layers: payment totals and counts (source against
     mirror), raw purchases against the wide table."""
-    checks = [dict(c, tolerance=tolerance) for c in equality_checks()]
-    rows = []
-    for result, outcome in _run(spark, folder, checks):
-        d = outcome.details if outcome else {}
-        rows.append((result["check_name"], result["severity"], d.get("value_a"), d.get("value_b"),
-                     result["value"], result["status"]))
+    rows = [
+        (c.name, c.severity, v.facts.get("value_a"), v.facts.get("value_b"), v.value, v.status)
+        for c, v in _judge(spark, folder, equality_checks(tolerance))
+    ]
     return _rows(spark, EQUALITY_SCHEMA, rows)
 
 
@@ -247,18 +171,17 @@ def dq_threshold(
     denorm_bounds: tuple[float | None, float | None] = (4000, 6000),
 ) -> DataFrame:
     """Row volumes of the latest raw events and of the wide table within bounds."""
-    rows = []
-    for result, outcome in _run(spark, folder, volume_checks(raw_bounds, denorm_bounds)):
-        d = outcome.details if outcome else {}
-        rows.append((result["check_name"], result["value"], d.get("min_bound"), d.get("max_bound"),
-                     result["status"]))
+    rows = [
+        (c.name, v.value, v.facts.get("min_bound"), v.facts.get("max_bound"), v.status)
+        for c, v in _judge(spark, folder, volume_checks(raw_bounds, denorm_bounds))
+    ]
     return _rows(spark, THRESHOLD_SCHEMA, rows)
 
 
 NONZERO_DEFAULTS = {
-    "raw_purchase_premium": "SELECT sum(premium_amount) FROM raw_purchases",
-    "source_payment_premium": "SELECT sum(premium_amount) FROM financial_order",
-    "source_payment_count": "SELECT count(*) FROM financial_order",
+    "raw_purchase_premium": Measure("latest_purchases", "sum(premium_amount)"),
+    "source_payment_premium": Measure("financial_order", "sum(premium_amount)"),
+    "source_payment_count": Measure("financial_order", "count(*)"),
 }
 NAMED_VALUE_SCHEMA = StructType(
     [
@@ -270,22 +193,18 @@ NAMED_VALUE_SCHEMA = StructType(
 
 
 @inputs.shared
-def dq_nonzero(spark: SparkSession, folder: str, queries: Mapping[str, str] | None = None) -> DataFrame:
+def dq_nonzero(spark: SparkSession, folder: str, measures: Mapping[str, Measure] | None = None) -> DataFrame:
     """Named scalar measures that must be strictly positive."""
-    checks = [
-        {"name": n, "type": "sql_nonzero", "query": q} for n, q in (queries or NONZERO_DEFAULTS).items()
-    ]
-    rows = [(r["check_name"], r["value"], r["status"]) for r, _ in _run(spark, folder, checks)]
-    return _rows(spark, NAMED_VALUE_SCHEMA, rows)
+    checks = [Positive(name=name, measure=measure) for name, measure in (measures or NONZERO_DEFAULTS).items()]
+    return _rows(spark, NAMED_VALUE_SCHEMA, [(c.name, v.value, v.status) for c, v in _judge(spark, folder, checks)])
 
 
 @inputs.shared
 def dq_freshness(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> DataFrame:
     """Seconds since each layer last received a version; fails past 300 s or when
     there is no data at all."""
-    when = _as_datetime(as_of)
-    rows = [(r["check_name"], r["value"], r["status"]) for r, _ in _run(spark, folder, freshness_checks(when), when)]
-    return _rows(spark, NAMED_VALUE_SCHEMA, rows)
+    found = _judge(spark, folder, freshness_checks(), as_of)
+    return _rows(spark, NAMED_VALUE_SCHEMA, [(c.name, v.value, v.status) for c, v in found])
 
 
 DRIFT_SCHEMA = StructType(
@@ -303,20 +222,18 @@ DRIFT_SCHEMA = StructType(
 def dq_schema_drift(spark: SparkSession, folder: str, expected: Mapping[str, str] | None = None) -> DataFrame:
     """Schema fingerprints of the watched tables against the expected ones; no
     baseline warns, any difference fails."""
-    rows = []
-    for result, outcome in _run(spark, folder, schema_checks(expected)):
-        d = outcome.details if outcome else {}
-        rows.append((result["check_name"], d.get("sha256"), d.get("expected"), result["status"], None))
+    rows = [
+        (c.name, v.facts.get("sha256"), v.facts.get("expected"), v.status, None)
+        for c, v in _judge(spark, folder, schema_checks(expected))
+    ]
     return _rows(spark, DRIFT_SCHEMA, rows)
 
 
 @inputs.shared
 def dq_schema_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Current schema fingerprints, to adopt as the expected baseline."""
-    rows = [
-        (name, schema_sha256(*table_schemas(spark, folder, table)))
-        for name, (table, _key) in SCHEMA_CHECKS.items()
-    ]
+    tables = check_tables(spark, folder)
+    rows = [(name, schema_sha256(tables[table].schema, list(key))) for name, (table, key) in SCHEMA_CHECKS.items()]
     return spark.createDataFrame(rows, "check_name string, sha256 string")
 
 
@@ -334,11 +251,10 @@ TOPIC_SIZE_SCHEMA = StructType(
 @inputs.shared
 def dq_topic_size(spark: SparkSession, folder: str, topics: Iterable[str] = (EVENTS_TOPIC,)) -> DataFrame:
     """Each topic's volume: sum over partitions of the largest offset + 1."""
-    rows = []
-    for result, outcome in _run(spark, folder, [topic_size_check(t) for t in topics]):
-        d = outcome.details if outcome else {}
-        value = None if result["value"] is None else int(result["value"])
-        rows.append((result["check_name"], d.get("topic"), d.get("partitions"), value, result["status"]))
+    rows = [
+        (c.name, c.topic, v.facts.get("partitions"), None if v.value is None else int(v.value), v.status)
+        for c, v in _judge(spark, folder, [topic_size_check(t) for t in topics])
+    ]
     return _rows(spark, TOPIC_SIZE_SCHEMA, rows)
 
 
@@ -377,11 +293,10 @@ def dq_message_shape(
 ) -> DataFrame:
     """Messages of a topic that are not JSON objects with exactly the required keys."""
     check = shape_check(topic, required, forbid_extra, sample_size)
-    rows = []
-    for result, outcome in _run(spark, folder, [check]):
-        checked = outcome.details.get("checked") if outcome else None
-        value = None if result["value"] is None else int(result["value"])
-        rows.append((result["check_name"], checked, value, result["status"]))
+    rows = [
+        (c.name, v.facts.get("checked"), None if v.value is None else int(v.value), v.status)
+        for c, v in _judge(spark, folder, [check])
+    ]
     return _rows(spark, SHAPE_SCHEMA, rows)
 
 
@@ -426,20 +341,12 @@ def check_trend(history: DataFrame) -> DataFrame:
     )
 
 
-def retained(history: DataFrame, as_of: datetime | str, days: int = 30) -> DataFrame:
-    """History rows younger than ``days``: ts + days > as_of; exactly ``days`` old expires."""
-    cutoff = F.lit(_as_datetime(as_of)) - F.expr(f"INTERVAL {int(days)} DAYS")
-    return history.where(F.col("ts") > cutoff)
-
-
 @inputs.shared
 def mirror_freshness(
     spark: SparkSession, folder: str, as_of: datetime | str | None = None, limit_seconds: int = 300
 ) -> DataFrame:
     """Seconds since each of the five mirrors last received a version (newest broker
     time on its change topic), failing past ``limit_seconds`` or with no data."""
-    from ledgerlake.schemas import SOURCE_TABLES, change_topic
-
     when = _as_datetime(as_of)
     topics = {change_topic(t): t for t in SOURCE_TABLES}
     newest = (

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import seed
+from ledgerlake.operators import seed, tables
 from ledgerlake.plans import inputs
 from ledgerlake.schemas import FINANCIAL_COLUMNS, PRODUCTS, product_columns
 from ledgerlake.session import run_dir
@@ -32,26 +32,31 @@ SEEDED_PAYMENT_COLUMNS = [
 
 @inputs.shared
 def seed_tables(spark: SparkSession, folder: str, target: str | None = None) -> str:
-    """Write a complete new set of the four product tables and the payment table under
-    a fresh folder (``target`` or one under the shared storage) and return it. Each run
-    produces a whole replacement set; readers switch to the newest folder."""
+    """Replace the four product tables and the payment table kept at ``target`` and return
+    the folder of the new set. The whole set is written before one manifest row makes it
+    current, so a failed run leaves the previous set in place (see ``seeded_folder``)."""
     target = target or run_dir(spark, "order-seed")
-    payments = seed.seed_payments(inputs.latest_purchases(spark, folder))
-    payments.write.mode("errorifexists").parquet(f"{target}/_seeded_payments")
-    seeded = spark.read.parquet(f"{target}/_seeded_payments")
-    seeded.select(*FINANCIAL_COLUMNS).write.mode("errorifexists").parquet(f"{target}/financial_order.parquet")
+    new = tables.new_folder(target, "orders")
+    seed.seed_payments(inputs.latest_purchases(spark, folder)).write.parquet(f"{new}/_seeded_payments")
+    seeded = spark.read.parquet(f"{new}/_seeded_payments")
+    seeded.select(*FINANCIAL_COLUMNS).write.parquet(f"{new}/financial_order.parquet")
     for product in PRODUCTS:
         rows = seed.seed_product_orders(seeded, product).select(*product_columns(product))
-        rows.write.mode("errorifexists").parquet(f"{target}/{product}_order.parquet")
-    return target
+        rows.write.parquet(f"{new}/{product}_order.parquet")
+    tables.record(spark, target, {tables.WHOLE: new})
+    return new
+
+
+def seeded_folder(spark: SparkSession, target: str) -> str:
+    """The folder of the order tables that are current at ``target``."""
+    return dict(tables.manifest(spark, target))[tables.WHOLE]
 
 
 @inputs.shared
-def order_seed(spark: SparkSession, folder: str) -> DataFrame:
+def order_seed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """One payment per latest purchase, with its product, dense ids and amounts; the
     product and payment tables are written alongside."""
-    target = seed_tables(spark, folder)
-    return spark.read.parquet(f"{target}/_seeded_payments").select(*SEEDED_PAYMENT_COLUMNS)
+    return spark.read.parquet(f"{seed_tables(spark, folder, target)}/_seeded_payments").select(*SEEDED_PAYMENT_COLUMNS)
 
 
 @inputs.shared

@@ -18,7 +18,7 @@ from ledgerlake.operators.versioning import latest_per_key
 from ledgerlake.operators.rollup import ROLLUP_COLUMNS, revenue_rollup
 from ledgerlake.plans import inputs
 from ledgerlake.plans.backfill import backfill_offsets
-from ledgerlake.schemas import ANALYST_HIDDEN_COLUMNS, RAW_EVENT_KEY, SOURCE_TABLES
+from ledgerlake.schemas import ANALYST_HIDDEN_COLUMNS, RAW_EVENT_COLUMNS, RAW_EVENT_KEY, SOURCE_TABLES
 from ledgerlake.session import run_dir, table_path
 from ledgerlake.streaming import mirrors as mirror_stream
 
@@ -224,7 +224,7 @@ def publish_analyst_views(raw: DataFrame, rollup: DataFrame, wide: DataFrame) ->
 @inputs.shared
 def analyst_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the analyst views and return the wide-table one."""
-    raw = inputs.latest_events(spark, folder).select(*ev.LATEST_COLUMNS)
+    raw = tables.read_current(spark, raw_table_root(spark, folder)).select(*RAW_EVENT_COLUMNS)
     rollup = revenue_rollup(ev.purchases(inputs.raw_rows(spark, folder)), "hour").select(*ROLLUP_COLUMNS)
     views = publish_analyst_views(raw, rollup, inputs.wide_purchases(spark, folder))
     return views[ANALYST_VIEWS["purchase_enriched_denorm"]]

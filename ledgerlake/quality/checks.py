@@ -1,231 +1,292 @@
-"""Declarative data-quality checks and their executors.
-
-A check is a plain mapping, as it would be read from a YAML file: ``name``, ``type``,
-optional ``severity`` (default 'info', never affecting status) and type-specific
-fields. SQL checks run Spark SQL against views registered by the caller; each query
-returns one scalar, computed on the cluster. Only that scalar reaches the driver.
-
-Types:
-
-* ``sql_equality``: ``query_a``, ``query_b``, ``tolerance`` (default 0). Passes when
-  ``|a - b| <= tolerance``; NULL or no rows read as 0; sums compare as exact integers.
-* ``sql_threshold``: ``query``, optional ``min`` and ``max`` (inclusive). NULL reads as 0
-  unless ``empty_fails`` is set, as for freshness, where no data fails.
-* ``sql_nonzero``: ``query``; passes when the value is strictly positive.
-* ``schema_sha``: ``table``, ``expected_sha256``; compares schema fingerprints.
-* ``kafka_lag``: ``topic`` and optional ``consumer_group``/``max_lag``. Without a group
-  it reports the topic's volume (sum of end offsets) and warns on an empty topic.
-* ``kafka_message_shape``: ``topic``, ``required_fields``, ``forbidden_extra_fields``,
-  optional ``sample_size`` (newest N messages); fails on any bad message.
+"""Data-quality checks: each states a rule and judges what it measures on the tables.
+
+Most checks rest on measures, aggregates of one table. Before a suite runs, the measures
+of all its checks are gathered, so that one pass over a table serves every check on it.
+Tables are built when a check first needs them; one that cannot be built fails the checks
+that need it and no others.
 """
 
 from __future__ import annotations
 
 import json
-import time
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field, fields
 from datetime import datetime
 from decimal import Decimal
-from typing import Any
+from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerlake.quality import log_checks
 from ledgerlake.quality.schema_hash import drift_status, schema_sha256
 
-DEFAULT_SEVERITY = "info"
-SHAPE_QUOTES = 3
 
+@dataclass(frozen=True)
+class Measure:
+    """An aggregate, as a Spark SQL expression, of one table."""
 
-@dataclass
-class CheckContext:
-    """What checks run against: SQL views already registered in ``spark``, the logs,
-    consumer commits, table schemas with keys, and the clock."""
+    table: str
+    expression: str
+
+
+class Tables:
+    """The tables that checks read, by name, and the clock they are judged by."""
+
+    def __init__(self, builders: Mapping[str, Callable[[], DataFrame]], as_of: datetime) -> None:
+        self.as_of = as_of
+        self._builders, self._built = builders, {}
+        self._wanted: dict[str, set[str]] = {}
+        self._values: dict[Measure, Any] = {}
 
-    spark: SparkSession
-    as_of: datetime
-    logs: Mapping[str, DataFrame] = field(default_factory=dict)  # topic -> messages
-    commits: DataFrame | None = None
-    schemas: Mapping[str, tuple[StructType, list[str]]] = field(default_factory=dict)
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def expect(self, measures: Iterable[Measure]) -> None:
+        """Announce measures, to be taken together when the first of a table is asked for."""
+        for m in measures:
+            self._wanted.setdefault(m.table, set()).add(m.expression)
+
+    def value(self, measure: Measure) -> Any:
+        if measure not in self._values:
+            together = sorted(self._wanted.get(measure.table, set()) | {measure.expression})
+            try:
+                self._take(measure.table, together)
+            except AnalysisException:  # another check's expression may be the faulty one
+                self._take(measure.table, [measure.expression])
+        return self._values[measure]
+
+    def _take(self, table: str, expressions: list[str]) -> None:
+        row = self[table].agg(*(F.expr(e).alias(f"m{i}") for i, e in enumerate(expressions))).first()
+        self._values |= {Measure(table, e): v for e, v in zip(expressions, row, strict=True)}
 
 
 @dataclass
-class Outcome:
+class Verdict:
+    """What a check found; ``facts`` are figures that reports show apart."""
+
     status: str
-    value: float | None
-    message: str
-    details: dict[str, Any] = field(default_factory=dict)
-
-
-def scalar(spark: SparkSession, query: str) -> Any:
-    """First column of the first row of a Spark SQL query, or None for no rows."""
-    row = spark.sql(query).first()
-    return None if row is None else row[0]
-
-
-def _exact(value: Any) -> int | Decimal | float:
-    if value is None:
-        return 0
-    if isinstance(value, (int, Decimal)):
-        return value
-    return Decimal(str(value))
-
-
-def _as_float(value: Any) -> float | None:
-    return None if value is None else float(value)
-
-
-def run_equality(check: Mapping, ctx: CheckContext) -> Outcome:
-    a = _exact(scalar(ctx.spark, check["query_a"]))
-    b = _exact(scalar(ctx.spark, check["query_b"]))
-    tolerance = check.get("tolerance", 0) or 0
-    diff = abs(a - b)
-    status = "pass" if diff <= tolerance else "fail"
-    return Outcome(
-        status,
-        float(diff),
-        f"a={a} b={b} diff={diff}",
-        {"value_a": int(a), "value_b": int(b)},
-    )
-
-
-def run_threshold(check: Mapping, ctx: CheckContext) -> Outcome:
-    raw = scalar(ctx.spark, check["query"])
-    low, high = check.get("min"), check.get("max")
-    bounds = {"min_bound": _as_float(low), "max_bound": _as_float(high)}
-    if raw is None and check.get("empty_fails"):
-        return Outcome("fail", None, "no rows", bounds)
-    value = float(_exact(raw))
-    ok = (low is None or value >= low) and (high is None or value <= high)
-    return Outcome("pass" if ok else "fail", value, f"value={value}", bounds)
-
-
-def run_nonzero(check: Mapping, ctx: CheckContext) -> Outcome:
-    value = float(_exact(scalar(ctx.spark, check["query"])))
-    return Outcome("pass" if value > 0 else "fail", value, f"value={value}")
-
-
-def run_schema_sha(check: Mapping, ctx: CheckContext) -> Outcome:
-    schema, key = ctx.schemas[check["table"]]
-    actual = schema_sha256(schema, key)
-    expected = check.get("expected_sha256", "")
-    status = drift_status(actual, expected)
-    return Outcome(status, None, f"sha256={actual}", {"sha256": actual, "expected": expected})
-
-
-def run_kafka_lag(check: Mapping, ctx: CheckContext) -> Outcome:
-    topic = check["topic"]
-    log = ctx.logs[topic]
-    group = check.get("consumer_group")
-    if not group:
-        row = log_checks.topic_size(log, topic).first()
-        partitions, value = int(row["partitions"]), int(row["value"])
-        status = "pass" if partitions > 0 else "warn"
-        return Outcome(status, float(value), f"end offsets over {partitions} partitions",
-                       {"partitions": partitions, "topic": topic})
-    commits = ctx.commits.where(
-        (F.col("group_name") == F.lit(group)) & (F.col("topic") == F.lit(topic))
-    )
-    row = log_checks.lag_by_group(log, commits, check.get("max_lag")).first()
-    if row is None:
-        ends = log_checks.topic_size(log, topic).first()
-        return Outcome("warn", float(ends["value"]), "no readable commits for the group")
-    return Outcome(row["status"], float(row["lag"]), f"lag={row['lag']} end={row['total_end']}")
-
-
-def run_message_shape(check: Mapping, ctx: CheckContext) -> Outcome:
-    topic = check["topic"]
-    log = ctx.logs[topic].where(F.col("topic") == F.lit(topic))
-    n = check.get("sample_size")
-    scope = log_checks.newest_messages(log, topic, int(n)) if n else log
-    shaped = log_checks.message_shape(
-        scope, list(check["required_fields"]), bool(check.get("forbidden_extra_fields", True))
-    )
-    # Only the coordinates and verdicts are kept, so payloads are parsed once and the
-    # quoted ones are fetched by coordinate.
-    verdicts = shaped.select("log_partition", "log_offset", "bad").persist()
-    try:
-        counts = verdicts.agg(F.count(F.lit(1)).alias("checked"), F.count_if("bad").alias("bad")).first()
-        first_bad = verdicts.where("bad").orderBy("log_partition", "log_offset").limit(SHAPE_QUOTES)
-        coords = [(r["log_partition"], r["log_offset"]) for r in first_bad.collect()]
-    finally:
-        verdicts.unpersist()
-    checked, bad = int(counts["checked"]), int(counts["bad"])
-    quotes = []
-    if coords:
-        wanted = F.lit(False)
-        for part, off in coords:
-            wanted = wanted | ((F.col("log_partition") == part) & (F.col("log_offset") == off))
-        found = {(r["log_partition"], r["log_offset"]): r["payload"] for r in scope.where(wanted).collect()}
-        quotes = [found.get(c) for c in coords]
-    if checked == 0:
-        status = "warn"
-    else:
-        status = "fail" if bad > 0 else "pass"
-    message = f"{bad} of {checked} bad" + (": " + json.dumps(quotes) if quotes else "")
-    return Outcome(status, float(bad), message, {"checked": checked})
-
-
-EXECUTORS: dict[str, Callable[[Mapping, CheckContext], Outcome]] = {
-    "sql_equality": run_equality,
-    "sql_threshold": run_threshold,
-    "sql_nonzero": run_nonzero,
-    "schema_sha": run_schema_sha,
-    "kafka_lag": run_kafka_lag,
-    "kafka_message_shape": run_message_shape,
-}
-
-
-def expected_text(check: Mapping) -> str:
-    """The rule of a check as text."""
-    kind = check.get("type")
-    if kind == "sql_equality":
-        return f"|a - b| <= {check.get('tolerance', 0) or 0}"
-    if kind == "sql_threshold":
-        return f"{check.get('min', '-inf')} <= value <= {check.get('max', 'inf')}"
-    if kind == "sql_nonzero":
-        return "value > 0"
-    if kind == "schema_sha":
-        return f"sha256 == {check.get('expected_sha256', '')}"
-    if kind == "kafka_lag":
-        return f"lag <= {check['max_lag']}" if check.get("max_lag") is not None else "report only"
-    if kind == "kafka_message_shape":
-        return "exactly keys " + ",".join(check.get("required_fields", []))
-    return ""
-
-
-RESULT_COLUMNS = ["check_name", "check_type", "severity", "status", "value", "expected", "message", "duration_ms", "ts"]
-
-
-def run_check(check: Mapping, ctx: CheckContext) -> tuple[dict, Outcome | None]:
-    """Run one check; an unknown type or any exception becomes an 'error' result."""
-    started = time.perf_counter()
-    outcome: Outcome | None = None
-    try:
-        executor = EXECUTORS.get(check.get("type"))
-        if executor is None:
-            raise ValueError(f"unknown check type {check.get('type')!r}")
-        outcome = executor(check, ctx)
-        status, value, message = outcome.status, outcome.value, outcome.message
-    except Exception as exc:
-        status, value, message = "error", None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
-    result = {
-        "check_name": check.get("name"),
-        "check_type": check.get("type"),
-        "severity": check.get("severity") or DEFAULT_SEVERITY,
-        "status": status,
-        "value": value,
-        "expected": expected_text(check),
-        "message": message,
-        "duration_ms": (time.perf_counter() - started) * 1000.0,
-        "ts": ctx.as_of,
-    }
-    return result, outcome
-
-
-def result_json(result: Mapping) -> str:
-    """One check result as a JSON line."""
-    return json.dumps({k: (v.isoformat() if isinstance(v, datetime) else v) for k, v in result.items()})
+    value: float | None = None
+    message: str = ""
+    facts: dict[str, Any] = field(default_factory=dict)
+
+
+def _passes(good: bool) -> str:
+    return "pass" if good else "fail"
+
+
+@dataclass(frozen=True, kw_only=True)
+class Check(ABC):
+    """``severity`` tells people how much a failure matters and never changes the status."""
+
+    name: str
+    severity: str = "info"
+    kind: ClassVar[str] = ""
+
+    @property
+    def measures(self) -> tuple[Measure, ...]:
+        return ()
+
+    @property
+    @abstractmethod
+    def rule(self) -> str: ...
+
+    @abstractmethod
+    def judge(self, tables: Tables) -> Verdict: ...
+
+
+@dataclass(frozen=True, kw_only=True)
+class Equal(Check):
+    """Two measures differ by at most ``tolerance``; one of no rows is 0, sums compare exactly."""
+
+    left: Measure
+    right: Measure
+    tolerance: int = 0
+    kind: ClassVar[str] = "sql_equality"
+
+    @property
+    def measures(self) -> tuple[Measure, ...]:
+        return self.left, self.right
+
+    @property
+    def rule(self) -> str:
+        return f"{self.left.table} equals {self.right.table} within {self.tolerance}"
+
+    def judge(self, tables: Tables) -> Verdict:
+        a, b = (Decimal(str(tables.value(m) or 0)) for m in self.measures)
+        apart = abs(a - b)
+        return Verdict(_passes(apart <= self.tolerance), float(apart), f"{a} and {b}", {"value_a": int(a), "value_b": int(b)})
+
+
+@dataclass(frozen=True, kw_only=True)
+class Within(Check):
+    """A measure lies between two bounds, both allowed; a missing bound does not bind."""
+
+    measure: Measure
+    least: float | None = None
+    most: float | None = None
+    kind: ClassVar[str] = "sql_threshold"
+
+    @property
+    def measures(self) -> tuple[Measure, ...]:
+        return (self.measure,)
+
+    @property
+    def rule(self) -> str:
+        return " and ".join(f"{word} {x}" for word, x in (("at least", self.least), ("at most", self.most)) if x is not None)
+
+    def judge(self, tables: Tables) -> Verdict:
+        value = float(tables.value(self.measure) or 0)
+        inside = (self.least is None or value >= self.least) and (self.most is None or value <= self.most)
+        bounds = {"min_bound": self.least, "max_bound": self.most}
+        return Verdict(_passes(inside), value, facts={k: None if v is None else float(v) for k, v in bounds.items()})
+
+
+@dataclass(frozen=True, kw_only=True)
+class Fresh(Check):
+    """The newest of some times is at most so many whole seconds old; no time at all fails."""
+
+    newest: tuple[Measure, ...]
+    seconds: int
+    kind: ClassVar[str] = "sql_threshold"
+
+    @property
+    def measures(self) -> tuple[Measure, ...]:
+        return self.newest
+
+    @property
+    def rule(self) -> str:
+        return f"at most {self.seconds} seconds old"
+
+    def judge(self, tables: Tables) -> Verdict:
+        micros = [v for m in self.newest if (v := tables.value(m)) is not None]
+        if not micros:
+            return Verdict("fail", message="nothing has arrived yet")
+        age = (int(tables.as_of.timestamp() * 1_000_000) - max(micros)) // 1_000_000
+        return Verdict(_passes(age <= self.seconds), float(age))
+
+
+@dataclass(frozen=True, kw_only=True)
+class Positive(Check):
+    """A measure is above 0."""
+
+    measure: Measure
+    kind: ClassVar[str] = "sql_nonzero"
+
+    @property
+    def measures(self) -> tuple[Measure, ...]:
+        return (self.measure,)
+
+    @property
+    def rule(self) -> str:
+        return "above 0"
+
+    def judge(self, tables: Tables) -> Verdict:
+        value = float(tables.value(self.measure) or 0)
+        return Verdict(_passes(value > 0), value)
+
+
+@dataclass(frozen=True, kw_only=True)
+class SameSchema(Check):
+    """A table's columns, types and key are the expected ones; without a baseline it warns."""
+
+    table: str
+    key: tuple[str, ...]
+    expected: str
+    kind: ClassVar[str] = "schema_sha"
+
+    @property
+    def rule(self) -> str:
+        return f"schema hash {self.expected}"
+
+    def judge(self, tables: Tables) -> Verdict:
+        found = schema_sha256(tables[self.table].schema, list(self.key))
+        return Verdict(drift_status(found, self.expected), None, found, {"sha256": found, "expected": self.expected})
+
+
+@dataclass(frozen=True, kw_only=True)
+class TopicLag(Check):
+    """A consumer group's backlog on a topic, or without a group the topic's whole volume."""
+
+    topic: str
+    group: str | None = None
+    most: int | None = None
+    kind: ClassVar[str] = "kafka_lag"
+
+    @property
+    def rule(self) -> str:
+        return "reported only" if self.most is None else f"at most {self.most} behind"
+
+    def judge(self, tables: Tables) -> Verdict:
+        log = tables[f"log:{self.topic}"]
+        if self.group:
+            mine = (F.col("group_name") == self.group) & (F.col("topic") == self.topic)
+            lag = log_checks.lag_by_group(log, tables["committed_offsets"].where(mine), self.most).first()
+            if lag is not None:
+                return Verdict(lag["status"], float(lag["lag"]), f"end of log {lag['total_end']}")
+        volume = log_checks.topic_size(log, self.topic).first()
+        size, partitions = int(volume["value"]), int(volume["partitions"])
+        status = "pass" if partitions and not self.group else "warn"
+        return Verdict(status, float(size), f"{partitions} partitions", {"topic": self.topic, "partitions": partitions})
+
+
+@dataclass(frozen=True, kw_only=True)
+class MessageKeys(Check):
+    """A topic's messages, or its ``newest`` ones, are JSON objects with the required keys."""
+
+    topic: str
+    required: tuple[str, ...]
+    forbid_extra: bool = True
+    newest: int | None = None
+    kind: ClassVar[str] = "kafka_message_shape"
+    quoted: ClassVar[int] = 3
+
+    @property
+    def rule(self) -> str:
+        return f"{'only ' if self.forbid_extra else ''}the keys {', '.join(self.required)}"
+
+    def judge(self, tables: Tables) -> Verdict:
+        log = tables[f"log:{self.topic}"].where(F.col("topic") == self.topic)
+        log = log_checks.newest_messages(log, self.topic, self.newest) if self.newest else log
+        shaped = log_checks.message_shape(log, list(self.required), self.forbid_extra)
+        place = F.when(F.col("bad"), F.struct("log_partition", "log_offset"))
+        found = shaped.agg(F.count("*").alias("checked"), F.count_if("bad").alias("bad"), F.min(place).alias("first")).first()
+        if not found["checked"]:
+            return Verdict("warn", 0.0, "no messages", {"checked": 0})
+        message = ""
+        if found["bad"]:
+            at = found["first"]
+            later = (F.col("log_partition") == at[0]) & (F.col("log_offset") >= at[1])
+            rows = shaped.where(F.col("bad") & later).orderBy("log_offset").limit(self.quoted).select("log_offset").collect()
+            message = f"partition {at[0]}, offsets {json.dumps([r[0] for r in rows])}"
+        return Verdict(_passes(not found["bad"]), float(found["bad"]), message, {"checked": found["checked"]})
+
+
+@dataclass(frozen=True, kw_only=True)
+class Unknown(Check):
+    """Stands for a declaration that names no known kind of check: it always errs."""
+
+    declared: str
+
+    @property
+    def rule(self) -> str:
+        return ""
+
+    def judge(self, tables: Tables) -> Verdict:
+        raise ValueError(f"no kind of check is called {self.declared!r}")
+
+
+def declared(entry: Mapping[str, Any]) -> Check:
+    """A check from a plain mapping, such as a configuration file holds: ``type`` names the
+    kind, the other entries are its fields, a measure being a pair of table and expression."""
+    kinds = {c.kind: c for c in (Equal, Within, Positive, SameSchema, TopicLag, MessageKeys)}
+    kind = kinds.get(str(entry.get("type")))
+    if kind is None:
+        return Unknown(name=str(entry.get("name")), severity=entry.get("severity", "info"), declared=str(entry.get("type")))
+    types = {f.name: f.type for f in fields(kind)}
+    made = {k: Measure(*v) if types.get(k) == "Measure" else v for k, v in entry.items() if k != "type"}
+    return kind(**{k: tuple(v) if isinstance(v, list) else v for k, v in made.items()})

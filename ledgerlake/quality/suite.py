@@ -1,49 +1,37 @@
-"""The default suite of fifteen checks and the suite runner.
+"""The default suite of fifteen checks, and running and recording a suite.
 
-The suite's SQL names these views, which the caller registers before running:
+The checks name these tables, which the caller supplies:
 
 * ``financial_order``           source payments
 * ``financial_order_mirror``    current payment mirror
-* ``raw_purchases``             purchases of the latest raw events
-* ``raw_user_events``           latest raw events
+* ``latest_events``             newest version of each raw event
+* ``latest_purchases``          the purchases among them
+* ``raw_user_events``           the raw events table as stored
 * ``purchase_enriched_denorm``  the wide purchase table
-* ``user_events_log``           messages of the events topic (all versions)
+* ``users``                     the user dimension
 * ``financial_order_changes``   messages of the payment change topic (all versions)
+* ``log:<topic>``               messages of a topic
+* ``committed_offsets``         consumer commits
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from datetime import datetime
+import logging
+import time
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from ledgerlake.functions import month_number
-from ledgerlake.quality.checks import RESULT_COLUMNS, CheckContext, result_json, run_check
+from ledgerlake.quality.checks import Check, Equal, Fresh, Measure, MessageKeys, SameSchema, Tables, TopicLag, Verdict, Within
 from ledgerlake.quality.schema_hash import BOOTSTRAP
-from ledgerlake.schemas import EVENT_FIELDS
-
-RESULT_SCHEMA = StructType(
-    [
-        StructField("check_name", StringType()),
-        StructField("check_type", StringType()),
-        StructField("severity", StringType()),
-        StructField("status", StringType()),
-        StructField("value", DoubleType()),
-        StructField("expected", StringType()),
-        StructField("message", StringType()),
-        StructField("duration_ms", DoubleType()),
-        StructField("ts", TimestampType()),
-    ]
-)
+from ledgerlake.schemas import EVENT_FIELDS, EVENTS_TOPIC
+
+LOG = logging.getLogger(__name__)
+
+RESULTS = """check_name string, check_type string, severity string, status string, value double, expected string,
+    message string, duration_ms double, ts timestamp"""
 
 # Freshness and volume limits of the default suite.
 FRESHNESS_LIMIT_SECONDS = 300
@@ -52,160 +40,127 @@ DENORM_BOUNDS = (4000, 6000)
 
 # Schema checks: check name -> (table, key columns).
 SCHEMA_CHECKS = {
-    "mysql_users_schema_sha": ("users", ["user_id"]),
-    "mysql_financial_order_schema_sha": ("financial_order", ["financial_id"]),
-    "ch_raw_user_events_schema_sha": ("raw_user_events", ["event_time", "event_hash"]),
-    "ch_purchase_enriched_denorm_schema_sha": ("purchase_enriched_denorm", ["event_time", "event_hash"]),
+    "mysql_users_schema_sha": ("users", ("user_id",)),
+    "mysql_financial_order_schema_sha": ("financial_order", ("financial_id",)),
+    "ch_raw_user_events_schema_sha": ("raw_user_events", ("event_time", "event_hash")),
+    "ch_purchase_enriched_denorm_schema_sha": ("purchase_enriched_denorm", ("event_time", "event_hash")),
 }
 
+Bounds = tuple[float | None, float | None]
+
 
-def _age_seconds(as_of: datetime, newest_sql: str) -> str:
-    as_of_micros = int(as_of.timestamp() * 1_000_000)
-    return f"SELECT floor(({as_of_micros} - unix_micros(({newest_sql}))) / 1000000)"
+def equality_checks(tolerance: int = 0) -> list[Check]:
+    """Payments in the source and the mirror, purchases in the raw events and the wide table."""
+    payments, purchases = ("financial_order", "financial_order_mirror"), ("latest_purchases", "purchase_enriched_denorm")
+    return [
+        Equal(
+            name=name, severity=severity, left=Measure(a, what), right=Measure(b, what), tolerance=tolerance
+        )
+        for name, severity, (a, b), what in (
+            ("premium_reconciliation_mysql_ch_financial", "critical", payments, "sum(premium_amount)"),
+            ("premium_reconciliation_raw_vs_denorm", "critical", purchases, "sum(premium_amount)"),
+            ("purchase_count_raw_vs_denorm", "warning", purchases, "count(*)"),
+            ("mysql_vs_ch_financial_count", "warning", payments, "count(*)"),
+        )
+    ]
 
 
-def equality_checks() -> list[dict]:
-    """Payment totals and counts, source against mirror; raw purchases against the
-    wide table."""
+def freshness_checks(seconds: int = FRESHNESS_LIMIT_SECONDS) -> list[Check]:
+    """Seconds since the newest version reached each layer; the wide table is fed by both logs."""
+    events, payments = (
+        Measure(t, "unix_micros(max(log_time))") for t in (f"log:{EVENTS_TOPIC}", "financial_order_changes")
+    )
+    fed_by = {
+        "raw_user_events": (events,),
+        "financial_order_mirror": (payments,),
+        "purchase_enriched_denorm": (events, payments),
+    }
     return [
-        {
-            "name": "premium_reconciliation_mysql_ch_financial",
-            "type": "sql_equality",
-            "severity": "critical",
-            "query_a": "SELECT sum(premium_amount) FROM financial_order",
-            "query_b": "SELECT sum(premium_amount) FROM financial_order_mirror",
-            "tolerance": 0,
-        },
-        {
-            "name": "premium_reconciliation_raw_vs_denorm",
-            "type": "sql_equality",
-            "severity": "critical",
-            "query_a": "SELECT sum(premium_amount) FROM raw_purchases",
-            "query_b": "SELECT sum(premium_amount) FROM purchase_enriched_denorm",
-            "tolerance": 0,
-        },
-        {
-            "name": "purchase_count_raw_vs_denorm",
-            "type": "sql_equality",
-            "severity": "warning",
-            "query_a": "SELECT count(*) FROM raw_purchases",
-            "query_b": "SELECT count(*) FROM purchase_enriched_denorm",
-            "tolerance": 0,
-        },
-        {
-            "name": "mysql_vs_ch_financial_count",
-            "type": "sql_equality",
-            "severity": "warning",
-            "query_a": "SELECT count(*) FROM financial_order",
-            "query_b": "SELECT count(*) FROM financial_order_mirror",
-            "tolerance": 0,
-        },
+        Fresh(name=f"{table}_freshness_seconds", severity="warning", newest=newest, seconds=seconds)
+        for table, newest in fed_by.items()
     ]
 
 
-def freshness_checks(as_of: datetime, limit: int = FRESHNESS_LIMIT_SECONDS) -> list[dict]:
-    """Seconds since the newest version reached each layer; no data fails."""
-    raw = "SELECT max(log_time) FROM user_events_log"
-    fin = "SELECT max(log_time) FROM financial_order_changes"
-    both = f"SELECT greatest(({raw}), ({fin}))"
+def volume_checks(raw: Bounds = RAW_EVENTS_BOUNDS, denorm: Bounds = DENORM_BOUNDS) -> list[Check]:
+    """Row counts of the latest raw events and of the wide table."""
     return [
-        {"name": name, "type": "sql_threshold", "severity": "warning", "query": _age_seconds(as_of, sql),
-         "max": limit, "empty_fails": True}
-        for name, sql in (
-            ("raw_user_events_freshness_seconds", raw),
-            ("financial_order_mirror_freshness_seconds", fin),
-            ("purchase_enriched_denorm_freshness_seconds", both),
+        Within(name=name, measure=Measure(table, "count(*)"), least=least, most=most)
+        for name, table, (least, most) in (
+            ("raw_user_events_count_reasonable", "latest_events", raw),
+            ("denorm_count_reasonable", "purchase_enriched_denorm", denorm),
         )
     ]
 
 
-def volume_checks(
-    raw_bounds: tuple[float | None, float | None] = RAW_EVENTS_BOUNDS,
-    denorm_bounds: tuple[float | None, float | None] = DENORM_BOUNDS,
-) -> list[dict]:
-    """Row counts of the latest raw events and of the wide table within bounds."""
-    out = []
-    for name, table, (low, high) in (
-        ("raw_user_events_count_reasonable", "raw_user_events", raw_bounds),
-        ("denorm_count_reasonable", "purchase_enriched_denorm", denorm_bounds),
-    ):
-        check = {"name": name, "type": "sql_threshold", "severity": "info",
-                 "query": f"SELECT count(*) FROM {table}"}
-        if low is not None:
-            check["min"] = low
-        if high is not None:
-            check["max"] = high
-        out.append(check)
-    return out
-
-
-def topic_size_check(topic: str = "user_events") -> dict:
-    name = "kafka_user_events_topic_size" if topic == "user_events" else f"topic_size_{topic}"
-    return {"name": name, "type": "kafka_lag", "severity": "info", "topic": topic}
-
-
-def schema_checks(expected: Mapping[str, str] | None = None) -> list[dict]:
-    expected = expected or {}
+def topic_size_check(topic: str = EVENTS_TOPIC) -> Check:
+    return TopicLag(name="kafka_user_events_topic_size" if topic == EVENTS_TOPIC else f"topic_size_{topic}", topic=topic)
+
+
+def schema_checks(expected: Mapping[str, str] | None = None) -> list[Check]:
     return [
-        {"name": name, "type": "schema_sha", "severity": "critical", "table": table,
-         "expected_sha256": expected.get(name, BOOTSTRAP)}
-        for name, (table, _key) in SCHEMA_CHECKS.items()
+        SameSchema(name=name, severity="critical", table=table, key=key, expected=(expected or {}).get(name, BOOTSTRAP))
+        for name, (table, key) in SCHEMA_CHECKS.items()
     ]
 
 
 def shape_check(
-    topic: str = "user_events",
+    topic: str = EVENTS_TOPIC,
     required: Iterable[str] = tuple(EVENT_FIELDS),
     forbid_extra: bool = True,
     sample_size: int | None = None,
-) -> dict:
-    name = "kafka_user_events_payload_shape" if topic == "user_events" else f"payload_shape_{topic}"
-    check = {"name": name, "type": "kafka_message_shape", "severity": "warning", "topic": topic,
-             "required_fields": list(required), "forbidden_extra_fields": forbid_extra}
-    if sample_size:
-        check["sample_size"] = sample_size
-    return check
+) -> Check:
+    return MessageKeys(
+        name="kafka_user_events_payload_shape" if topic == EVENTS_TOPIC else f"payload_shape_{topic}",
+        severity="warning",
+        topic=topic,
+        required=tuple(required),
+        forbid_extra=forbid_extra,
+        newest=sample_size,
+    )
 
 
-def default_suite(as_of: datetime, expected_hashes: Mapping[str, str] | None = None) -> list[dict]:
+def default_suite(expected_hashes: Mapping[str, str] | None = None) -> list[Check]:
     """The fifteen shipped checks."""
-    return (
-        equality_checks()
-        + freshness_checks(as_of)
-        + [topic_size_check()]
-        + schema_checks(expected_hashes)
-        + volume_checks()
-        + [shape_check()]
-    )
+    return [
+        *equality_checks(),
+        *freshness_checks(),
+        topic_size_check(),
+        *schema_checks(expected_hashes),
+        *volume_checks(),
+        shape_check(),
+    ]
 
 
-def run_suite(
-    ctx: CheckContext,
-    checks: Iterable[Mapping],
-    emit: Callable[[str], None] | None = None,
-) -> tuple[DataFrame, list[tuple[dict, object]]]:
-    """Run each check in turn, isolating failures; returns the result rows as a
-    DataFrame and the raw (result, outcome) pairs. ``emit`` receives one JSON line per
-    result as it completes."""
-    pairs = []
+def judge_all(checks: Iterable[Check], tables: Tables) -> list[tuple[Check, Verdict, float]]:
+    """Each check's verdict and how many milliseconds it took; one that raises is an error."""
+    checks = list(checks)
+    tables.expect(m for c in checks for m in c.measures)
+    found = []
     for check in checks:
-        result, outcome = run_check(check, ctx)
-        if emit is not None:
-            emit(result_json(result))
-        pairs.append((result, outcome))
-    rows = [tuple(r[c] for c in RESULT_COLUMNS) for r, _ in pairs]
-    return ctx.spark.createDataFrame(rows, RESULT_SCHEMA), pairs
+        began = time.perf_counter()
+        try:
+            verdict = check.judge(tables)
+        except Exception as failure:
+            LOG.warning("check %s could not be judged", check.name, exc_info=failure)
+            verdict = Verdict("error", message=f"{type(failure).__name__}: {failure}")
+        found.append((check, verdict, 1000 * (time.perf_counter() - began)))
+    return found
+
+
+def results(spark: SparkSession, found: Iterable[tuple[Check, Verdict, float]], tables: Tables) -> DataFrame:
+    """Verdicts as rows of the check-result table."""
+    rows = [
+        (c.name, c.kind or getattr(c, "declared", None), c.severity, v.status, v.value, c.rule, v.message, took, tables.as_of)
+        for c, v, took in found
+    ]
+    return spark.createDataFrame(rows, RESULTS)
 
 
-def append_history(results: DataFrame, path: str) -> None:
+def append_history(found: DataFrame, path: str) -> None:
     """Append results to the history table, laid out by month of ``ts``."""
-    results.withColumn("month", month_number(F.col("ts"))).write.mode("append").partitionBy(
-        "month"
-    ).parquet(path)
+    found.withColumn("month", month_number(F.col("ts"))).write.mode("append").partitionBy("month").parquet(path)
 
 
-def write_json_lines(results: DataFrame, path: str) -> None:
+def write_json_lines(found: DataFrame, path: str) -> None:
     """Write results as JSON lines (one object per check)."""
-    results.select(F.to_json(F.struct(*RESULT_COLUMNS)).alias("value")).coalesce(1).write.mode(
-        "append"
-    ).text(path)
+    found.select(F.to_json(F.struct("*")).alias("value")).coalesce(1).write.mode("append").text(path)

@@ -114,9 +114,11 @@ def offset_range_filter(starts: OffsetSpec = EARLIEST, ends: OffsetSpec = LATEST
     outside the range are skipped.
     """
     explicit = [s for s in (starts, ends) if not isinstance(s, str)]
-    for spec, word in ((starts, EARLIEST), (ends, LATEST)):
-        if isinstance(spec, str) and spec != word:
-            raise ValueError(f"offset bound must be {word!r} or a partition map, got {spec!r}")
+    for spec in (starts, ends):
+        if isinstance(spec, str) and spec not in (EARLIEST, LATEST):
+            raise ValueError(f"offset bound must be {EARLIEST!r}, {LATEST!r} or a partition map, got {spec!r}")
+    if starts == LATEST or ends == EARLIEST:
+        return F.lit(False)  # from one past the last offset, or up to the first
     if not explicit:
         return F.lit(True)
     partitions = sorted(set().union(*[set(s) for s in explicit]))
@@ -126,6 +128,8 @@ def offset_range_filter(starts: OffsetSpec = EARLIEST, ends: OffsetSpec = LATEST
     for p in partitions:
         term = F.col("log_partition") == F.lit(int(p))
         lo, hi = _bound(starts, p, EARLIEST), _bound(ends, p, LATEST)
+        if lo == LATEST or hi == EARLIEST:
+            continue
         if lo != EARLIEST:
             term = term & (F.col("log_offset") >= F.lit(int(lo)))
         if hi != LATEST:

@@ -28,6 +28,7 @@ from ledgerlake.operators import denorm, mirrors
 from ledgerlake.operators import events as ev
 from ledgerlake.operators.joins import fits_broadcast, join_dimension
 from ledgerlake.operators.partitioning import spread
+from ledgerlake.operators.tables import read_if_stored
 from ledgerlake.operators.versioning import latest_per_key
 from ledgerlake.schemas import EVENTS_TOPIC, PRODUCTS, change_topic, wide_columns
 from ledgerlake.session import prepare
@@ -77,12 +78,9 @@ def _append(df: DataFrame, path: str, buckets: int) -> None:
 
 
 def _read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return None
+    df = read_if_stored(spark, path)
     # A literal bucket list prunes partitions at the scan.
-    return df.where(F.col("bucket").isin(buckets)).drop("bucket")
+    return None if df is None else df.where(F.col("bucket").isin(buckets)).drop("bucket")
 
 
 def converge_handler(state: ConvergeState, users: DataFrame, broadcast_users: bool):

@@ -5,113 +5,133 @@ from __future__ import annotations
 import json
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from helpers import log_frame
-from ledgerlake.plans.quality import check_trend, dq_suite, mirror_freshness, retained
-from ledgerlake.quality.checks import CheckContext, run_check
+from ledgerlake.operators import tables as stored_tables
+from ledgerlake.plans.quality import check_trend, dq_schema_baseline, dq_schema_drift, dq_suite, mirror_freshness
+from ledgerlake.plans.storage import expire_history
+from ledgerlake.quality.checks import Equal, Fresh, Measure, MessageKeys, Positive, SameSchema, Tables, TopicLag, Within, declared
 from ledgerlake.quality.schema_hash import canonical_schema, schema_sha256
-from ledgerlake.quality.suite import run_suite
+from ledgerlake.quality.suite import judge_all, results
 from ledgerlake.schemas import EVENT_FIELDS
 from ledgerlake.sources import read_log
 
 AS_OF = datetime(2025, 12, 1, tzinfo=timezone.utc)
 
 
-def ctx(spark, **kw):
-    return CheckContext(spark=spark, as_of=AS_OF, **kw)
+def judged(check, **frames):
+    builders = {name: (lambda df=df: df) for name, df in frames.items()}
+    [(_, verdict, _)] = judge_all([check], Tables(builders, AS_OF))
+    return verdict.status, verdict.value
 
 
-def status(spark, check, **kw):
-    result, _ = run_check(check, ctx(spark, **kw))
-    return result["status"], result["value"]
+def numbers(spark, *values):
+    return spark.createDataFrame([(v,) for v in values], "x bigint")
 
 
-def test_equality_tolerance_is_inclusive(spark):
-    check = {"name": "eq", "type": "sql_equality", "query_a": "SELECT 5", "query_b": "SELECT 7"}
-    assert status(spark, dict(check, tolerance=2)) == ("pass", 2.0)
-    assert status(spark, dict(check, tolerance=1)) == ("fail", 2.0)
-    empty = {"name": "eq", "type": "sql_equality", "query_a": "SELECT sum(x) FROM VALUES (1) t(x) WHERE x > 5",
-             "query_b": "SELECT 0"}
-    assert status(spark, empty) == ("pass", 0.0)
+def test_equality_is_exact_and_its_tolerance_inclusive(spark):
+    check = lambda tolerance: Equal(name="e", left=Measure("a", "sum(x)"), right=Measure("b", "sum(x)"), tolerance=tolerance)
+    five, seven, none = numbers(spark, 5), numbers(spark, 3, 4), numbers(spark)
+    assert judged(check(2), a=five, b=seven) == ("pass", 2.0)
+    assert judged(check(1), a=five, b=seven) == ("fail", 2.0)
+    assert judged(check(0), a=none, b=numbers(spark, 0)) == ("pass", 0.0)
+    assert judged(check(0), a=numbers(spark, 2**53, 1), b=numbers(spark, 2**53)) == ("fail", 1.0)
 
 
-def test_equality_is_exact_for_large_sums(spark):
-    big = 2**53
-    check = {"name": "eq", "type": "sql_equality", "query_a": f"SELECT CAST({big} AS BIGINT) + 1",
-             "query_b": f"SELECT CAST({big} AS BIGINT)"}
-    assert status(spark, check) == ("fail", 1.0)
+@pytest.mark.parametrize(
+    ("least", "most", "status"), [(10, 20, "pass"), (0, 10, "pass"), (None, 9, "fail"), (11, None, "fail"), (None, None, "pass")]
+)
+def test_bounds_are_inclusive(spark, least, most, status):
+    check = Within(name="w", measure=Measure("t", "sum(x)"), least=least, most=most)
+    assert judged(check, t=numbers(spark, 10)) == (status, 10.0)
 
 
-def test_threshold_bounds(spark):
-    base = {"name": "t", "type": "sql_threshold", "query": "SELECT 10"}
-    assert status(spark, dict(base, min=10, max=20))[0] == "pass"
-    assert status(spark, dict(base, min=0, max=10))[0] == "pass"
-    assert status(spark, dict(base, max=9))[0] == "fail"
-    assert status(spark, dict(base, min=11))[0] == "fail"
-    none = {"name": "t", "type": "sql_threshold", "query": "SELECT max(x) FROM VALUES (1) t(x) WHERE x > 5"}
-    assert status(spark, dict(none, max=300)) == ("pass", 0.0)
-    assert status(spark, dict(none, max=300, empty_fails=True)) == ("fail", None)
+def test_freshness_takes_the_newest_source_and_fails_without_data(spark):
+    check = Fresh(name="f", newest=(Measure("a", "max(x)"), Measure("b", "max(x)")), seconds=300)
+    now = int(AS_OF.timestamp()) * 1_000_000
+    assert judged(check, a=numbers(spark, now - 300_999_999), b=numbers(spark)) == ("pass", 300.0)
+    assert judged(check, a=numbers(spark, now - 301_000_000), b=numbers(spark, 5)) == ("fail", 301.0)
+    assert judged(check, a=numbers(spark), b=numbers(spark)) == ("fail", None)
 
 
-def test_nonzero(spark):
-    assert status(spark, {"name": "n", "type": "sql_nonzero", "query": "SELECT 3"})[0] == "pass"
-    assert status(spark, {"name": "n", "type": "sql_nonzero", "query": "SELECT -3"})[0] == "fail"
-    assert status(spark, {"name": "n", "type": "sql_nonzero", "query": "SELECT 0"})[0] == "fail"
+def test_positive(spark):
+    check = Positive(name="p", measure=Measure("t", "sum(x)"))
+    assert [judged(check, t=numbers(spark, v))[0] for v in (3, -3, 0)] == ["pass", "fail", "fail"]
 
 
 def test_schema_drift(spark):
     df = spark.createDataFrame([(1, "a")], "id bigint, name string")
-    moved = spark.createDataFrame([("a", 1)], "name string, id bigint")
     assert canonical_schema(df.schema, ["id"]) == "id:bigint,name:string|key=id"
+    check = lambda expected: SameSchema(name="s", table="t", key=("id",), expected=expected)
     sha = schema_sha256(df.schema, ["id"])
-    schemas = {"t": (df.schema, ["id"]), "m": (moved.schema, ["id"])}
-    check = {"name": "s", "type": "schema_sha", "table": "t"}
-    assert status(spark, dict(check, expected_sha256=sha), schemas=schemas) == ("pass", None)
-    assert status(spark, dict(check, expected_sha256="BOOTSTRAP"), schemas=schemas)[0] == "warn"
-    assert status(spark, dict(check, expected_sha256=""), schemas=schemas)[0] == "warn"
-    assert status(spark, dict(check, table="m", expected_sha256=sha), schemas=schemas)[0] == "fail"
+    assert judged(check(sha), t=df) == ("pass", None)
+    assert judged(check("BOOTSTRAP"), t=df)[0] == judged(check(""), t=df)[0] == "warn"
+    assert judged(check(sha), t=df.select("name", "id"))[0] == "fail"
+
+
+def test_adopted_schema_baseline_passes(spark, sf0001):
+    baseline = {r["check_name"]: r["sha256"] for r in dq_schema_baseline(spark, sf0001).collect()}
+    assert {r["status"] for r in dq_schema_drift(spark, sf0001, baseline).collect()} == {"pass"}
 
 
 def test_message_shape(spark):
     good = json.dumps({k: 1 for k in EVENT_FIELDS})
     # Payloads made up for the test.
     cases = {
-        "missing": json.dumps({k: 1 for k in EVENT_FIELDS if k != "channel"}),
-        "extra": json.dumps(dict({k: 1 for k in EVENT_FIELDS}, more=1)),
-        "null": json.dumps({k: None for k in EVENT_FIELDS}),
-        "array": "[" + good + "]",
+        "fail": [json.dumps({k: 1 for k in EVENT_FIELDS if k != "channel"}), "[" + good + "]"],
+        "pass": [json.dumps({k: None for k in EVENT_FIELDS})],
     }
-    check = {"name": "shape", "type": "kafka_message_shape", "topic": "user_events",
-             "required_fields": list(EVENT_FIELDS), "forbidden_extra_fields": True}
-    expected = {"missing": "fail", "extra": "fail", "null": "pass", "array": "fail"}
-    for name, payload in cases.items():
-        log = log_frame(spark, [(0, 0, "2025-10-01 10:00:00", good), (0, 1, "2025-10-01 10:00:01", payload)])
-        assert status(spark, check, logs={"user_events": log})[0] == expected[name], name
-    empty = log_frame(spark, [(0, 0, "2025-10-01 10:00:00", good)]).where("false")
-    assert status(spark, check, logs={"user_events": empty})[0] == "warn"
-    assert status(spark, dict(check, forbidden_extra_fields=False),
-                  logs={"user_events": log_frame(spark, [(0, 0, "2025-10-01 10:00:00", cases["extra"])])})[0] == "pass"
-
-
-def test_topic_size_and_empty_topic(spark):
-    log = log_frame(spark, [(0, 0, "2025-10-01 10:00:00", "{}"), (0, 4, "2025-10-01 10:00:00", "{}"),
-                            (1, 2, "2025-10-01 10:00:00", "{}")])
-    check = {"name": "size", "type": "kafka_lag", "topic": "user_events"}
-    assert status(spark, check, logs={"user_events": log}) == ("pass", 8.0)
-    assert status(spark, check, logs={"user_events": log.where("false")}) == ("warn", 0.0)
-
-
-def test_errors_are_isolated(spark):
+    extra = json.dumps(dict({k: 1 for k in EVENT_FIELDS}, more=1))
+    shape = lambda forbid: MessageKeys(name="m", topic="user_events", required=tuple(EVENT_FIELDS), forbid_extra=forbid)
+    log = lambda *payloads: {"log:user_events": log_frame(spark, [(0, i, "2025-10-01 10:00:00", p) for i, p in enumerate(payloads)])}
+    for status, payloads in cases.items():
+        for payload in payloads:
+            assert judged(shape(True), **log(good, payload))[0] == status, payload
+    assert judged(shape(True), **log(good, extra)) == ("fail", 1.0)
+    assert judged(shape(False), **log(good, extra)) == ("pass", 0.0)
+    assert judged(shape(True), **{"log:user_events": log(good)["log:user_events"].where("false")})[0] == "warn"
+
+
+def test_topic_size_and_consumer_lag(spark):
+    at = "2025-10-01 10:00:00"
+    log = log_frame(spark, [(0, o, at, "{}") for o in range(10)] + [(1, o, at, "{}") for o in range(5)])
+    # Commit history made up for the test: partition 0 read to 8 (after an older 3),
+    # partition 1 reset to -1, which counts as 0.
+    commits = spark.createDataFrame(
+        [("g", "user_events", 0, 3, datetime(2025, 10, 1)), ("g", "user_events", 0, 8, datetime(2025, 10, 2)),
+         ("g", "user_events", 1, -1, datetime(2025, 10, 2))],
+        "group_name string, topic string, log_partition int, committed_offset bigint, commit_time timestamp",
+    )
+    read = {"log:user_events": log, "committed_offsets": commits}
+    lag = lambda **more: judged(TopicLag(name="l", topic="user_events", **more), **read)
+    assert lag() == ("pass", 15.0)
+    assert lag(group="g", most=7) == ("pass", 7.0) and lag(group="g", most=6) == ("fail", 7.0)
+    assert lag(group="nobody") == ("warn", 15.0)
+    assert judged(TopicLag(name="l", topic="user_events"), **{"log:user_events": log.where("false")}) == ("warn", 0.0)
+
+
+def test_a_faulty_check_leaves_the_others_alone(spark):
     checks = [
-        {"name": "unknown", "type": "no_such_type"},
-        {"name": "broken", "type": "sql_threshold", "query": "SELECT * FROM no_such_table"},
-        {"name": "fine", "type": "sql_nonzero", "query": "SELECT 1", "severity": "critical"},
+        declared({"name": "unknown", "type": "no_such_type"}),
+        declared({"name": "column", "type": "sql_nonzero", "measure": ["t", "sum(no_such_column)"]}),
+        declared({"name": "table", "type": "sql_nonzero", "measure": ["missing", "count(*)"]}),
+        declared({"name": "fine", "type": "sql_nonzero", "measure": ["t", "sum(x)"], "severity": "critical"}),
     ]
-    results, _ = run_suite(ctx(spark), checks)
-    rows = {r["check_name"]: r for r in results.collect()}
-    assert rows["unknown"]["status"] == "error" and rows["unknown"]["value"] is None
-    assert rows["broken"]["status"] == "error"
-    assert rows["fine"]["status"] == "pass" and rows["fine"]["severity"] == "critical"
-    assert rows["unknown"]["severity"] == "info"
+    tables = Tables({"t": lambda: numbers(spark, 1)}, AS_OF)
+    rows = {r["check_name"]: r for r in results(spark, judge_all(checks, tables), tables).collect()}
+    assert [rows[n]["status"] for n in ("unknown", "column", "table", "fine")] == ["error", "error", "error", "pass"]
+    assert rows["unknown"]["value"] is None and rows["unknown"]["check_type"] == "no_such_type"
+    assert (rows["fine"]["severity"], rows["unknown"]["severity"]) == ("critical", "info")
+
+
+def test_suite_without_one_table(spark, sf0001, scratch):
+    """Only the checks that need the missing change log are errors."""
+    for name in ("event_log", "users", "financial_order"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch}/part/{name}.parquet")
+    rows = {r["check_name"]: r["status"] for r in dq_suite(spark, f"{scratch}/part").collect()}
+    assert len(rows) == 15
+    needing = {n for n in rows if "denorm" in n or "ch_financial" in n or n.startswith("financial_order_mirror")}
+    assert {n for n, s in rows.items() if s == "error"} == needing
 
 
 def test_trend_latest_status_ties_take_the_worst(spark):
@@ -127,15 +147,14 @@ def test_trend_latest_status_ties_take_the_worst(spark):
     assert rows["2025-11-02"]["latest_status"] == "pass"
 
 
-def test_retention_boundary(spark):
-    as_of = datetime(2025, 12, 1, 0, 0, tzinfo=timezone.utc)
-    history = spark.createDataFrame(
-        [("exact", datetime(2025, 11, 1, 0, 0)), ("younger", datetime(2025, 11, 1, 0, 0, 1)),
-         ("older", datetime(2025, 10, 1))],
-        "check_name string, ts timestamp",
-    )
-    kept = {r["check_name"] for r in retained(history, as_of).collect()}
-    assert kept == {"younger"}
+def test_retention_boundary(spark, scratch):
+    """A result of exactly 30 days expires; older months go and newer rows stay as they are."""
+    rows = [("exact", datetime(2025, 11, 1), 202511), ("younger", datetime(2025, 11, 1, 0, 0, 1), 202511), ("older", datetime(2025, 10, 1), 202510)]
+    history = spark.createDataFrame(rows, "check_name string, ts timestamp, month int")
+    history.write.partitionBy("month").parquet(f"{scratch}/results")
+    stored_tables.adopt_monthly(spark, f"{scratch}/history", f"{scratch}/results", [202510, 202511])
+    kept = expire_history(spark, f"{scratch}/history", AS_OF)
+    assert [r["check_name"] for r in kept.collect()] == ["younger"]
 
 
 def test_mirror_freshness_against_brute_force(spark, sf001):
@@ -158,20 +177,3 @@ def test_suite_results_stand_when_recording_fails(spark, sf0001, scratch):
         fh.write("a file where the history folder should go")
     results = dq_suite(spark, sf0001, history=blocker, json_lines=f"{scratch}/lines")
     assert results.count() == 15
-
-
-def test_consumer_lag_check(spark):
-    log = log_frame(spark, [(0, o, "2025-10-01 10:00:00", "{}") for o in range(10)]
-                    + [(1, o, "2025-10-01 10:00:00", "{}") for o in range(5)])
-    # Commit history made up for the test: partition 0 read to 8 (after an older 3),
-    # partition 1 reset to -1, which counts as 0.
-    commits = spark.createDataFrame(
-        [("g", "user_events", 0, 3, datetime(2025, 10, 1)), ("g", "user_events", 0, 8, datetime(2025, 10, 2)),
-         ("g", "user_events", 1, -1, datetime(2025, 10, 2))],
-        "group_name string, topic string, log_partition int, committed_offset bigint, commit_time timestamp",
-    )
-    check = {"name": "lag", "type": "kafka_lag", "topic": "user_events", "consumer_group": "g"}
-    assert status(spark, dict(check, max_lag=7), logs={"user_events": log}, commits=commits) == ("pass", 7.0)
-    assert status(spark, dict(check, max_lag=6), logs={"user_events": log}, commits=commits) == ("fail", 7.0)
-    none = dict(check, consumer_group="nobody")
-    assert status(spark, none, logs={"user_events": log}, commits=commits) == ("warn", 15.0)

@@ -250,13 +250,11 @@ def train(pages: Sequence[str], steps: int = 60, rate: float = 0.5, decay: float
 def fit(df: DataFrame, html_col: str = "html", id_col: str = "page_id") -> Model:
     """A model trained on a bounded sample of the pages that mark their article."""
     page = F.col("page")
-    rows = (
-        df.select(df[html_col].alias("page"), df[id_col].alias("id"))
-        .where(F.lower(page).rlike(r"<(article|main)[\s>]") & (F.length(page) <= SAMPLE_CHARS))
-        .orderBy(F.xxhash64("id"), "id", "page")
-        .limit(SAMPLE_PAGES)
-        .collect()
-    )
+    pages = df.select(df[html_col].alias("page"), df[id_col].alias("id"))
+    marked = pages.where(F.lower(page).rlike(r"<(article|main)[\s>]") & (F.length(page) <= SAMPLE_CHARS))
+    # Only ids are ranked, so that no task sends more pages than the sample needs.
+    chosen = marked.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PAGES)
+    rows = marked.join(F.broadcast(chosen), "id").select("page").orderBy("page").limit(SAMPLE_PAGES).collect()
     return train([r["page"] for r in rows])
 
 

@@ -24,9 +24,19 @@ SLICE_BYTES = 2 << 20
 WORD_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 
+#: Rows that Spark hands to Python at once; its own 10,000 long texts would fill a worker's memory.
+BATCH_ROWS = "500"
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands few of them to Python at a time."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return df
+
+
 def documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id and the text, named doc_id and text; a null text becomes empty."""
-    return df.select(
+    return in_small_batches(df).select(
         df[id_col].cast("long").alias("doc_id"), F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text")
     )
 
@@ -57,7 +67,7 @@ def compute(
     """
     new = StructType.fromDDL(fields)
     kept = [c for c in (df.columns if keep is None else keep) if c not in new.names]
-    source = df.select(df[column].alias("_text"), *(df[c] for c in kept))
+    source = in_small_batches(df).select(df[column].alias("_text"), *(df[c] for c in kept))
     schema = StructType([*source.schema.fields[1:], *new.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +195,7 @@ NO_ID = -(1 << 63)
 
 def keyed(df: DataFrame, id_col: str, text_col: str, others: Sequence[str] = ()) -> DataFrame:
     """``documents`` with NO_ID for null ids, and further columns of the input."""
-    return df.select(
+    return in_small_batches(df).select(
         F.coalesce(df[id_col].cast("long"), F.lit(NO_ID)).alias("doc_id"),
         F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text"),
         *(df[c] for c in others),

@@ -10,7 +10,6 @@ from ledgerlake.functions import month_number
 
 # Bloom filter on user_id for point lookups: 1% false positives.
 USER_BLOOM_FPP = 0.01
-USER_BLOOM_NDV = 1_000_000
 
 
 def with_month(df: DataFrame, time_col: str = "event_time") -> DataFrame:
@@ -20,15 +19,15 @@ def with_month(df: DataFrame, time_col: str = "event_time") -> DataFrame:
 
 def raw_events_writer(df: DataFrame, mode: str = "append"):
     """Writer for the raw events table: partitioned by month, rows sorted by key within
-    each file, a bloom filter on ``user_id`` (dictionary off for it, so the filter is
-    written) and dictionary-encoded ``event_type`` so its value set can skip files."""
+    each file, a bloom filter on ``user_id`` as large as the file's users need
+    (dictionary off for it, so the filter is written) and dictionary-encoded ``event_type`` so its value set can skip files."""
     ordered = with_month(df).sortWithinPartitions("month", "event_time", "event_hash")
     return (
         ordered.write.mode(mode)
         .partitionBy("month")
         .option("parquet.bloom.filter.enabled#user_id", "true")
         .option("parquet.bloom.filter.fpp#user_id", str(USER_BLOOM_FPP))
-        .option("parquet.bloom.filter.expected.ndv#user_id", str(USER_BLOOM_NDV))
+        .option("parquet.bloom.filter.adaptive.enabled", "true")
         .option("parquet.enable.dictionary#user_id", "false")
         .option("parquet.enable.dictionary#event_type", "true")
     )

@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import events as ev
-from ledgerlake.operators import tables
+from ledgerlake.operators import monthly, tables
 from ledgerlake.operators.dense_ids import dense_number
 from ledgerlake.operators.layout import product_ordered_writer
 from ledgerlake.operators.mirrors import change_order_desc, latest_mirror, mirror_key
 from ledgerlake.operators.versioning import latest_per_key
 from ledgerlake.operators.rollup import ROLLUP_COLUMNS, revenue_rollup
 from ledgerlake.plans import inputs
-from ledgerlake.plans.backfill import backfill_offsets
 from ledgerlake.schemas import ANALYST_HIDDEN_COLUMNS, RAW_EVENT_COLUMNS, RAW_EVENT_KEY, SOURCE_TABLES
 from ledgerlake.session import run_dir, table_path
+from ledgerlake.streaming import ingest
 from ledgerlake.streaming import mirrors as mirror_stream
 
 COMPACTED_RAW_COLUMNS = [
@@ -38,43 +38,39 @@ COMPACTED_RAW_COLUMNS = [
 ]
 
 
-def months_with_superseded(raw: DataFrame) -> list[int]:
-    """Months holding more than one row for some event key. A partial-then-final
-    aggregate per key, then one row per month reaches the driver."""
-    dup = raw.groupBy("month", *RAW_EVENT_KEY).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return sorted(r["month"] for r in dup.select("month").distinct().collect())
-
-
-def compact_raw_events(spark: SparkSession, root: str) -> list[int]:
+def compact_raw_events(spark: SparkSession, path: str) -> list[int]:
     """Rewrite only the months of the raw table that hold superseded rows, keeping the
-    newest version per event sorted by key, and swap them in. Returns those months."""
-    raw = tables.read_current(spark, root)
-    months = months_with_superseded(raw)
+    newest version per event sorted by key. Ingest and backfills may go on appending to
+    the table meanwhile. Returns those months."""
+    raw = monthly.read_months(spark, path)
+    months = monthly.months_with_repeats(raw, RAW_EVENT_KEY)
     if months:
         latest = ev.latest_raw_events(raw.where(F.col("month").isin(months))).drop("version_time")
-        tables.swap_months(latest, root, months, RAW_EVENT_KEY)
+        monthly.replace_months(latest, raw, path, months, RAW_EVENT_KEY)
     return months
 
 
 @inputs.shared
-def raw_table_root(spark: SparkSession, folder: str) -> str:
-    """Load the whole events log into a raw table (the rows ingest writes) and register
-    its month folders in a fresh table root."""
+def raw_table(spark: SparkSession, folder: str) -> str:
+    """Stream the whole events log into a raw table and return its path."""
     base = run_dir(spark, "raw-table")
-    result = backfill_offsets(spark, folder, target=f"{base}/ingest")
-    months = [r["month"] for r in spark.read.parquet(result.target).select("month").distinct().collect()]
-    root = f"{base}/table"
-    tables.adopt_monthly(spark, root, result.target, months)
-    return root
+    ingest.start_raw_ingest(
+        spark,
+        table_path(folder, "event_log"),
+        inputs.users(spark, folder),
+        raw_path=f"{base}/raw_user_events",
+        rejects_path=f"{base}/event_rejects",
+        checkpoint=f"{base}/_checkpoints/raw_user_events",
+    )
+    return f"{base}/raw_user_events"
 
 
 @inputs.shared
 def raw_events_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact the raw events table in place of its superseded months and return the
-    compacted table with its month."""
-    root = raw_table_root(spark, folder)
-    compact_raw_events(spark, root)
-    compacted = tables.read_current(spark, root)
+    """Compact the raw events table that ingest wrote and return it with its month."""
+    path = raw_table(spark, folder)
+    compact_raw_events(spark, path)
+    compacted = monthly.read_months(spark, path)
     return compacted.withColumn("version_time", F.col("log_time")).select(*COMPACTED_RAW_COLUMNS)
 
 
@@ -148,8 +144,7 @@ def busiest_user(raw: DataFrame) -> int | None:
 def user_event_history(spark: SparkSession, folder: str, user_id: int | None = None) -> DataFrame:
     """Look up one user's events from the raw table (stored with a user_id bloom filter).
     Without ``user_id`` the busiest account is used."""
-    root = raw_table_root(spark, folder)
-    raw = tables.read_current(spark, root)
+    raw = monthly.read_months(spark, raw_table(spark, folder))
     if user_id is None:
         user_id = busiest_user(raw)
     return user_history(raw, user_id)
@@ -224,7 +219,7 @@ def publish_analyst_views(raw: DataFrame, rollup: DataFrame, wide: DataFrame) ->
 @inputs.shared
 def analyst_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the analyst views and return the wide-table one."""
-    raw = tables.read_current(spark, raw_table_root(spark, folder)).select(*RAW_EVENT_COLUMNS)
+    raw = monthly.read_months(spark, raw_table(spark, folder)).select(*RAW_EVENT_COLUMNS)
     rollup = revenue_rollup(ev.purchases(inputs.raw_rows(spark, folder)), "hour").select(*ROLLUP_COLUMNS)
     views = publish_analyst_views(raw, rollup, inputs.wide_purchases(spark, folder))
     return views[ANALYST_VIEWS["purchase_enriched_denorm"]]

@@ -4,12 +4,13 @@ compaction, change capture, the users load and events publishing."""
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import events as ev
-from ledgerlake.operators import tables
+from ledgerlake.operators import monthly, tables
 from ledgerlake.operators.dense_ids import dense_number
 from ledgerlake.operators.seed import ANNUAL_LIMITS, PLAN_TIERS, VEHICLE_MODELS, seed_payments, seed_product_orders
 from ledgerlake.plans import backfill, capture, inputs, storage
@@ -109,19 +110,51 @@ def test_seed_is_reproducible_and_consistent(spark, sf0001):
     assert all(ANNUAL_LIMITS[PLAN_TIERS.index(r["plan_tier"])] == r["annual_limit"] for r in medical)
 
 
+def _latest_rows(raw):
+    return sorted(map(tuple, ev.latest_raw_events(raw).select(*RAW_EVENT_COLUMNS[:-1]).collect()))
+
+
 def test_compaction_keeps_the_latest_view(spark, sf0001):
-    root = storage.raw_table_root(spark, sf0001)
-    before = sorted(map(tuple, ev.latest_raw_events(tables.read_current(spark, root)).select(*RAW_EVENT_COLUMNS[:-1]).collect()))
-    rewritten = storage.compact_raw_events(spark, root)
-    after_once = tables.read_current(spark, root)
+    path = storage.raw_table(spark, sf0001)
+    before = _latest_rows(monthly.read_months(spark, path))
+    rewritten = storage.compact_raw_events(spark, path)
+    after_once = monthly.read_months(spark, path)
     assert after_once.groupBy(*RAW_EVENT_KEY).count().where("count > 1").count() == 0
     assert sorted(map(tuple, after_once.select(*RAW_EVENT_COLUMNS[:-1]).collect())) == before
-    assert rewritten and storage.compact_raw_events(spark, root) == []
+    assert rewritten and storage.compact_raw_events(spark, path) == []
+
+
+def test_rows_appended_around_a_compaction_are_kept(spark, sf0001, scratch):
+    path = f"{scratch}/raw"
+    backfill.backfill_offsets(spark, sf0001, {0: 0, 1: 0}, {0: 300, 1: 300}, target=path)
+    backfill.backfill_offsets(spark, sf0001, {0: 0}, {0: 300}, target=path)
+    # A second writer appends to the same months after the compaction has read them.
+    read = monthly.read_months(spark, path)
+    months = monthly.months_with_repeats(read, RAW_EVENT_KEY)
+    backfill.backfill_offsets(spark, sf0001, {2: 0}, {2: 300}, target=path)
+    latest = ev.latest_raw_events(read.where(F.col("month").isin(months))).drop("version_time")
+    monthly.replace_months(latest, read, path, months, RAW_EVENT_KEY)
+    late = backfill.backfill_offsets(spark, sf0001, {2: 300}, {2: 500}, target=path)
+    assert late.written == late.rows.count() > 0
+
+    log = read_log(spark, f"{sf0001}/event_log.parquet").where(
+        "log_partition IN (0, 1) AND log_offset < 300 OR log_partition = 2 AND log_offset < 500"
+    )
+    expected = _latest_rows(ev.raw_event_rows(log, inputs.users(spark, sf0001)))
+    assert months and _latest_rows(monthly.read_months(spark, path)) == expected
+    storage.compact_raw_events(spark, path)
+    assert _latest_rows(monthly.read_months(spark, path)) == expected
+    assert monthly.months_with_repeats(monthly.read_months(spark, path), RAW_EVENT_KEY) == []
+
+
+def test_lookup_filter_is_sized_to_the_file(spark, sf0001, scratch):
+    backfill.backfill_offsets(spark, sf0001, {0: 0}, {0: 3}, target=f"{scratch}/raw")
+    sizes = [p.stat().st_size for p in Path(f"{scratch}/raw").rglob("*.parquet")]
+    assert sizes and max(sizes) < 100_000
 
 
 def test_user_history_numbers_one_users_events(spark, sf0001):
-    root = storage.raw_table_root(spark, sf0001)
-    raw = tables.read_current(spark, root)
+    raw = monthly.read_months(spark, storage.raw_table(spark, sf0001))
     user = storage.busiest_user(raw)
     history = storage.user_history(raw, user).orderBy("seq").collect()
     expected = ev.latest_raw_events(raw).where(F.col("user_id") == user).orderBy("event_time", "event_hash").collect()

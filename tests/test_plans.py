@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import plan_text
 from ledgerlake.operators import events as ev
-from ledgerlake.operators import tables
+from ledgerlake.operators import monthly
 from ledgerlake.plans import events, reports, storage
 
 
@@ -27,7 +27,7 @@ def test_latest_view_limits_before_the_shuffle(spark, sf001):
 
 
 def test_user_lookup_reaches_the_scan(spark, sf0001):
-    raw = tables.read_current(spark, storage.raw_table_root(spark, sf0001))
+    raw = monthly.read_months(spark, storage.raw_table(spark, sf0001))
     mine = raw.where(F.col("user_id") == 42)
     plan = plan_text(mine, "Physical Plan")
     assert plan.count("EqualTo(user_id,42)") == plan.count("Scan parquet") > 0

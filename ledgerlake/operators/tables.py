@@ -30,11 +30,11 @@ MANIFEST_SCHEMA = StructType(
 
 
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if there is no such path; any other failure is raised."""
+    """The table at ``path``, or None if no file has been written there; any other failure is raised."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as failure:
-        if failure.getCondition() == "PATH_NOT_FOUND":
+        if failure.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 

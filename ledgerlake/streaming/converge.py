@@ -5,15 +5,17 @@ One streaming query reads the events log and the change log together, so a singl
 writer sees all three kinds of input and no race lets each side miss the other. Each
 micro-batch:
 
-1. appends its new purchases, payment versions and product versions to state tables
-   bucketed by (user_id, session_id);
-2. collects the affected (user_id, session_id) pairs;
-3. re-enriches every stored purchase of those pairs against the newest stored payment
-   and product versions (reading only the affected buckets);
-4. appends the resulting wide rows with ``_ingested_at``.
-
-Readers take the newest row per (event_time, event_hash); a purchase with no payment
-yet has no row until one arrives, and a late product row replaces the defaults.
+1. appends its new purchases to a state table bucketed by (user_id, session_id), and its
+   payment and product versions to tables bucketed by (order_id, product_type);
+2. collects the affected sessions: those of new purchases, and every session that any
+   version of a changed order's payment has named;
+3. re-enriches the stored purchases of those sessions against the newest payment and
+   product versions, looked up by order in the touched buckets only;
+4. appends the resulting wide rows with ``_ingested_at``; a purchase without a payment
+   gets a withdrawal, since its payment may have moved to another session.
+
+Readers take the newest row per (event_time, event_hash) and leave withdrawn ones out; a
+late product row replaces the defaults.
 """
 
 from __future__ import annotations
@@ -30,19 +32,19 @@ from ledgerlake.operators.joins import fits_broadcast, join_dimension
 from ledgerlake.operators.partitioning import spread
 from ledgerlake.operators.tables import read_if_stored
 from ledgerlake.operators.versioning import latest_per_key
-from ledgerlake.schemas import EVENTS_TOPIC, PRODUCTS, change_topic, wide_columns
+from ledgerlake.schemas import EVENTS_TOPIC, FINANCIAL_KEY, PRODUCTS, RAW_EVENT_KEY, change_topic, wide_columns
 from ledgerlake.session import prepare
 from ledgerlake.sources import stream_log
 from ledgerlake.streaming.common import run_foreach_batch
 
-# State tables are split into this many buckets of (user_id, session_id) unless the
-# job says otherwise; the count is fixed for the life of a state folder.
+# State tables are split into this many buckets of their key unless the job says
+# otherwise; the count is fixed for the life of a state folder.
 STATE_BUCKETS = 32
 PAIR = ["user_id", "session_id"]
 
 
-def _bucket(buckets: int = STATE_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64("user_id", "session_id"), F.lit(buckets)).cast("int")
+def _bucket(key: list[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
 class ConvergeState:
@@ -61,26 +63,34 @@ class ConvergeState:
 
     @property
     def payments(self) -> str:
-        return self.table("payment_versions")
+        return self.table("payments_by_order")
+
+    @property
+    def session_orders(self) -> str:
+        return self.table("orders_by_session")
 
     def products(self, product: str) -> str:
-        return self.table(f"{product}_versions")
+        return self.table(f"{product}_by_order")
 
     @property
     def wide(self) -> str:
         return self.table("purchase_enriched_denorm")
 
 
-def _append(df: DataFrame, path: str, buckets: int) -> None:
+def _append(df: DataFrame, path: str, key: list[str], buckets: int) -> None:
     """Append rows to a bucketed state table: one file per bucket per batch."""
-    bucketed = df.withColumn("bucket", _bucket(buckets))
+    bucketed = df.withColumn("bucket", _bucket(key, buckets))
     bucketed.repartition(buckets, "bucket").write.mode("append").partitionBy("bucket").parquet(path)
 
 
-def _read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
+def _lookup(spark: SparkSession, path: str, keys: DataFrame, key: list[str], buckets: int) -> DataFrame | None:
+    """The stored rows of ``keys``, or None if the table has none yet."""
     df = read_if_stored(spark, path)
-    # A literal bucket list prunes partitions at the scan.
-    return None if df is None else df.where(F.col("bucket").isin(buckets)).drop("bucket")
+    if df is None:
+        return None
+    # One row per touched bucket reaches the driver; the literal list prunes the scan.
+    touched = [r[0] for r in keys.select(_bucket(key, buckets)).distinct().collect()]
+    return join_dimension(df.where(F.col("bucket").isin(touched)).drop("bucket"), keys, key, "left_semi")
 
 
 def converge_handler(state: ConvergeState, users: DataFrame, broadcast_users: bool):
@@ -98,23 +108,28 @@ def converge_handler(state: ConvergeState, users: DataFrame, broadcast_users: bo
                 mirrors.decode_changes(cached, "financial_order"), "financial_order"
             ).persist()
             new_products = {
-                p: mirrors.accepted_changes(mirrors.decode_changes(cached, f"{p}_order"), f"{p}_order").persist()
+                p: mirrors.accepted_changes(mirrors.decode_changes(cached, f"{p}_order"), f"{p}_order")
+                .withColumn("product_type", F.lit(p))
+                .persist()
                 for p in PRODUCTS
             }
             held += [new_buys, new_pays, *new_products.values()]
-            pieces = [new_buys.select(*PAIR), new_pays.select(*PAIR)] + [
-                d.select(*PAIR) for d in new_products.values()
-            ]
-            affected = reduce(DataFrame.unionByName, pieces).distinct().persist()
+            changed = [d.select(*FINANCIAL_KEY) for d in (new_pays, *new_products.values())]
+            orders = reduce(DataFrame.unionByName, changed).distinct().persist()
+            held.append(orders)
+            n = state.buckets
+            _append(new_buys, state.purchases, PAIR, n)
+            _append(new_pays, state.payments, FINANCIAL_KEY, n)
+            _append(new_pays.select(*PAIR, *FINANCIAL_KEY).distinct(), state.session_orders, PAIR, n)
+            for p, d in new_products.items():
+                _append(d, state.products(p), FINANCIAL_KEY, n)
+            affected = new_buys.select(*PAIR)
+            payments = _lookup(spark, state.payments, orders, FINANCIAL_KEY, n)
+            if payments is not None:
+                affected = affected.unionByName(payments.select(*PAIR))
+            affected = affected.distinct().persist()
             held.append(affected)
-            # One row per touched bucket: bounded by the bucket count.
-            buckets = [r[0] for r in affected.select(_bucket(state.buckets)).distinct().collect()]
-            if buckets:
-                _append(new_buys, state.purchases, state.buckets)
-                _append(new_pays, state.payments, state.buckets)
-                for p, d in new_products.items():
-                    _append(d, state.products(p), state.buckets)
-                _reenrich(spark, state, affected, buckets, batch_id)
+            _reenrich(spark, state, affected, batch_id)
         finally:
             for df in held:
                 df.unpersist()
@@ -122,27 +137,31 @@ def converge_handler(state: ConvergeState, users: DataFrame, broadcast_users: bo
     return handle
 
 
-def _reenrich(spark: SparkSession, state: ConvergeState, affected: DataFrame, buckets: list[int], batch_id: int) -> None:
-    purchases = _read_buckets(spark, state.purchases, buckets)
-    payments = _read_buckets(spark, state.payments, buckets)
-    if purchases is None or payments is None:
+def _reenrich(spark: SparkSession, state: ConvergeState, affected: DataFrame, batch_id: int) -> None:
+    purchases = _lookup(spark, state.purchases, affected, PAIR, state.buckets)
+    session_orders = _lookup(spark, state.session_orders, affected, PAIR, state.buckets)
+    if purchases is None or session_orders is None:
         return
-    buys = ev.latest_raw_events(join_dimension(purchases, affected, PAIR, "left_semi"))
-    # Every version of the payment keys these sessions touch, then the newest.
-    keys = join_dimension(payments, affected, PAIR, "left_semi").select(*mirrors.mirror_key("financial_order")).distinct()
-    pays = mirrors.latest_mirror(
-        payments.join(keys, mirrors.mirror_key("financial_order"), "left_semi"), "financial_order"
-    )
+    buys = ev.latest_raw_events(purchases)
+    keys = session_orders.select(*FINANCIAL_KEY).distinct()
+    by_order = lambda path: _lookup(spark, path, keys, FINANCIAL_KEY, state.buckets)
+    # The newest version of each order's payment, wherever its session is now.
+    pays = mirrors.latest_mirror(by_order(state.payments), "financial_order")
     orders = {}
     for p in PRODUCTS:
-        versions = _read_buckets(spark, state.products(p), buckets)
+        versions = by_order(state.products(p))
         if versions is not None:
             orders[p] = mirrors.latest_mirror(versions, f"{p}_order")
     if not orders:
         orders = {"third": spark.createDataFrame([], "order_id bigint, vehicle_type string, vehicle_usage string, "
                                                      "no_claim_discount_pct int, coverage_amount bigint, insurer string")}
     products = denorm.product_orders(orders)
-    wide = denorm.wide_rows(buys, pays, products).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+    wide = buys.select(*RAW_EVENT_KEY).join(denorm.wide_rows(buys, pays, products), RAW_EVENT_KEY, "left")
+    wide = wide.withColumns({
+        "_withdrawn": F.col("financial_id").isNull(),
+        "_ingested_at": F.current_timestamp(),
+        "_batch": F.lit(batch_id).cast("bigint"),
+    })
     wide.write.mode("append").parquet(state.wide)
 
 
@@ -161,7 +180,7 @@ def start_converge(
     change_source: DataFrame | None = None,
 ) -> StreamingQuery:
     """One writer over the events topic and the payment and product change topics.
-    ``buckets`` splits the state by (user_id, session_id); size it to the state (a few
+    ``buckets`` splits each state table by its key; size it to the state (a few
     hundred MB per bucket) and keep it for the life of ``root``."""
     prepare(spark)
     topics = [change_topic("financial_order")] + [change_topic(f"{p}_order") for p in PRODUCTS]
@@ -180,8 +199,8 @@ def start_converge(
 
 
 def read_converged(spark: SparkSession, root: str) -> DataFrame:
-    """Newest wide row per (event_time, event_hash)."""
+    """Newest wide row per (event_time, event_hash), without purchases that lost their payment."""
     wide = spark.read.parquet(ConvergeState(root).wide)
     newest = [F.col("_batch").desc_nulls_last(), F.col("_ingested_at").desc_nulls_last()]
-    latest = latest_per_key(wide, ["event_time", "event_hash"], newest)
-    return latest.select(*wide_columns())
+    latest = latest_per_key(wide, RAW_EVENT_KEY, newest)
+    return latest.where(~F.col("_withdrawn")).select(*wide_columns())

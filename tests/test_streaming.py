@@ -77,9 +77,9 @@ def test_ingest_resumes_from_checkpoint(spark, sf0001, scratch):
     assert rejects + stored.count() == log.count()
 
 
-def _payment():
+def _payment(session="s1"):
     return json.dumps(dict(
-        financial_id=1, order_id=1, product_type="body", user_id=1, session_id="s1", event_time=T0,
+        financial_id=1, order_id=1, product_type="body", user_id=1, session_id=session, event_time=T0,
         premium_amount=100, discount_amount=0, tax_amount=9, final_amount=109, payment_method="card",
         payment_status="paid", installments_count=1, created_at=T0 + 2000))
 
@@ -134,6 +134,20 @@ def test_convergence_in_every_arrival_order(spark, scratch):
     assert list(result.columns) == wide_columns()
 
 
+def test_a_payment_that_moves_takes_its_purchase_along(spark, scratch):
+    # Made-up versions of one payment: it is first booked on the purchase's session, then on others.
+    _converge(spark, scratch, ("purchase", "product", "payment"))
+    counts = []
+    for step, session in enumerate(["s2", "s1", "s3"], start=3):
+        append_file(spark, f"{scratch}/changes", [(0, step, f"2025-10-01 1{step}:00:00", _payment(session))],
+                    "ops.financial_order")
+        converge.start_converge(spark, f"{scratch}/events", f"{scratch}/changes", users(spark), f"{scratch}/state",
+                                f"{scratch}/ck")
+        rows = converge.read_converged(spark, f"{scratch}/state").collect()
+        counts.append([r["insurer"] for r in rows])
+    assert counts == [[], ["Harbor Shield"], []]
+
+
 def test_converged_equals_batch_wide_table(spark, sf0001, scratch):
     root = f"{scratch}/state"
     converge.start_converge(spark, f"{sf0001}/event_log.parquet", f"{sf0001}/change_log.parquet",

@@ -6,29 +6,17 @@ functions, so it runs inside whole-stage code generation with no Python in the d
 
 from ledgerlake.functions.jsonfields import (
     decode_object,
-    helper_columns,
     is_json_object,
-    json_kind,
     parse_variant,
 )
 from ledgerlake.functions.fingerprint import event_fingerprint, keyed_draw
-from ledgerlake.functions.timecols import (
-    epoch_ms_to_seconds,
-    month_number,
-    parse_event_time,
-    whole_seconds_between,
-)
+from ledgerlake.functions.timecols import month_number
 
 __all__ = [
     "decode_object",
-    "helper_columns",
     "is_json_object",
-    "json_kind",
     "parse_variant",
     "event_fingerprint",
     "keyed_draw",
-    "epoch_ms_to_seconds",
     "month_number",
-    "parse_event_time",
-    "whole_seconds_between",
 ]

@@ -38,12 +38,6 @@ def json_path(key: str) -> str:
     return f"$.{key}" if key.isidentifier() else "$['" + key.replace("'", "\\'") + "']"
 
 
-def json_kind(variant: Column, key: str) -> Column:
-    """JSON type name of a key: BIGINT, STRING, DECIMAL(p,s), DOUBLE, BOOLEAN,
-    OBJECT<..>, ARRAY<..>, VOID for JSON null, or NULL when the key is absent."""
-    return F.schema_of_variant(F.variant_get(variant, json_path(key), "variant"))
-
-
 def _path_sql(key: str) -> str:
     """A key's VARIANT path as a SQL string literal."""
     return "'" + json_path(key).replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -113,13 +107,3 @@ def decode_object(
     # per reference in every downstream predicate; it does not push a predicate on
     # generator output below the generator, so each payload is parsed exactly once.
     return probed.selectExpr(*kept, f"`{payload}`", f"inline(array(named_struct({', '.join(typed)})))")
-
-
-def helper_columns(fields: Mapping[str, str]) -> list[str]:
-    """Names of the bookkeeping columns ``decode_object`` adds for ``fields``."""
-    names = ["_is_object"]
-    for key, kind in fields.items():
-        names += [f"{key}__present", f"{key}__ok"]
-        if kind == "time_text":
-            names.append(f"{key}__text")
-    return names

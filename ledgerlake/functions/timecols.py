@@ -10,30 +10,6 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def parse_event_time(text: Column) -> Column:
-    """Timestamp of text ``yyyy-MM-dd HH:mm:ss`` naming a real UTC time, else NULL."""
-    return F.when(
-        text.rlike(EVENT_TIME_PATTERN),
-        F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)),
-    )
-
-
-def format_event_time(ts: Column) -> Column:
-    """Timestamp back to the event-time text form."""
-    return F.date_format(ts, EVENT_TIME_FORMAT)
-
-
-def epoch_ms_to_seconds(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp cut to whole seconds (...999 ms stays in its second)."""
-    return F.timestamp_seconds(F.floor(ms / F.lit(1000)))
-
-
 def month_number(ts: Column) -> Column:
     """Month of a time or date as ``year * 100 + month``."""
     return F.year(ts) * 100 + F.month(ts)
-
-
-def whole_seconds_between(later: Column, earlier: Column) -> Column:
-    """Whole seconds from ``earlier`` to ``later``, rounded down."""
-    micros = F.unix_micros(later) - F.unix_micros(earlier)
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")

@@ -2,36 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Largest dimension (rows) shipped whole to every task. Four narrow columns per row
-# keep this near 100 MB in executor memory; anything larger takes the shuffle path.
-# A session can change it with the setting below.
+# Largest dimension shipped whole to every task, in rows and in bytes of its values;
+# anything larger takes the shuffle path. A session can change either bound.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 BROADCAST_ROWS_SETTING = "ledgerlake.broadcast.maxRows"
+BROADCAST_BYTES_SETTING = "ledgerlake.broadcast.maxBytes"
+# Bytes a value takes in a row besides its text.
+FIXED_BYTES = 8
 
 
-def broadcast_row_bound(df: DataFrame) -> int:
-    """The session's bound on rows broadcast, or the default."""
-    value = df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None)
-    return int(value) if value else DEFAULT_BROADCAST_ROWS
+def _bound(df: DataFrame, setting: str, default: int) -> int:
+    value = df.sparkSession.conf.get(setting, None)
+    return int(value) if value else default
 
 
-_decisions: dict[tuple[int, tuple[str, ...], int], bool] = {}
+def row_bytes(df: DataFrame) -> Column:
+    """Bytes of a row of numbers, dates and text."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    lengths = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)) for c in texts]
+    return reduce(add, lengths, F.lit(FIXED_BYTES * (len(df.columns) + 1))).cast("bigint")
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large input.
-    The answer is remembered per plan and input files, so a job that joins the same
-    dimension several times counts it once."""
-    max_rows = max_rows or broadcast_row_bound(df)
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _decisions:
-        _decisions[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _decisions[key]
+    """True when ``df`` is within both bounds.
+
+    Looks at most at one row more than allowed, and only at row sizes, so the check
+    stays cheap on a large input."""
+    max_rows = max_rows or _bound(df, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS)
+    sizes = df.select(row_bytes(df).alias("bytes")).limit(max_rows + 1)
+    rows, size = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    return rows <= max_rows and size <= _bound(df, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
 
 
 def join_dimension(

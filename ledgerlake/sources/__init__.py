@@ -8,7 +8,7 @@ from ledgerlake.sources.log import (
     select_offset_range,
     end_offsets,
 )
-from ledgerlake.sources.tables import read_table, read_users, read_product_table
+from ledgerlake.sources.tables import read_table, read_users
 
 __all__ = [
     "read_log",
@@ -18,5 +18,4 @@ __all__ = [
     "end_offsets",
     "read_table",
     "read_users",
-    "read_product_table",
 ]

@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_OFFSETS_PER_TRIGGER = 5000
+# Records a micro-batch takes per core of the cluster, unless the caller sets a limit.
+RECORDS_PER_CORE = 50_000
 
 
 def kafka_log_columns(df: DataFrame) -> DataFrame:
@@ -65,22 +66,23 @@ def stream_kafka_log(
     servers: str,
     topic: str,
     starting: Mapping[int, int] | str = "earliest",
-    max_offsets_per_trigger: int = MAX_OFFSETS_PER_TRIGGER,
+    max_offsets_per_trigger: int | None = None,
     fail_on_data_loss: bool = False,
     options: Mapping[str, str] | None = None,
     min_partitions: int | None = None,
 ) -> DataFrame:
     """A stream of ``topic`` from ``starting``, at most ``max_offsets_per_trigger``
-    records per micro-batch, each batch split into at least ``min_partitions`` tasks;
+    records per micro-batch (by default in proportion to the cluster's cores), each batch split into at least ``min_partitions`` tasks;
     offsets lost to retention are skipped, not fatal."""
+    cores = spark.sparkContext.defaultParallelism
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", offsets_json(topic, starting))
-        .option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+        .option("maxOffsetsPerTrigger", int(max_offsets_per_trigger or RECORDS_PER_CORE * cores))
         .option("failOnDataLoss", str(bool(fail_on_data_loss)).lower())
-        .option("minPartitions", int(min_partitions or spark.sparkContext.defaultParallelism))
+        .option("minPartitions", int(min_partitions or cores))
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)

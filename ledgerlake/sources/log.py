@@ -19,6 +19,8 @@ from ledgerlake.schemas import LOG_SCHEMA
 
 EARLIEST = "earliest"
 LATEST = "latest"
+# Log bytes a micro-batch takes per core of the cluster, unless the caller sets a limit.
+INTAKE_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 def _log_columns(df: DataFrame) -> DataFrame:
@@ -47,16 +49,22 @@ def stream_log(
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
     nested: bool = False,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of a log folder from its earliest file, with the declared schema.
 
     New files in the folder (and, with ``nested``, in its subfolders) become new
-    micro-batches, oldest first. A single-file log is read through its folder with a
+    micro-batches, oldest first. A batch takes at most ``max_files_per_trigger`` files,
+    or files of about ``max_bytes_per_trigger`` bytes (by default in proportion to the
+    cluster's cores), so a backlog runs as several batches. A single-file log is read through its folder with a
     file-name filter, since a file stream watches folders.
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        limit = max_bytes_per_trigger or INTAKE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", int(limit))
     if nested:
         reader = reader.option("recursiveFileLookup", "true")
     if not nested and _is_single_file(spark, path):

@@ -10,6 +10,7 @@ from datetime import date
 
 from helpers import log_frame
 from ledgerlake.operators import events as ev
+from ledgerlake.operators import tables
 from ledgerlake.operators.rollup import revenue_rollup
 from ledgerlake.plans import inputs
 from ledgerlake.schemas import USERS_SCHEMA, wide_columns
@@ -164,3 +165,33 @@ def test_ingest_takes_any_log_shaped_stream(spark, sf0001, scratch):
     stored = spark.read.parquet(f"{scratch}/raw").drop("ingested_at", "month")
     expected = inputs.raw_rows(spark, sf0001).select(*stored.columns)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_backlog_runs_as_several_batches(spark, sf0001, scratch):
+    log = read_log(spark, f"{sf0001}/event_log.parquet")
+    log.repartition(3).write.parquet(f"{scratch}/log")
+    source = stream_log(spark, f"{scratch}/log", "user_events", max_bytes_per_trigger=1)
+    ingest.start_raw_ingest(spark, None, inputs.users(spark, sf0001), f"{scratch}/raw", f"{scratch}/rej",
+                            f"{scratch}/ck", source=source)
+    assert spark.read.parquet(f"{scratch}/rej").select("batch_id").distinct().count() == 3
+    stored = spark.read.parquet(f"{scratch}/raw").drop("ingested_at", "month")
+    expected = inputs.raw_rows(spark, sf0001).select(*stored.columns)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_running_ingest_sees_reloaded_users(spark, scratch):
+    # Made-up user 1 moves to another city between two batches of one query.
+    log_dir, root = f"{scratch}/log", f"{scratch}/users"
+    for i in range(2):
+        append_file(spark, log_dir, [(0, i, "2025-10-01 10:00:00", purchase(f"2025-10-01 10:0{i}:00", 100))])
+    cities = iter(["Shiraz", "Tabriz"])
+
+    def reloaded():
+        rows = [(1, date(2024, 1, 1), next(cities), "ios")]
+        tables.publish(spark.createDataFrame(rows, USERS_SCHEMA), root)
+        return tables.read_current(spark, root)
+
+    source = stream_log(spark, log_dir, "user_events", max_files_per_trigger=1)
+    ingest.start_raw_ingest(spark, None, reloaded, f"{scratch}/raw", f"{scratch}/rej", f"{scratch}/ck", source=source)
+    stored = spark.read.parquet(f"{scratch}/raw").orderBy("ingested_at").collect()
+    assert [r["city"] for r in stored] == ["Shiraz", "Tabriz"]

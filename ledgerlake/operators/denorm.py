@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import tables
+from ledgerlake.operators.layout import monthly_writer
 from ledgerlake.operators.versioning import latest_per_key
 from ledgerlake.schemas import (
     KIND_DEFAULTS,
     KIND_TYPES,
     PRODUCT_ATTRIBUTES,
     PRODUCTS,
+    RAW_EVENT_KEY,
     prefixed_attributes,
     wide_columns,
 )
@@ -119,3 +122,15 @@ def wide_rows(purchases: DataFrame, payments: DataFrame, products: DataFrame) ->
     )
     wide = attach_products(flat, products).withColumn("_ingested_at", F.current_timestamp())
     return wide.select(*wide_columns())
+
+
+def store_wide(wide: DataFrame, root: str) -> None:
+    """Write the wide table by month of the event and make it the current one at ``root``."""
+    tables.publish(wide, root, writer=lambda df: monthly_writer(df, RAW_EVENT_KEY))
+
+
+def read_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The stored wide table, newest row per purchase. The month is part of the key, so a
+    filter on ``month`` reads only those months."""
+    stored = tables.read_current(spark, root)
+    return latest_per_key(stored, ["month", *RAW_EVENT_KEY], [F.col("_ingested_at").desc_nulls_last()])

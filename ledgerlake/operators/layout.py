@@ -33,6 +33,12 @@ def raw_events_writer(df: DataFrame, mode: str = "append"):
     )
 
 
+def monthly_writer(df: DataFrame, key: list[str], time_col: str = "event_time", mode: str = "append"):
+    """Writer for a table partitioned by the month of ``time_col``, rows sorted by key
+    within each file."""
+    return with_month(df, time_col).sortWithinPartitions("month", *key).write.mode(mode).partitionBy("month")
+
+
 def product_ordered_writer(df: DataFrame, mode: str = "errorifexists"):
     """Second copy of the wide table laid out by product_type and sorted by event time,
     so one product's time range reads few files and row groups. Written to a new

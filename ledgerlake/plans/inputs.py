@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import denorm, mirrors
 from ledgerlake.operators import events as ev
+from ledgerlake.operators.joins import fits_broadcast
 from ledgerlake.operators.partitioning import spread
-from ledgerlake.schemas import EVENTS_TOPIC, KIND_TYPES, PRODUCTS, change_topic, table_columns
+from ledgerlake.schemas import EVENTS_TOPIC, KIND_TYPES, PRODUCTS, change_topic, table_columns, wide_columns
 from ledgerlake.session import prepare, table_path
 from ledgerlake.sources import read_log, read_table, read_users
 
 
+# Root of the wide table that ``orders.purchase_denorm`` stored. Reports, checks and
+# analyst views of a session with this setting read it and build nothing from the logs.
+WIDE_TABLE_SETTING = "ledgerlake.wideTable"
+
 # Layers of the job running in this thread (jobs in parallel threads do not mix).
 _current = threading.local()
 
@@ -90,6 +95,12 @@ def users(spark: SparkSession, folder: str) -> DataFrame:
     return read_users(spark, folder)
 
 
+@_layer
+def users_fit_broadcast(spark: SparkSession, folder: str) -> bool:
+    """Whether the user dimension may be broadcast, checked once per job."""
+    return fits_broadcast(users(spark, folder))
+
+
 @_layer
 def decoded_events(spark: SparkSession, folder: str) -> DataFrame:
     return ev.decode_events(event_log(spark, folder))
@@ -98,7 +109,7 @@ def decoded_events(spark: SparkSession, folder: str) -> DataFrame:
 @_layer
 def raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows the raw events table holds after ingesting the whole log."""
-    return ev.raw_event_rows(event_log(spark, folder), users(spark, folder))
+    return ev.raw_event_rows(event_log(spark, folder), users(spark, folder), users_fit_broadcast(spark, folder))
 
 
 @_layer
@@ -116,8 +127,8 @@ def latest_purchases(spark: SparkSession, folder: str) -> DataFrame:
     same rows while joining and ranking only the purchases."""
     valid = ev.valid_events(decoded_events(spark, folder))
     buys = valid.where(ev.is_purchase())
-    rows = ev.apply_stored_defaults(ev.enrich_with_users(buys, users(spark, folder)))
-    return ev.latest_raw_events(rows)
+    enriched = ev.enrich_with_users(buys, users(spark, folder), users_fit_broadcast(spark, folder))
+    return ev.latest_raw_events(ev.apply_stored_defaults(enriched))
 
 
 @_layer
@@ -143,7 +154,18 @@ def product_mirrors(spark: SparkSession, folder: str) -> DataFrame:
 
 @_layer
 def wide_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide purchase table over the whole input."""
+    """The wide purchase table: the stored one if the session names it, else built from
+    the whole input."""
+    stored = spark.conf.get(WIDE_TABLE_SETTING, None)
+    if stored:
+        prepare(spark)
+        return denorm.read_wide(spark, stored).select(*wide_columns())
+    return built_wide_purchases(spark, folder)
+
+
+@_layer
+def built_wide_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide purchase table, built from the logs."""
     return denorm.wide_rows(
         latest_purchases(spark, folder),
         mirror_latest(spark, folder, "financial_order"),

@@ -752,3 +752,34 @@ rejects AS (
     UNION ALL SELECT topic, log_time, reason FROM fire_order_decoded WHERE reason IS NOT NULL
 )
 SELECT CAST(log_time AS DATE) AS day, topic, reason, count(*) AS messages FROM rejects GROUP BY ALL"""
+
+QUOTES_BEFORE_PURCHASE_SQL = "WITH " + RAW_ROWS_CTE + """
+SELECT p.event_time, p.event_hash, p.user_id, p.premium_amount, count(q.event_hash) AS quotes,
+       max(q.event_time) AS quote_time,
+       arg_max(q.premium_amount, (q.event_time, q.event_hash)) AS quote_premium,
+       date_diff('second', max(q.event_time), p.event_time) AS wait_seconds,
+       p.premium_amount - nullif(arg_max(q.premium_amount, (q.event_time, q.event_hash)), 0) AS price_change
+FROM purchases p
+LEFT JOIN latest q ON q.event_type = 'quote_view' AND q.user_id = p.user_id AND q.session_id = p.session_id
+    AND p.session_id <> '' AND q.event_time <= p.event_time
+GROUP BY p.event_time, p.event_hash, p.user_id, p.premium_amount"""
+
+REVENUE_BY_REPORT_DAY_SQL = "WITH " + DECODED_EVENTS_CTE + """,
+buys AS (
+    SELECT *, CAST(event_time AS DATE) AS event_day, CAST(log_time AS DATE) AS arrived
+    FROM parsed WHERE event_type = 'purchase'
+),
+reports AS (SELECT DISTINCT event_day, arrived AS known_day FROM buys),
+known AS (
+    SELECT r.event_day, r.known_day, coalesce(b.premium_amount, 0) AS premium
+    FROM reports r JOIN buys b ON b.event_day = r.event_day AND b.arrived <= r.known_day
+    QUALIFY row_number() OVER (PARTITION BY r.known_day, b.event_time, b.event_hash
+        ORDER BY b.log_time DESC, b.log_partition DESC, b.log_offset DESC) = 1
+),
+totals AS (
+    SELECT event_day, known_day, count(*) AS purchases, CAST(sum(premium) AS BIGINT) AS total_premium
+    FROM known GROUP BY ALL
+)
+SELECT *, total_premium - coalesce(lag(total_premium) OVER (PARTITION BY event_day ORDER BY known_day), 0)
+    AS premium_change
+FROM totals"""

@@ -191,9 +191,7 @@ def city_revenue_normalized(spark: SparkSession, folder: str) -> DataFrame:
     )
     cities = inputs.users(spark, folder).select("city").union(spark.range(1).select(F.lit("").alias("city")))
     keys = cities.distinct().select("city", spelling_key(F.col("city")).alias("city_key"))
-    keyed = join_dimension(per_city_user, keys, "city", "left").withColumn(
-        "city_key", F.coalesce("city_key", spelling_key(F.col("city")))
-    )
+    keyed = join_dimension(per_city_user, keys, "city", "inner")
     return keyed.groupBy("city_key").agg(
         F.sum("purchases").alias("purchases"),
         F.count_distinct("user_id").alias("buyers"),
@@ -310,3 +308,79 @@ def product_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(0).cast("bigint"),
         ).alias("paid_final"),
     )
+
+
+@inputs.shared
+def quote_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase with the last quote its buyer saw in the same session: how many
+    quotes came before, how long the buyer took and how the price changed.
+
+    A price change is NULL without a quote, or when the quote showed no price (0). One
+    ordered pass over each session that has a purchase, so no purchase-quote pairs are
+    built; events that belong to no session skip it."""
+    kinds = ["purchase", "quote_view"]
+    events = inputs.latest_events(spark, folder).where(F.col("event_type").isin(kinds))
+    is_quote = F.col("event_type") == F.lit("quote_view")
+    in_session = F.col("user_id").isNotNull() & (F.col("session_id") != F.lit(""))
+    so_far = (
+        Window.partitionBy("user_id", "session_id")
+        .orderBy("event_time")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    quote = F.when(is_quote, F.struct("event_time", "event_hash", "premium_amount"))
+    traced = events.where(in_session).withColumns(
+        {"quotes": F.count(quote).over(so_far), "quote": F.max(quote).over(so_far)}
+    )
+    alone = events.where(~in_session).withColumns({"quotes": F.lit(0).cast("bigint"), "quote": F.lit(None)})
+    shown = F.nullif(F.col("quote.premium_amount"), F.lit(0))
+    return (
+        traced.unionByName(alone)
+        .where(ev.is_purchase())
+        .select(
+            "event_time",
+            "event_hash",
+            "user_id",
+            "premium_amount",
+            "quotes",
+            F.col("quote.event_time").alias("quote_time"),
+            F.col("quote.premium_amount").alias("quote_premium"),
+            (F.unix_seconds("event_time") - F.unix_seconds("quote.event_time")).alias("wait_seconds"),
+            (F.col("premium_amount") - shown).alias("price_change"),
+        )
+    )
+
+
+@inputs.shared
+def revenue_development(spark: SparkSession, folder: str) -> DataFrame:
+    """How each day's purchase revenue looked at the end of every later day on which
+    more of its messages arrived: late events add to it, corrections change it.
+
+    Each purchase is reduced to its newest message per arrival day and then to what that
+    day changed; the daily changes are summed and run up per event day, so nothing is
+    recomputed for each report date."""
+    buys = ev.valid_events(inputs.decoded_events(spark, folder)).where(ev.is_purchase())
+    premium = F.coalesce("premium_amount", F.lit(0).cast("bigint"))
+    position = F.struct("log_time", "log_partition", "log_offset")
+    per_day = buys.groupBy("event_time", "event_hash", F.to_date("log_time").alias("known_day")).agg(
+        F.max_by(premium, position).alias("premium")
+    )
+    versions = Window.partitionBy("event_time", "event_hash").orderBy("known_day")
+    before = F.lag("premium").over(versions)
+    changes = per_day.select(
+        F.to_date("event_time").alias("event_day"),
+        "known_day",
+        before.isNull().cast("bigint").alias("added"),
+        (F.col("premium") - F.coalesce(before, F.lit(0))).alias("change"),
+    )
+    daily = changes.groupBy("event_day", "known_day").agg(
+        F.sum("added").alias("added"), F.sum("change").alias("premium_change")
+    )
+    # One row per arrival day meets in each window partition.
+    so_far = Window.partitionBy("event_day").orderBy("known_day")
+    return daily.select(
+        "event_day",
+        "known_day",
+        F.sum("added").over(so_far).alias("purchases"),
+        F.sum("premium_change").over(so_far).alias("total_premium"),
+        "premium_change",
+    )

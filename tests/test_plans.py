@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from helpers import plan_text
 from ledgerlake.operators import events as ev
-from ledgerlake.operators import monthly
-from ledgerlake.plans import events, reports, storage
+from ledgerlake.operators import denorm, joins, monthly
+from ledgerlake.plans import events, inputs, orders, reports, storage
 
 
 def test_rollup_plan(spark, sf001):
@@ -37,7 +37,7 @@ def test_user_lookup_reaches_the_scan(spark, sf0001):
 def test_city_key_runs_once_per_city_not_per_event(spark, sf001):
     plan = plan_text(reports.city_revenue_normalized(spark, sf001), "Physical Plan")
     # The only Python step reads the user dimension's cities.
-    assert plan.count("ArrowEvalPython") >= 1
+    assert plan.count("EvalPython") == 1
     assert "users.parquet" in plan
 
 
@@ -55,3 +55,30 @@ def test_dimension_past_the_bound_is_joined_by_shuffle(spark, sf0001):
         spark.conf.unset("ledgerlake.broadcast.maxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_long_text_keeps_a_short_table_from_being_broadcast(spark):
+    few = spark.range(10).select("id", F.repeat(F.lit("x"), 1000).alias("session_id"))
+    assert joins.fits_broadcast(few)
+    spark.conf.set("ledgerlake.broadcast.maxBytes", "5000")
+    try:
+        assert not joins.fits_broadcast(few)
+        assert joins.fits_broadcast(few.select("id"))
+    finally:
+        spark.conf.unset("ledgerlake.broadcast.maxBytes")
+
+
+def test_stored_wide_table_prunes_months_and_serves_reports(spark, sf0001, scratch):
+    expected = sorted(map(tuple, reports.product_revenue_monthly(spark, sf0001).collect()))
+    orders.purchase_denorm(spark, sf0001, scratch)
+    second = orders.purchase_denorm(spark, sf0001, scratch)
+    assert second.count() == inputs.built_wide_purchases(spark, sf0001).count()
+    plan = plan_text(denorm.read_wide(spark, scratch).where("month = 202510"), "Physical Plan")
+    assert "PartitionFilters: [isnotnull(month" in plan
+    spark.conf.set(inputs.WIDE_TABLE_SETTING, scratch)
+    try:
+        report = reports.product_revenue_monthly(spark, sf0001)
+        assert "event_log" not in plan_text(report, "Physical Plan")
+        assert sorted(map(tuple, report.collect())) == expected
+    finally:
+        spark.conf.unset(inputs.WIDE_TABLE_SETTING)

@@ -113,6 +113,32 @@ def test_licence_wordings(spark):
     assert licences.find_licences(frame_of(spark, texts), {}).count() == 0
 
 
+def test_licence_wordings_within_other_words(spark):
+    # Made-up notices; the names and years belong to nobody.
+    notices = licences.TEMPLATES
+    warranty = "The software is provided as is, without warranty of any kind, express or implied."
+    block = "\n".join(f"// {line}" for line in [*notices["MIT"][3].split("\n"), "", *[warranty] * 4])
+    edited = notices["BSD-3-Clause"][1].replace("copyright holder", "Example Company").replace("Redistribution and", "")
+    texts = [
+        "Copyright (c) 2020 Jane Doe. Released under the MIT License.",
+        f"This file has seven words before it. {notices['Apache-2.0'][0]} And more after it.",
+        block,
+        f"int x; /* {edited} */ int y;",
+        f"{notices['BSD-2-Clause'][1]} {warranty}",
+        *(f"Notes of Jane Doe. {notices[name][2]} See there." for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")),
+        "One part is released under the MIT License, the other is licensed under CC BY 4.0. Both are small.",
+        "The license of the software is under review, and the terms of the work are not yet public.",
+    ]
+    rows = licences.find_licences(frame_of(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in rows) == [
+        (0, "MIT"), (1, "Apache-2.0"), (2, "MIT"), (3, "BSD-3-Clause"), (4, "BSD-2-Clause"), (5, "GPL-2.0"),
+        (6, "GPL-3.0"), (7, "LGPL-2.1"), (8, "LGPL-3.0"), (9, "AGPL-3.0"), (10, "CC-BY-4.0"), (10, "MIT"),
+    ]
+    passages = {(r["doc_id"], r["licence"]): (r["dice"], r["passage"]) for r in rows}
+    assert passages[0, "MIT"] == (1.0, "Released under the MIT License.")
+    assert passages[1, "Apache-2.0"] == (1.0, notices["Apache-2.0"][0])
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><article><h1>Head &amp; line</h1><p>First  paragraph<br>of the
 <b>text</b>, long enough to be one.<p>Second paragraph, which also ends with a full stop.</p>

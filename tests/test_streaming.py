@@ -12,8 +12,9 @@ from helpers import log_frame
 from ledgerlake.operators import events as ev
 from ledgerlake.operators import tables
 from ledgerlake.operators.rollup import revenue_rollup
-from ledgerlake.plans import inputs
+from ledgerlake.plans import inputs, streams
 from ledgerlake.schemas import USERS_SCHEMA, wide_columns
+from ledgerlake.sources import log as log_source
 from ledgerlake.sources import read_log, stream_log
 from ledgerlake.streaming import converge, ingest, rollup
 
@@ -60,6 +61,21 @@ def test_late_rows_follow_the_watermark(spark, scratch):
     assert [(r["window_start"].hour, r["late_purchases"], r["late_premium"]) for r in late.collect()] == [(10, 2, 1007)]
 
 
+def test_replayed_rollup_is_complete_in_any_number_of_batches(spark, scratch, monkeypatch):
+    # Made-up purchases, one per file; the third is too late by the watermark, the last is resent.
+    times = ["13:10", "13:20", "10:40", "13:20"]
+    for i, t in enumerate(times):
+        append_file(spark, f"{scratch}/event_log.parquet",
+                    [(0, i, f"2025-10-02 00:0{i}:00", purchase(f"2025-10-01 {t}:00", 100))])
+    users(spark).write.parquet(f"{scratch}/users.parquet")
+    for limit in (1, log_source.INTAKE_BYTES_PER_CORE):
+        monkeypatch.setattr(log_source, "INTAKE_BYTES_PER_CORE", limit)
+        for job, at_13 in ((streams.stream_revenue_rollup, 3), (streams.stream_event_dedup, 2)):
+            rows = job(spark, scratch).collect()
+            assert {r["window_start"].hour: r["purchase_count"] for r in rows} == {10: 1, 13: at_13}
+            assert len(rows) == 2 and all(r["updated_at"] for r in rows)
+
+
 def test_ingest_resumes_from_checkpoint(spark, sf0001, scratch):
     log = read_log(spark, f"{sf0001}/event_log.parquet")
     log_dir = f"{scratch}/log"

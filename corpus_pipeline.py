@@ -37,8 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = leaks.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents that hold no benchmark item; one short enough to be an ordinary phrase is no reason to drop a text."""
+    found = leaks.find_leaks(docs, read_table(spark, sf_dir, "benchmark"), min_letters=leaks.MIN_LETTERS)
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

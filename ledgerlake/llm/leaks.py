@@ -3,7 +3,7 @@
 An item of n letters may differ from the corpus in a set share of n. Cut into one piece
 more than these edits, at least one piece must occur unchanged; an Aho-Corasick automaton
 finds all pieces in one pass over a text, and Myers' bit-parallel edit distance then
-decides the few places found.
+decides the few places found. Short items must occur unchanged, as whole words.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from ledgerlake.llm.texts import documents, slices
 
 #: Edits allowed, as a share of the item's letters.
 ERROR_SHARE = 0.05
-#: Items below this many letters are ordinary phrases, not proof of a leak.
+#: Items below this many letters may be ordinary phrases: found word for word only, and no proof of a leak.
 MIN_LETTERS = 40
 #: Letters of benchmark items that one pass over the corpus looks for.
 BLOCK_LETTERS = 4_000_000
@@ -71,7 +71,8 @@ class Finder:
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.items, self.automaton = items, ahocorasick.Automaton()
-        self.errors = [int(len(t) * ERROR_SHARE) for _, t in items]
+        self.short = [len(t) < MIN_LETTERS for _, t in items]
+        self.errors = [0 if s else int(len(t) * ERROR_SHARE) for s, (_, t) in zip(self.short, items, strict=True)]
         self.patterns = [Pattern(t) for _, t in items]
         where: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text) in enumerate(items):
@@ -89,6 +90,10 @@ class Finder:
                 if found.get(n) == 0:
                     continue
                 start, errors = end + 1 - size - at, self.errors[n]
+                if self.short[n]:
+                    if text[max(0, start - 1) : start] in ("", " ") and text[end + 1 : end + 2] in ("", " "):
+                        found[n] = 0
+                    continue
                 if n in seen and seen[n] <= start <= seen[n] + errors:  # the window just tried covers this one
                     continue
                 window = text[max(0, start - errors) : start + len(self.items[n][1]) + 2 * errors]
@@ -99,12 +104,12 @@ class Finder:
         return [(self.items[n][0], edits) for n, edits in found.items()]
 
 
-def _blocks(benchmark: DataFrame, letters: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, letters: int, least: int) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks of bounded size, read one partition at a time."""
     held, size = [], 0
     for row in benchmark.toLocalIterator():
         text = plain(row["text"])
-        if row["item_id"] is None or len(text) < MIN_LETTERS:
+        if row["item_id"] is None or len(text) < max(1, least):
             continue
         if held and size + len(text) > letters:
             yield held
@@ -123,17 +128,20 @@ def find_leaks(
     item_col: str = "item_id",
     item_text_col: str = "text",
     block_letters: int = BLOCK_LETTERS,
+    min_letters: int = 1,
 ) -> DataFrame:
     """Which texts hold which benchmark items: ``doc_id``, ``item_id`` and ``edits``.
 
-    Case, punctuation and white space don't count. Items without an id or with under
-    ``MIN_LETTERS`` letters are not searched for; null and empty texts hold none. The
-    corpus is read once for each block of items; repeated rows give repeated results.
+    Case, punctuation and white space don't count. Items of under ``MIN_LETTERS`` letters
+    are found only without edits and as whole words; a caller to whom they prove nothing
+    leaves them out by ``min_letters``. Items without an id are not searched for; null and
+    empty texts hold none. The corpus is read once for each block of items; repeated rows
+    give repeated results.
     """
     texts = documents(df, id_col, text_col)
     items = documents(benchmark, item_col, item_text_col).select(F.col("doc_id").alias("item_id"), "text")
     found = None
-    for block in _blocks(items, block_letters):
+    for block in _blocks(items, block_letters, min_letters):
 
         def search(batches: Iterator[pa.RecordBatch], block: list = block) -> Iterator[pa.RecordBatch]:
             finder = Finder(block)

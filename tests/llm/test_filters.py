@@ -97,6 +97,15 @@ def test_leaks_with_and_without_edits(spark):
     assert leaks.find_leaks(frame_of(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["Q: What is 7 times 8? A: 56", "what is 7 times 8", "Somewhat is 7 times 8", "What is 7 times 80?", "What is 7 time 8?",
+             "What is 7 times 81, and what is 7 times 8?"]
+    benchmark = spark.createDataFrame([(1, "What is 7 times 8?"), (2, "?!")], "item_id long, text string")
+    found = leaks.find_leaks(frame_of(spark, texts), benchmark)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 0), (1, 1, 0), (5, 1, 0)]
+    assert leaks.find_leaks(frame_of(spark, texts), benchmark, min_letters=leaks.MIN_LETTERS).count() == 0
+
+
 def test_licence_wordings(spark):
     grant = licences.TEMPLATES["MIT"][3].replace(". ", ".\n\n")
     texts = [

@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import leaks, licences, maintext, phrases, repetition, similar, subwords, suffixes, tokenfiles, toxicity
+from ledgerlake.llm import leaks, licences, maintext, phrases, repetition, similar, subwords, suffixes, tokenfiles, toxicity, urlrules
 from ledgerlake.session import run_dir
 from ledgerlake.sources.tables import read_table
 
 END_OF_TEXT = 2
 
+#: Which sites and languages the corpus takes pages from.
+URL_RULES = """
+    SELECT * FROM VALUES
+        ('net', '/', 'block'),
+        ('example.net', '/en/', 'allow'),
+        ('example.com', '/de/', 'block'),
+        ('org', '/fr/', 'allow')
+    AS rules(host, path, verdict)
+"""
+
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without byte strings that occur more than once."""
@@ -87,3 +97,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def licence_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of the documents that are worded like a known licence."""
     return licences.find_licences(read_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page's URL is allowed, and by which rule."""
+    return urlrules.judge_urls(read_table(spark, folder, "pages"), spark.sql(URL_RULES), keep=["page_id"])

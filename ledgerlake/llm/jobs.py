@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import leaks, licences, maintext, phrases, repetition, similar, subwords, suffixes, tokenfiles, toxicity, urlrules
+from ledgerlake.llm import alignment, leaks, licences, maintext, phrases, repetition, similar, subwords, suffixes, tokenfiles, toxicity, urlrules
 from ledgerlake.session import run_dir
 from ledgerlake.sources.tables import read_table
 
@@ -102,3 +102,13 @@ def licence_passages(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each web page's URL is allowed, and by which rule."""
     return urlrules.judge_urls(read_table(spark, folder, "pages"), spark.sql(URL_RULES), keep=["page_id"])
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its pieces."""
+    with open(subwords.vocabulary_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        byte_level = file.read()
+    with open(subwords.vocabulary_file("piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    documents = read_table(spark, folder, "documents")
+    return alignment.align(documents, byte_level, pieces, keep=["doc_id"], digest=True).withColumnRenamed("groups", "groups_sha256")

@@ -25,10 +25,10 @@ from ledgerlake.llm.texts import compute, gathered, lists, raw
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Unicode's White_Space characters, as the tokenizers library understands \s.
-_SPACE = "".join(
+WHITE_SPACE = "".join(
     map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
-_CHUNK = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])")
+_CHUNK = re.compile(f"[{WHITE_SPACE}]?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])")
 
 #: Distinct words that a task remembers before it starts afresh, and those encoded at a time.
 REMEMBERED, LEARNED = 300_000, 5_000
@@ -132,7 +132,7 @@ class WordEncoder:
 
 
 @lru_cache(2)
-def _token_bytes(tokenizer: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def token_bytes(tokenizer: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every token's bytes one after another, with the start and length of each id."""
     back = {c: b for b, c in byte_characters().items()}
     vocabulary = Tokenizer.from_str(tokenizer).get_vocab(with_added_tokens=False)
@@ -167,7 +167,7 @@ def encode(
     def _characters(texts: pa.Array, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         data, at = raw(texts)
         before = np.cumsum((data & 0xC0) != 0x80)  # characters begun up to and with each byte
-        lengths = _token_bytes(tokenizer)[2][ids]
+        lengths = token_bytes(tokenizer)[2][ids]
         character = before[np.cumsum(lengths) - lengths] - 1 if len(ids) else np.zeros(0, np.int64)
         first = np.concatenate([[0], before])[at[:-1]]
         return (character - np.repeat(first, counts)).astype(np.int32)
@@ -189,7 +189,7 @@ def decode(
     schema = StructType([*source.schema.fields[1:], StructField("decoded", StringType() if as_text else BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, starts, lengths = _token_bytes(tokenizer)
+        values, starts, lengths = token_bytes(tokenizer)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)

@@ -26,11 +26,14 @@ WORD_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 #: Rows that Spark hands to Python at once; its own 10,000 long texts would fill a worker's memory.
 BATCH_ROWS = "500"
+#: And bytes, where rows are long; a single longer row comes alone.
+BATCH_BYTES = str(2 << 20)
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:
     """The same rows, in a session that hands few of them to Python at a time."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return df
 
 

@@ -20,6 +20,8 @@ from ledgerlake.llm.texts import NO_ID, Spans, keyed, least, raw, slices, stored
 
 #: Words of a passage that must repeat, and of the windows compared first.
 WINDOW, FIRST = 13, 7
+#: Text worked on at once; its hashes and runs take some hundred times as much memory.
+SLICE_BYTES = 1 << 19
 #: A run of windows is one number: its text's version, its first word and its length.
 _VERSION_BITS, _COUNT_BITS = 16, 16
 
@@ -75,7 +77,7 @@ def _level(texts: DataFrame, window: int, length: int) -> DataFrame:
     limited = "runs" in texts.columns
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, SLICE_BYTES):
             part = _Slice(batch.column(1))
             key, owner, run = part.runs(window, length, part.windows(batch.column(2)) if limited else None)
             doc = batch.column(0).take(pa.array(owner))
@@ -122,7 +124,7 @@ def remove_repeated_passages(
     schema = StructType([*(StructField(n, t) for n, t in zip(new, types, strict=True)), *source.schema.fields[3:]])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, SLICE_BYTES):
             part = _Slice(batch.column(1))
             change = np.zeros(len(part.owner) + 1, np.int64)
             at = np.flatnonzero(part.windows(batch.column(2)))

@@ -6,6 +6,7 @@ that the temporary arrays of a task stay small whatever the batch; a text is nev
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
@@ -44,8 +45,17 @@ def documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     )
 
 
+def give_back() -> None:
+    """Return to the system what a worker's earlier tasks have freed; Python workers outlive them."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut between rows so that the column has about ``size`` bytes, or one row."""
+    give_back()
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         start, done = 0, 0

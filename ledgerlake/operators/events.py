@@ -104,8 +104,10 @@ def latest_raw_events(raw: DataFrame) -> DataFrame:
     """Newest row per (event_time, event_hash) by broker time, partition, offset.
 
     Exact resends collapse and a corrected premium replaces the older row; reading a
-    table that also holds backfilled copies gives the same rows."""
-    latest = latest_per_key(raw, RAW_EVENT_KEY, log_order_desc())
+    table that also holds backfilled copies gives the same rows. Of rows made from one
+    message the last one stored counts, such as a repair."""
+    stored = [F.col("ingested_at").desc_nulls_last()] if "ingested_at" in raw.columns else []
+    latest = latest_per_key(raw, RAW_EVENT_KEY, log_order_desc() + stored)
     return latest.withColumn("version_time", F.col("log_time"))
 
 

@@ -135,6 +135,33 @@ HOURLY_REVENUE_ALL_MESSAGES_SQL = _rollup("(SELECT * FROM raw WHERE event_type =
 HOURLY_REVENUE_LATEST_SQL = _rollup("purchases", "hour")
 DAILY_REVENUE_LATEST_SQL = _rollup("purchases", "day")
 
+
+
+def _replayed_rollup(unit: str) -> str:
+    """What the streaming rollup keeps when each trigger takes one ``unit`` of arrivals: a
+    purchase is dropped if its window ended an hour before the newest one of two triggers ago."""
+    return "WITH " + RAW_ROWS_CTE + f""",
+arrived AS (SELECT *, date_trunc('{unit}', log_time) AS segment FROM raw WHERE event_type = 'purchase'),
+segments AS (
+    SELECT m.segment, max(a.event_time) AS newest
+    FROM (SELECT DISTINCT date_trunc('{unit}', log_time) AS segment FROM event_log WHERE topic = 'user_events') m
+    LEFT JOIN arrived a ON a.segment = m.segment GROUP BY m.segment
+),
+cutoffs AS (
+    SELECT segment, max(newest) OVER (ORDER BY segment ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
+        - INTERVAL 1 HOUR AS cutoff
+    FROM segments
+)
+SELECT date_trunc('hour', event_time) AS window_start, channel, city,
+       count(*) AS purchase_count, CAST(sum(premium_amount) AS BIGINT) AS total_premium,
+       sum(premium_amount) / count(*) AS avg_premium
+FROM arrived JOIN cutoffs USING (segment)
+WHERE cutoff IS NULL OR date_trunc('hour', event_time) + INTERVAL 1 HOUR > cutoff GROUP BY ALL"""
+
+
+ROLLUP_REPLAYED_BY_DAY_SQL = _replayed_rollup("day")
+ROLLUP_REPLAYED_BY_WEEK_SQL = _replayed_rollup("week")
+
 HOURLY_INGEST_VOLUME_SQL = "WITH " + DECODED_EVENTS_CTE + """
 SELECT date_trunc('hour', log_time) AS hour, log_partition, count(*) AS messages,
        count(*) FILTER (WHERE reason IS NULL) AS valid,
@@ -783,3 +810,24 @@ totals AS (
 SELECT *, total_premium - coalesce(lag(total_premium) OVER (PARTITION BY event_day ORDER BY known_day), 0)
     AS premium_change
 FROM totals"""
+
+_MONTH = "CAST(year({0}) * 100 + month({0}) AS INTEGER)"
+WAREHOUSE_MONTHS_SQL = "WITH " + WIDE_CTE + f"""
+SELECT 'raw_user_events' AS table_name, {_MONTH.format("event_time")} AS month, count(*) AS row_count,
+       CAST(sum(CASE WHEN event_type = 'purchase' THEN premium_amount ELSE 0 END) AS BIGINT) AS total_premium
+FROM latest GROUP BY month
+UNION ALL
+SELECT 'revenue_rollup_hourly', {_MONTH.format("event_time")} AS month,
+       count(DISTINCT (date_trunc('hour', event_time), channel, city)), CAST(sum(premium_amount) AS BIGINT)
+FROM purchases GROUP BY month
+UNION ALL
+SELECT 'purchase_enriched_denorm', {_MONTH.format("event_time")} AS month, count(*), CAST(sum(premium_amount) AS BIGINT)
+FROM wide GROUP BY month
+UNION ALL
+SELECT 'financial_order_mirror', {_MONTH.format("event_time")} AS month, count(*), CAST(sum(premium_amount) AS BIGINT)
+FROM financial_order_latest GROUP BY month
+UNION ALL
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{p}_order_mirror', {_MONTH.format('event_time')} AS month, count(*), NULL FROM {p}_order_latest GROUP BY month"
+    for p in _PRODUCTS
+)

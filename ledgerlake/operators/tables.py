@@ -70,18 +70,10 @@ def publish(df: DataFrame, root: str, writer=None) -> str:
     return folder
 
 
-DROPPED = ""  # manifest path of a part that has been dropped
-
-
-def drop_parts(spark: SparkSession, root: str, parts: list[int]) -> None:
-    """Drop parts (months) from the table; their folders are no longer read."""
-    record(spark, root, {p: DROPPED for p in parts})
-
-
 def read_current(spark: SparkSession, root: str, month_column: str | None = "month") -> DataFrame:
     """The table as its manifest names it: the whole-table folder, or every month's
     folder with the month restored as a column."""
-    parts = [(p, path) for p, path in manifest(spark, root) if path != DROPPED]
+    parts = manifest(spark, root)
     frames = []
     for part, path in parts:
         df = spark.read.parquet(path)
@@ -94,25 +86,3 @@ def read_current(spark: SparkSession, root: str, month_column: str | None = "mon
     for df in frames[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out
-
-
-def adopt_monthly(spark: SparkSession, root: str, partitioned_path: str, months: list[int]) -> None:
-    """Register an existing month-partitioned folder (``month=<m>`` subfolders) as the
-    current data of ``root``, without copying."""
-    record(spark, root, {m: f"{partitioned_path.rstrip('/')}/month={m}" for m in months})
-
-
-def swap_months(
-    df: DataFrame, root: str, months: list[int], sort_key: list[str], month_column: str = "month"
-) -> dict[int, str]:
-    """Write the rows of ``months`` to a fresh folder (one subfolder per month, rows
-    sorted by key), then point the manifest's months at it."""
-    folder = new_folder(root, "months")
-    part = df.where(F.col(month_column).isin(months))
-    present = {r[0] for r in part.select(month_column).distinct().collect()}
-    part.repartitionByRange(month_column, *sort_key).sortWithinPartitions(month_column, *sort_key).write.mode(
-        "errorifexists"
-    ).partitionBy(month_column).parquet(folder)
-    parts = {m: (f"{folder}/{month_column}={m}" if m in present else DROPPED) for m in months}
-    record(df.sparkSession, root, parts)
-    return parts

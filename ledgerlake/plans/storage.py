@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import events as ev
-from ledgerlake.operators import monthly, tables
+from ledgerlake.operators import monthly
 from ledgerlake.operators.dense_ids import dense_number
 from ledgerlake.operators.layout import product_ordered_writer
-from ledgerlake.operators.mirrors import change_order_desc, latest_mirror, mirror_key
+from ledgerlake.operators.mirrors import change_order_desc, mirror_key
 from ledgerlake.operators.versioning import latest_per_key
 from ledgerlake.operators.rollup import ROLLUP_COLUMNS, revenue_rollup
 from ledgerlake.plans import inputs
@@ -74,37 +74,27 @@ def raw_events_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return compacted.withColumn("version_time", F.col("log_time")).select(*COMPACTED_RAW_COLUMNS)
 
 
-def compact_mirror(spark: SparkSession, versions_path: str, root: str, table: str) -> DataFrame:
-    """Rewrite one mirror to the newest version per key in a new folder and swap it in."""
-    versions = spark.read.parquet(versions_path)
-    latest = latest_per_key_versions(versions, table)
-    tables.publish(latest, root)
-    return tables.read_current(spark, root)
-
-
-def latest_per_key_versions(versions: DataFrame, table: str) -> DataFrame:
-    """Newest version per mirror key, keeping the stored version columns."""
-    return latest_per_key(versions, mirror_key(table), change_order_desc())
+def compact_mirror(spark: SparkSession, root: str, table: str) -> bool:
+    """Leave only the newest version per key in the mirror that the stream writes and readers
+    use. The stream may go on meanwhile. False if there was nothing to drop."""
+    path = mirror_stream.mirror_path(root, table)
+    versions = monthly.read_months(spark, path)
+    if versions.groupBy(*mirror_key(table)).count().where("count > 1").isEmpty():
+        return False
+    monthly.replace_all(latest_per_key(versions, mirror_key(table), change_order_desc()), versions, path)
+    return True
 
 
 @inputs.shared
 def mirror_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact all five mirrors written by the mirror stream; returns the compacted
-    payment mirror (equal to its latest view)."""
-    base = run_dir(spark, "mirror-compaction")
+    """Compact all five mirrors written by the mirror stream; returns the payment mirror."""
+    root = run_dir(spark, "mirrors")
     mirror_stream.start_mirrors(
-        spark,
-        table_path(folder, "change_log"),
-        root=f"{base}/mirrors",
-        checkpoint=f"{base}/_checkpoints/mirrors",
-        broken_limit=None,
+        spark, table_path(folder, "change_log"), root, checkpoint=f"{root}/_checkpoints/mirrors", broken_limit=None
     )
-    compacted = {}
     for table in SOURCE_TABLES:
-        compacted[table] = compact_mirror(
-            spark, mirror_stream.mirror_path(f"{base}/mirrors", table), f"{base}/compacted/{table}", table
-        )
-    return latest_mirror(compacted["financial_order"], "financial_order")
+        compact_mirror(spark, root, table)
+    return mirror_stream.read_mirror(spark, root, "financial_order")
 
 
 def user_history(raw: DataFrame, user_id: int) -> DataFrame:
@@ -225,29 +215,25 @@ def analyst_views(spark: SparkSession, folder: str) -> DataFrame:
     return views[ANALYST_VIEWS["purchase_enriched_denorm"]]
 
 
-def history_months_to_drop(history_months: list[int], as_of: datetime, days: int = 30) -> tuple[list[int], int]:
-    """(months wholly older than the retention boundary, the boundary month)."""
-    cutoff = as_of - timedelta(days=days)
-    boundary = cutoff.year * 100 + cutoff.month
-    return [m for m in history_months if m < boundary], boundary
-
-
-def expire_history(spark: SparkSession, root: str, as_of: datetime, days: int = 30) -> DataFrame:
-    """Expire check results older than ``days`` from a month-split history table.
+def expire_history(spark: SparkSession, path: str, as_of: datetime, days: int = 30) -> DataFrame:
+    """Expire check results older than ``days`` from the history that the suite appends to.
 
-    Only the month holding the boundary is rewritten (kept rows unchanged, in a new
-    folder swapped in); months wholly older are dropped from the manifest; newer
-    months are untouched. Returns the rows kept."""
+    Months wholly older are left out from now on, the month that holds the boundary is
+    rewritten if it has expired rows, and newer ones are untouched. Returns the rows kept."""
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=timezone.utc)
-    parts = tables.manifest(spark, root)
-    months = [p for p, _ in parts if p != tables.WHOLE]
-    older, boundary = history_months_to_drop(months, as_of, days)
-    if boundary in months:
-        current = tables.read_current(spark, root)
-        cutoff = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")
-        kept = current.where((F.col("month") == boundary) & (F.col("ts") > cutoff))
-        tables.swap_months(kept, root, [boundary], ["check_name", "ts"])
-    if older:
-        tables.drop_parts(spark, root, older)
-    return tables.read_current(spark, root).drop("month")
+    boundary = as_of - timedelta(days=days)
+    month = boundary.year * 100 + boundary.month
+    history = monthly.read_months(spark, path)
+    files = monthly.files_by_month(history)
+    if older := [f for m, names in files.items() if m < month for f in names]:
+        monthly.replace_files(history, path, older, None, _write_months)
+    last = history.where(F.col("month") == month)
+    if not last.where(F.col("ts") <= F.lit(boundary)).isEmpty():
+        kept = last.where(F.col("ts") > F.lit(boundary))
+        monthly.replace_files(history, path, files[month], kept, _write_months)
+    return monthly.read_months(spark, path).drop("month")
+
+
+def _write_months(rows: DataFrame, folder: str) -> None:
+    rows.write.partitionBy("month").parquet(folder)

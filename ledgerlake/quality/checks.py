@@ -253,16 +253,14 @@ class MessageKeys(Check):
         log = tables[f"log:{self.topic}"].where(F.col("topic") == self.topic)
         log = log_checks.newest_messages(log, self.topic, self.newest) if self.newest else log
         shaped = log_checks.message_shape(log, list(self.required), self.forbid_extra)
-        place = F.when(F.col("bad"), F.struct("log_partition", "log_offset"))
-        found = shaped.agg(F.count("*").alias("checked"), F.count_if("bad").alias("bad"), F.min(place).alias("first")).first()
+        found = shaped.agg(F.count("*").alias("checked"), F.count_if("bad").alias("bad")).first()
         if not found["checked"]:
             return Verdict("warn", 0.0, "no messages", {"checked": 0})
         message = ""
         if found["bad"]:
-            at = found["first"]
-            later = (F.col("log_partition") == at[0]) & (F.col("log_offset") >= at[1])
-            rows = shaped.where(F.col("bad") & later).orderBy("log_offset").limit(self.quoted).select("log_offset").collect()
-            message = f"partition {at[0]}, offsets {json.dumps([r[0] for r in rows])}"
+            first = shaped.where("bad").orderBy("log_partition", "log_offset").limit(self.quoted)
+            rows = first.select("log_partition", "log_offset", "payload").collect()
+            message = "\n".join(f"partition {r[0]}, offset {r[1]}: {r[2]}" for r in rows)
         return Verdict(_passes(not found["bad"]), float(found["bad"]), message, {"checked": found["checked"]})
 
 

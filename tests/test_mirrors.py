@@ -5,10 +5,15 @@ from __future__ import annotations
 import json
 from datetime import date
 
+import pytest
 from helpers import log_frame, utc
-from ledgerlake.operators import denorm, mirrors
+from pyspark.errors import StreamingQueryException
+
+from ledgerlake.operators import denorm, mirrors, monthly
 from ledgerlake.operators import events as ev
+from ledgerlake.plans import storage
 from ledgerlake.schemas import PRODUCTS, USERS_SCHEMA, wide_columns
+from ledgerlake.streaming import mirrors as stream
 
 T0 = 1759312800000  # 2025-10-01 10:00:00 UTC in epoch milliseconds
 
@@ -82,6 +87,40 @@ def test_broken_limit_per_block(spark):
         pass
 
 
+def _stream(spark, scratch, rows, limit=None):
+    log_frame(spark, rows, "ops.financial_order").coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    stream.start_mirrors(spark, f"{scratch}/log", f"{scratch}/root", f"{scratch}/ck", ["financial_order"], limit)
+
+
+def test_broken_messages_count_across_batches(spark, scratch):
+    # Made-up broken messages of one block that arrive in three batches; the fourth lies in the next block.
+    _stream(spark, scratch, [(0, 1, "2025-10-01 10:00:00", "{"), (0, 1001, "2025-10-01 10:00:00", "{")], 2)
+    _stream(spark, scratch, [(0, 2, "2025-10-01 10:00:00", "{")], 2)
+    with pytest.raises(StreamingQueryException, match="block 0: 3"):
+        _stream(spark, scratch, [(0, 3, "2025-10-01 10:00:00", "{")], 2)
+    _stream(spark, scratch, [(0, 4, "2025-10-01 10:00:00", payment(1, 1, "body", 1, "s", T0, 5))], 4)
+    assert stream.read_mirror(spark, f"{scratch}/root", "financial_order").count() == 1
+
+
+def test_compaction_shrinks_the_mirror_that_readers_use(spark, scratch):
+    def message(offset, order, premium):
+        return (0, offset, f"2025-10-01 10:00:{offset:02}", payment(order, order, "body", 1, "s", T0, premium))
+
+    def premiums():
+        return {r["order_id"]: r["premium_amount"] for r in stream.read_mirror(spark, root, "financial_order").collect()}
+
+    root = f"{scratch}/root"
+    path = stream.mirror_path(root, "financial_order")
+    _stream(spark, scratch, [message(0, 1, 10), message(1, 1, 11), message(2, 2, 20)])
+    assert storage.compact_mirror(spark, root, "financial_order")
+    assert monthly.read_months(spark, path).count() == 2 and premiums() == {1: 11, 2: 20}
+    assert not storage.compact_mirror(spark, root, "financial_order")
+    _stream(spark, scratch, [message(3, 2, 21), message(4, 3, 30)])  # the stream goes on
+    assert premiums() == {1: 11, 2: 21, 3: 30}
+    assert storage.compact_mirror(spark, root, "financial_order")
+    assert monthly.read_months(spark, path).count() == 3 and premiums() == {1: 11, 2: 21, 3: 30}
+
+
 def _purchases(spark, rows):
     users = spark.createDataFrame([(1, date(2024, 1, 1), "Shiraz", "ios")], USERS_SCHEMA)
     msgs = [

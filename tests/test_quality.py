@@ -7,12 +7,11 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 from helpers import log_frame
-from ledgerlake.operators import tables as stored_tables
 from ledgerlake.plans.quality import check_trend, dq_schema_baseline, dq_schema_drift, dq_suite, mirror_freshness
 from ledgerlake.plans.storage import expire_history
 from ledgerlake.quality.checks import Equal, Fresh, Measure, MessageKeys, Positive, SameSchema, Tables, TopicLag, Within, declared
 from ledgerlake.quality.schema_hash import canonical_schema, schema_sha256
-from ledgerlake.quality.suite import judge_all, results
+from ledgerlake.quality.suite import append_history, judge_all, results
 from ledgerlake.schemas import EVENT_FIELDS
 from ledgerlake.sources import read_log
 
@@ -150,11 +149,26 @@ def test_trend_latest_status_ties_take_the_worst(spark):
 def test_retention_boundary(spark, scratch):
     """A result of exactly 30 days expires; older months go and newer rows stay as they are."""
     rows = [("exact", datetime(2025, 11, 1), 202511), ("younger", datetime(2025, 11, 1, 0, 0, 1), 202511), ("older", datetime(2025, 10, 1), 202510)]
-    history = spark.createDataFrame(rows, "check_name string, ts timestamp, month int")
-    history.write.partitionBy("month").parquet(f"{scratch}/results")
-    stored_tables.adopt_monthly(spark, f"{scratch}/history", f"{scratch}/results", [202510, 202511])
+    history = spark.createDataFrame([r[:2] for r in rows], "check_name string, ts timestamp")
+    append_history(history, f"{scratch}/history")
     kept = expire_history(spark, f"{scratch}/history", AS_OF)
     assert [r["check_name"] for r in kept.collect()] == ["younger"]
+    # The suite goes on appending, and what it adds expires in its turn.
+    append_history(history.where("check_name != 'older'"), f"{scratch}/history")
+    assert [r["check_name"] for r in expire_history(spark, f"{scratch}/history", AS_OF).collect()] == ["younger"] * 2
+    assert expire_history(spark, f"{scratch}/history", AS_OF + timedelta(days=90)).count() == 0
+
+
+def test_bad_messages_are_quoted(spark):
+    # Messages made up for the test: broken JSON, a missing key, and the other partition's first one.
+    log = log_frame(spark, [(1, 0, "2025-10-01 00:00:00", "{'a': 1}"), (0, 5, "2025-10-01 00:00:00", '{"b": 1}'),
+                            (0, 6, "2025-10-01 00:00:00", '{"a": 1}'), (0, 7, "2025-10-01 00:00:00", "[]"), (2, 0, "2025-10-01 00:00:00", None)])
+    check = MessageKeys(name="keys", topic="user_events", required=("a",))
+    verdict = check.judge(Tables({"log:user_events": lambda: log}, AS_OF))
+    assert (verdict.status, verdict.value) == ("fail", 4.0)
+    assert verdict.message.split("\n") == [
+        'partition 0, offset 5: {"b": 1}', "partition 0, offset 7: []", "partition 1, offset 0: {'a': 1}"
+    ]
 
 
 def test_mirror_freshness_against_brute_force(spark, sf001):

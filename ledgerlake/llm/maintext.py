@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -22,16 +23,27 @@ from ledgerlake.llm.texts import compute
 #: Pages that the model learns from, and the length up to which a page is taken for it.
 SAMPLE_PAGES, SAMPLE_CHARS = 400, 100_000
 
+#: Comments, declarations and tags. A tag holds no '<' outside quotes, so that one without
+#: an end is given up at the next tag and a page is read in linear time.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>", re.DOTALL
 )
-_ATTRIBUTE = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-
-#: Elements whose text is never shown as part of a page's text.
-UNREAD = {"script", "style", "noscript", "template", "textarea", "select", "title", "iframe", "object", "svg", "math"}
+_ATTRIBUTE = re.compile(
+    r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE
+)
+#: Sections and headings are often named for what they are about ("discussion", "related-work").
+TOPICS = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
+_NO_TOPIC = re.compile(r"(comments?|respond|disqus|replies)([-_].*)?", re.IGNORECASE)
+
+#: Elements whose text is never shown as part of a page's text, and those of them that an end
+#: tag alone can end; others without one end at once.
+UNREAD = {"script", "style", "noscript", "template", "textarea", "select", "title", "iframe", "svg", "annotation"}
+RAW_TEXT = {"script", "style", "textarea", "title"}
+_DRAWN_TEXT = re.compile(r"<text\b[^<>]*>(.*?)</text", re.IGNORECASE | re.DOTALL)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    + "math mfrac mi mn mo mover mroot mrow ms msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 #: An opening tag ends an open element of these kinds, as far up as the element named last.
 ENDS = {
@@ -46,6 +58,9 @@ _PARAGRAPH_ENDS = set(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
 
+#: Elements nested deeper count as children of the last one at this depth, as in browsers.
+DEEPEST = 500
+
 #: What a node's tag or its class, id and role say before training: log-odds of content.
 TAGS = {
     "article": 12.0, "main": 12.0, "p": 1.0, "h1": 1.0, "h2": 0.5, "h3": 0.5, "blockquote": 0.5, "pre": 0.5,
@@ -90,7 +105,8 @@ class Tree:
 def _element_marks(tag: str, attributes: str) -> tuple[int, ...]:
     marks = [_NUMBER[tag]] if tag in TAGS else []
     if "=" in attributes:
-        names = " ".join("".join(x) for x in _ATTRIBUTE.findall(attributes)).lower()
+        found = ((name.lower(), "".join(value)) for name, *value in _ATTRIBUTE.findall(attributes))
+        names = " ".join(v for n, v in found if n != "id" or tag not in TOPICS or _NO_TOPIC.fullmatch(v)).lower()
         if names:
             marks += [_NUMBER[n] for n, (pattern, _) in NAMES.items() if pattern.search(names)]
     return tuple(marks)
@@ -110,19 +126,27 @@ def parse(page: str, tree: Tree) -> None:
     stack = [("", tree.add(-1, ()))]
     run: list[str] = []
     linked, in_link, at = 0, 0, 0
+    unclosed: set[str] = set()  # elements that no end tag follows any more
+    opened: Counter[str] = Counter()
+
+    def parent() -> int:
+        return stack[min(len(stack), DEEPEST) - 1][1]
 
     def flush() -> None:
         nonlocal linked
         if run:
             if text := " ".join(html.unescape("".join(run)).split()):
-                tree.add(stack[-1][1], _text_marks(text, linked), text)
+                tree.add(parent(), _text_marks(text, linked), text)
             run.clear()
         linked = 0
 
     def close(kinds: set[str], within: set[str]) -> None:
+        if not any(opened[k] for k in kinds):
+            return
         for i in range(len(stack) - 1, 0, -1):
             if stack[i][0] in kinds:
                 flush()
+                opened.subtract(name for name, _ in stack[i:])
                 del stack[i:]
                 return
             if stack[i][0] in within:
@@ -144,8 +168,15 @@ def parse(page: str, tree: Tree) -> None:
         tag = tag.lower()
         if tag in UNREAD:
             if not closing and not attributes.endswith("/"):
-                stop = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
-                at = stop.end() if stop else end
+                stop = None if tag in unclosed else re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
+                if stop and tag == "svg":
+                    run += (f" {_TOKEN.sub('', text)} " for text in _DRAWN_TEXT.findall(page, at, stop.start()))
+                if stop:
+                    at = stop.end()
+                elif tag in RAW_TEXT:
+                    at = end
+                else:
+                    unclosed.add(tag)
             continue
         if tag in INLINE:
             if tag == "a":
@@ -157,15 +188,15 @@ def parse(page: str, tree: Tree) -> None:
                 flush()
             continue
         if closing:
-            if any(name == tag for name, _ in stack):
-                close({tag}, set())
+            close({tag}, set())
             continue
         if tag in _PARAGRAPH_ENDS:
             close({"p"}, {"table", "td", "th", "li", "blockquote", "div", "article", "section", "button"})
         if tag in ENDS:
             close(*ENDS[tag])
         flush()
-        stack.append((tag, tree.add(stack[-1][1], _element_marks(tag, attributes))))
+        stack.append((tag, tree.add(parent(), _element_marks(tag, attributes))))
+        opened[tag] += 1
     flush()
 
 

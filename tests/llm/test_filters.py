@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -164,3 +165,38 @@ def test_main_text(spark, pages):
         "Second paragraph, which also ends with a full stop."
     )
     assert rows[1] == rows[2] == "" and rows[4].startswith("Only a paragraph")
+
+
+#: Parts of an article made up for the test, and how they read.
+PARTS = {
+    '<section id="discussion"><p>We discuss the results of the study here.</p></section>': "We discuss the results of the study here.",
+    '<h2 id="related-work">Related work</h2>': "Related work",
+    "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds for all of them.</p>": "So x=2 holds for all of them.",
+    "<object><p>A map of the town is shown here.</p></object>": "A map of the town is shown here.",
+    '<p>An icon <svg><path d="x">and the text goes on from there.</p>': "An icon and the text goes on from there.",
+    "<p>A chart: <svg><text x='1'>Sales <tspan>2024</tspan></text></svg> as drawn.</p>": "A chart: Sales 2024 as drawn.",
+    '<section id="comments"><p>I like this article very much, thanks.</p></section>': "",
+    '<div class="share"><p>Send this page to all of your friends.</p></div>': "",
+}
+
+
+@pytest.mark.parametrize("pages", [[], [PAGE] * 20])
+def test_articles_keep_all_their_parts(pages):
+    model = maintext.train(pages)
+    for part, text in PARTS.items():
+        end = "The last words of this article are these."
+        page = f"<body><nav>Home</nav><article><h1>Title here</h1>{part}<p>{end}</p></article><footer>x</footer></body>"
+        tree = maintext.Tree()
+        maintext.parse(page, tree)
+        content = maintext.Beliefs(tree, model.weights, model.pairs).content >= 0.5
+        found = [t for t, c in zip(tree.texts, content, strict=True) if c and t]
+        assert " ".join(found) == " ".join(filter(None, ["Title here", text, end])), part
+
+
+@pytest.mark.parametrize("piece", ["i<n ", "<a '", "<!", "<svg>", "<div>", "<ul><li>", "<li></ul>"])
+def test_broken_pages_take_linear_time(piece):
+    began = time.process_time()
+    tree = maintext.Tree()
+    maintext.parse(piece * (500_000 // len(piece)), tree)
+    maintext.Beliefs(tree, maintext.PRIOR, maintext.PAIRS)
+    assert time.process_time() - began < 30

@@ -24,6 +24,10 @@ def _record_path(root: str) -> str:
     return f"{root.rstrip('/')}/_published"
 
 
+#: Folders that this process has written, the only ones it may remove.
+_own: set[str] = set()
+
+
 class Generation:
     """Tables being written under ``root`` that nobody reads before ``publish``."""
 
@@ -34,6 +38,7 @@ class Generation:
     def add(self, name: str, write: Callable[[str], None]) -> DataFrame:
         """Write a table with ``write(path)`` and read it back."""
         path = f"{self.root}/{name}/{self.name}"
+        _own.add(path)
         write(path)
         self.tables[name] = path
         return read_months(self.spark, path)
@@ -57,3 +62,19 @@ def published(spark: SparkSession, root: str) -> dict[str, str]:
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current data of one table, with rows that were appended to it since."""
     return read_months(spark, published(spark, root)[name])
+
+
+def replaced(spark: SparkSession, root: str) -> list[str]:
+    """Folders of former data that nobody reads any more and that still exist."""
+    current = set(published(spark, root).values())
+    former = {r["path"] for r in spark.read.parquet(_record_path(root)).select("path").distinct().collect()}
+    return sorted(p for p in former - current if read_if_stored(spark, p) is not None)
+
+
+def remove_own_replaced(spark: SparkSession, root: str) -> None:
+    """Remove former data that this process wrote itself. Jobs still reading it will fail."""
+    for path in replaced(spark, root):
+        if path in _own:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _own.discard(path)

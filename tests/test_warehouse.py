@@ -7,7 +7,7 @@ import pytest
 from helpers import assert_same_rows, duck
 from ledgerlake.operators import denorm, warehouse
 from ledgerlake.operators import events as ev
-from ledgerlake.plans import duckdb_sql, events, inputs, repair
+from ledgerlake.plans import duckdb_sql, erasure, events, inputs, repair
 from ledgerlake.plans.warehouse import RAW, ROLLUP, monthly_totals, rebuild, warehouse_rebuild
 from ledgerlake.streaming import ingest, rollup
 
@@ -82,3 +82,23 @@ def test_rollup_is_repaired_once(spark, sf0001, scratch):
     stored = rollup.latest_emissions(rollup.read_emissions(spark, path)).drop("updated_at")
     assert rows(stored) == rows(complete)
     assert repair.repair_rollup(spark, path, complete).count() == 0
+
+
+def test_erased_users_are_in_no_file(spark, sf0001, scratch):
+    rebuild(spark, sf0001, scratch)
+    ids = inputs.users(spark, sf0001).where("user_id % 3 = 0")
+    path = warehouse.published(spark, scratch)[RAW]
+    # Made up: an event's newest version belongs to a user to be erased, an older one to somebody else.
+    newest = warehouse.read_published(spark, scratch, RAW).join(ids, "user_id", "left_semi").limit(1).drop("month")
+    older = newest.selectExpr("* except (user_id, log_time)", "user_id + 1 as user_id", "log_time - interval 1 day as log_time")
+    ingest.append_raw(spark.createDataFrame(older.collect(), older.schema), path)
+    before = {r["table_name"]: r for r in erasure.erase_users(spark, scratch, ids).collect()}
+    assert len(before) == 7 and before[RAW]["rows_erased"] > 0
+    assert before[RAW]["rows_before"] == events.raw_events_latest(spark, sf0001).count()
+    for name in before:
+        files = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/{name}")
+        assert files.join(ids, "user_id", "left_semi").count() == 0
+        assert files.count() == before[name]["rows_after"]
+    assert warehouse.replaced(spark, scratch) == []
+    again = erasure.erase_users(spark, scratch, ids).collect()
+    assert all(r["rows_erased"] == 0 and r["rows_before"] == before[r["table_name"]]["rows_after"] for r in again)

@@ -831,3 +831,34 @@ UNION ALL
     f"SELECT '{p}_order_mirror', {_MONTH.format('event_time')} AS month, count(*), NULL FROM {p}_order_latest GROUP BY month"
     for p in _PRODUCTS
 )
+
+OPEN_QUOTES_SQL = "WITH " + RAW_ROWS_CTE + """,
+open AS (
+    SELECT q.* FROM latest q
+    WHERE event_type = 'quote_view' AND premium_amount > 0 AND user_id IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM purchases p WHERE p.user_id = q.user_id AND p.event_time >= q.event_time)
+)
+SELECT user_id, count(*) OVER u AS open_quotes, event_time AS quote_time, premium_amount AS quote_premium,
+       min(premium_amount) OVER u AS lowest_premium, channel, city, device_type
+FROM open WINDOW u AS (PARTITION BY user_id)
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, event_hash DESC) = 1"""
+
+ENRICHMENT_DELAYS_SQL = "WITH " + WIDE_CTE + f""",
+arrived AS (
+    SELECT w.event_time, 1 AS rank, min(p.log_time) AS came, w.event_hash
+    FROM wide w JOIN parsed p USING (event_time, event_hash) GROUP BY ALL
+    UNION ALL
+    SELECT w.event_time, 2, min(f.log_time), w.event_hash
+    FROM wide w JOIN financial_order_decoded f USING (financial_id) GROUP BY ALL
+    UNION ALL
+    SELECT w.event_time, 3, min(o.log_time), w.event_hash
+    FROM wide w JOIN ({" UNION ALL ".join(f"SELECT '{p}' AS product_type, order_id, log_time FROM {p}_order_decoded" for p in _PRODUCTS)}) o
+    USING (product_type, order_id) GROUP BY ALL
+),
+complete AS (
+    SELECT *, CAST(floor(date_diff('microsecond', event_time, CAST(came AS TIMESTAMP)) / 1000000) AS BIGINT) AS delay FROM arrived
+    QUALIFY row_number() OVER (PARTITION BY event_time, event_hash ORDER BY came DESC, rank) = 1
+)
+SELECT CAST(event_time AS DATE) AS day, ['event', 'payment', 'product'][rank] AS last_input, count(*) AS purchases,
+       count(*) FILTER (WHERE delay <= 300) AS on_time, quantile_disc(delay, 0.95) AS p95_delay, max(delay) AS max_delay
+FROM complete GROUP BY ALL"""

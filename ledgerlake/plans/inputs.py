@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import denorm, mirrors
 from ledgerlake.operators import events as ev
 from ledgerlake.operators.joins import fits_broadcast
+from ledgerlake.operators.monthly import read_months
 from ledgerlake.operators.partitioning import spread
+from ledgerlake.operators.warehouse import published
 from ledgerlake.schemas import EVENTS_TOPIC, KIND_TYPES, PRODUCTS, change_topic, table_columns, wide_columns
 from ledgerlake.session import prepare, table_path
 from ledgerlake.sources import read_log, read_table, read_users
@@ -28,6 +30,10 @@ from ledgerlake.sources import read_log, read_table, read_users
 # analyst views of a session with this setting read it and build nothing from the logs.
 WIDE_TABLE_SETTING = "ledgerlake.wideTable"
 
+# Root at which a rebuild published all stored tables. The latest events, the mirrors and the
+# wide table of a session with this setting come from there, and no log is decoded for them.
+WAREHOUSE_SETTING = "ledgerlake.warehouse"
+
 # Layers of the job running in this thread (jobs in parallel threads do not mix).
 _current = threading.local()
 
@@ -112,10 +118,25 @@ def raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     return ev.raw_event_rows(event_log(spark, folder), users(spark, folder), users_fit_broadcast(spark, folder))
 
 
+@_layer
+def _published(spark: SparkSession, root: str) -> dict[str, str]:
+    return published(spark, root)
+
+
+def _stored(spark: SparkSession, table: str) -> DataFrame | None:
+    """A published table, if the session names a root."""
+    root = spark.conf.get(WAREHOUSE_SETTING, None)
+    if not root:
+        return None
+    prepare(spark)
+    return read_months(spark, _published(spark, root)[table])
+
+
 @_layer
 def latest_events(spark: SparkSession, folder: str) -> DataFrame:
     """Newest version of each event, with stored defaults, and ``version_time``."""
-    return ev.latest_raw_events(raw_rows(spark, folder))
+    stored = _stored(spark, "raw_user_events")
+    return ev.latest_raw_events(raw_rows(spark, folder) if stored is None else stored)
 
 
 @_layer
@@ -125,6 +146,9 @@ def latest_purchases(spark: SparkSession, folder: str) -> DataFrame:
     The event type is part of the fingerprint, so every version of a key has the same
     type: keeping purchases before the user join and the latest-per-key step gives the
     same rows while joining and ranking only the purchases."""
+    stored = _stored(spark, "raw_user_events")
+    if stored is not None:
+        return ev.latest_raw_events(ev.purchases(stored))
     valid = ev.valid_events(decoded_events(spark, folder))
     buys = valid.where(ev.is_purchase())
     enriched = ev.enrich_with_users(buys, users(spark, folder), users_fit_broadcast(spark, folder))
@@ -141,6 +165,9 @@ def mirror_versions(spark: SparkSession, folder: str, table: str) -> DataFrame:
 @_layer
 def mirror_latest(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Current mirror of one operational table: newest accepted version per key."""
+    stored = _stored(spark, f"{table}_mirror")
+    if stored is not None:
+        return stored
     return mirrors.latest_mirror(mirror_versions(spark, folder, table), table)
 
 
@@ -156,6 +183,9 @@ def product_mirrors(spark: SparkSession, folder: str) -> DataFrame:
 def wide_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """The wide purchase table: the stored one if the session names it, else built from
     the whole input."""
+    table = _stored(spark, "purchase_enriched_denorm")
+    if table is not None:
+        return table.select(*wide_columns())
     stored = spark.conf.get(WIDE_TABLE_SETTING, None)
     if stored:
         prepare(spark)

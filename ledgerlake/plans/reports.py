@@ -6,6 +6,8 @@ user, city, session or day is combined on the map side before any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ledgerlake.functions.text import spelling_key
 from ledgerlake.operators import events as ev
 from ledgerlake.operators.joins import join_dimension
 from ledgerlake.plans import inputs
+from ledgerlake.schemas import PRODUCTS
 
 TOP_USERS = 100
 
@@ -384,3 +387,71 @@ def revenue_development(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("premium_change").over(so_far).alias("total_premium"),
         "premium_change",
     )
+
+
+@inputs.shared
+def open_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who saw a price and have bought nothing since, with their last such quote.
+
+    Purchases are first reduced to each user's last one; a user with very many quotes is
+    split by the join's skew handling and combined before the final aggregate."""
+    bought = inputs.latest_purchases(spark, folder).groupBy("user_id").agg(F.max("event_time").alias("last_purchase"))
+    quotes = inputs.latest_events(spark, folder).where(
+        "event_type = 'quote_view' and premium_amount > 0 and user_id is not null"
+    )
+    still_open = F.col("last_purchase").isNull() | (F.col("event_time") > F.col("last_purchase"))
+    shown = F.struct("event_time", "event_hash", "premium_amount", "channel", "city", "device_type")
+    return (
+        quotes.join(bought, "user_id", "left")
+        .where(still_open)
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("open_quotes"), F.max(shown).alias("last"), F.min("premium_amount").alias("lowest_premium"))
+        .select(
+            "user_id",
+            "open_quotes",
+            F.col("last.event_time").alias("quote_time"),
+            F.col("last.premium_amount").alias("quote_premium"),
+            "lowest_premium",
+            "last.channel",
+            "last.city",
+            "last.device_type",
+        )
+    )
+
+
+# A purchase is enriched in time when its last input arrives within so many seconds.
+ENRICHED_IN_TIME_SECONDS = 300
+
+
+@inputs.shared
+def enrichment_delay_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """How long purchases take until all their inputs have arrived, by day and by the
+    input that came last: the event itself, its payment or its product order."""
+    first = F.min("log_time")
+    seen = ev.valid_events(inputs.decoded_events(spark, folder)).where(ev.is_purchase())
+    events = seen.groupBy("event_time", "event_hash").agg(first.alias("event"))
+    payments = inputs.mirror_versions(spark, folder, "financial_order").groupBy("financial_id").agg(first.alias("payment"))
+    orders = [
+        inputs.mirror_versions(spark, folder, f"{p}_order").select(F.lit(p).alias("product_type"), "order_id", "log_time")
+        for p in PRODUCTS
+    ]
+    products = reduce(DataFrame.unionByName, orders).groupBy("product_type", "order_id").agg(first.alias("product"))
+    last = F.greatest("event", "payment", "product")
+    delays = (
+        inputs.wide_purchases(spark, folder)
+        .select("event_time", "event_hash", "financial_id", "product_type", "order_id")
+        .join(events, ["event_time", "event_hash"], "left")
+        .join(payments, "financial_id", "left")
+        .join(products, ["product_type", "order_id"], "left")
+        .select(
+            F.to_date("event_time").alias("day"),
+            F.when(F.col("event") == last, "event").when(F.col("payment") == last, "payment").otherwise("product").alias("last_input"),
+            (F.unix_seconds(last) - F.unix_seconds("event_time")).alias("delay"),
+        )
+    )
+    return delays.groupBy("day", "last_input").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count_if(F.col("delay") <= ENRICHED_IN_TIME_SECONDS).alias("on_time"),
+        F.expr("percentile_disc(0.95) within group (order by delay)").cast("bigint").alias("p95_delay"),
+        F.max("delay").alias("max_delay"),
+    )

@@ -11,6 +11,7 @@ from ledgerlake.functions import month_number
 from ledgerlake.operators import denorm, warehouse
 from ledgerlake.operators import events as ev
 from ledgerlake.operators.layout import monthly_writer, raw_events_writer
+from ledgerlake.operators.mirrors import latest_mirror
 from ledgerlake.operators.rollup import revenue_rollup
 from ledgerlake.plans import inputs
 from ledgerlake.schemas import PRODUCTS, RAW_EVENT_KEY, SOURCE_TABLES
@@ -32,14 +33,14 @@ def rebuild(spark: SparkSession, folder: str, root: str) -> None:
     Each log is decoded once for what is stored first; the rollup and the wide table are
     then built from the stored raw events and mirrors, not from the logs."""
     new = warehouse.Generation(spark, root)
-    latest = inputs.latest_events(spark, folder).withColumn("ingested_at", F.current_timestamp())
+    latest = ev.latest_raw_events(inputs.raw_rows(spark, folder)).withColumn("ingested_at", F.current_timestamp())
     raw = new.add(RAW, lambda path: raw_events_writer(latest.select(*STORED_RAW_COLUMNS)).parquet(path))
     purchases = ev.purchases(raw)
     rollup = revenue_rollup(purchases, "hour")
     new.add(ROLLUP, lambda path: monthly_writer(rollup, ROLLUP_KEY, "window_start").parquet(path))
     mirrors = {}
     for table in SOURCE_TABLES:
-        current = inputs.mirror_latest(spark, folder, table)
+        current = latest_mirror(inputs.mirror_versions(spark, folder, table), table)
         mirrors[table] = new.add(mirror_name(table), current.write.parquet)
     products = denorm.product_orders({p: mirrors[f"{p}_order"] for p in PRODUCTS})
     wide = denorm.wide_rows(purchases, mirrors["financial_order"], products)

@@ -7,7 +7,7 @@ import pytest
 from helpers import assert_same_rows, duck
 from ledgerlake.operators import denorm, warehouse
 from ledgerlake.operators import events as ev
-from ledgerlake.plans import duckdb_sql, erasure, events, inputs, repair
+from ledgerlake.plans import duckdb_sql, erasure, events, inputs, orders, quality, repair
 from ledgerlake.plans.warehouse import RAW, ROLLUP, monthly_totals, rebuild, warehouse_rebuild
 from ledgerlake.streaming import ingest, rollup
 
@@ -42,6 +42,19 @@ def test_rebuilt_tables_equal_their_queries(spark, sf0001, scratch, monkeypatch)
     assert rows(monthly_totals(other, scratch)) == rows(totals)
 
 
+def test_reports_read_the_published_tables(spark, sf0001, scratch):
+    jobs = (orders.premium_reconciliation, orders.reconciliation_by_day, quality.dq_equality)
+    from_logs = [rows(job(spark, sf0001)) for job in jobs]
+    rebuild(spark, sf0001, scratch)
+    spark.conf.set(inputs.WAREHOUSE_SETTING, scratch)
+    try:
+        assert [rows(job(spark, sf0001)) for job in jobs] == from_logs
+        read = orders.premium_reconciliation(spark, sf0001).inputFiles()
+        assert read and not [f for f in read if "_log.parquet" in f]
+    finally:
+        spark.conf.unset(inputs.WAREHOUSE_SETTING)
+
+
 def test_nothing_published(spark, scratch):
     with pytest.raises(FileNotFoundError):
         warehouse.published(spark, scratch)

@@ -160,7 +160,7 @@ WHERE cutoff IS NULL OR date_trunc('hour', event_time) + INTERVAL 1 HOUR > cutof
 
 
 ROLLUP_REPLAYED_BY_DAY_SQL = _replayed_rollup("day")
-ROLLUP_REPLAYED_BY_WEEK_SQL = _replayed_rollup("week")
+ROLLUP_REPLAYED_BY_MONTH_SQL = _replayed_rollup("month")
 
 HOURLY_INGEST_VOLUME_SQL = "WITH " + DECODED_EVENTS_CTE + """
 SELECT date_trunc('hour', log_time) AS hour, log_partition, count(*) AS messages,

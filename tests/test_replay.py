@@ -57,4 +57,4 @@ def test_each_trigger_takes_one_segment(spark, scratch):
 def test_streamed_rollup_equals_a_simulation_of_its_cutoff(spark):
     folder = scale("sf0.01")
     streamed = streams.stream_revenue_rollup(spark, folder).drop("updated_at")
-    assert assert_same_rows(streamed, duck(folder), duckdb_sql.ROLLUP_REPLAYED_BY_WEEK_SQL) > 0
+    assert assert_same_rows(streamed, duck(folder), duckdb_sql.ROLLUP_REPLAYED_BY_MONTH_SQL) > 0

@@ -862,3 +862,22 @@ complete AS (
 SELECT CAST(event_time AS DATE) AS day, ['event', 'payment', 'product'][rank] AS last_input, count(*) AS purchases,
        count(*) FILTER (WHERE delay <= 300) AS on_time, quantile_disc(delay, 0.95) AS p95_delay, max(delay) AS max_delay
 FROM complete GROUP BY ALL"""
+
+
+# Purchases whose payment came within 72 hours of them, or can no longer come.
+PAYMENT_MATCHES_SQL = "WITH " + DECODED_EVENTS_CTE + "," + decoded_changes_cte("financial_order") + """,
+clock AS (
+    SELECT least((SELECT max(log_time) FROM event_log WHERE topic = 'user_events'),
+                 (SELECT max(log_time) FROM change_log WHERE topic = 'ops.financial_order')) AS now
+),
+sent AS (
+    SELECT b.event_time, b.event_hash, b.log_time, f.financial_id, f.event_time = b.event_time AS same_time
+    FROM parsed b LEFT JOIN (SELECT * FROM financial_order_decoded WHERE reason IS NULL) f
+        ON f.user_id = b.user_id AND f.session_id = b.session_id
+        AND f.log_time BETWEEN b.log_time - INTERVAL 72 HOURS AND b.log_time + INTERVAL 72 HOURS
+    WHERE b.event_type = 'purchase'
+)
+SELECT event_time, event_hash, CASE WHEN count(financial_id) > 0 THEN 'matched' ELSE 'expired' END AS state,
+       coalesce(max(financial_id) FILTER (WHERE same_time), max(financial_id)) AS financial_id
+FROM sent GROUP BY event_time, event_hash
+HAVING count(financial_id) > 0 OR max(log_time) + INTERVAL 72 HOURS < (SELECT now FROM clock)"""

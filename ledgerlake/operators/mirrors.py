@@ -8,7 +8,7 @@ a reason. A mirror is read through its newest version per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import decode_object
@@ -91,6 +91,25 @@ def broken_blocks(rejects: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def partition_stops(rejects: DataFrame, limit: int) -> DataFrame:
+    """Where topic partitions stall: the start of their first block with more than ``limit``
+    broken messages, as ``stop_offset``. Partitions without such a block have no row."""
+    found = broken_blocks(rejects.select("topic", "log_partition", "log_offset").distinct(), limit)
+    return found.groupBy("topic", "log_partition").agg((F.min("block") * F.lit(BROKEN_BLOCK_SIZE)).alias("stop_offset"))
+
+
+def with_stops(messages: DataFrame, stops: DataFrame) -> DataFrame:
+    """``messages`` with the ``stop_offset`` of their partition, NULL where it goes on.
+
+    There is at most one stop for each partition of a topic, so they are broadcast."""
+    return messages.join(F.broadcast(stops), ["topic", "log_partition"], "left")
+
+
+def is_released() -> Column:
+    """Whether a message lies before the stop of its partition."""
+    return F.col("stop_offset").isNull() | (F.col("log_offset") < F.col("stop_offset"))
+
+
 class BrokenMessageLimitExceeded(RuntimeError):
     """A block of change messages held more broken messages than the mirror allows."""
 

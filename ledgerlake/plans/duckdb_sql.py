@@ -881,3 +881,17 @@ SELECT event_time, event_hash, CASE WHEN count(financial_id) > 0 THEN 'matched'
        coalesce(max(financial_id) FILTER (WHERE same_time), max(financial_id)) AS financial_id
 FROM sent GROUP BY event_time, event_hash
 HAVING count(financial_id) > 0 OR max(log_time) + INTERVAL 72 HOURS < (SELECT now FROM clock)"""
+
+
+# Where each change topic's partitions stop with at most one broken message in 1,000 offsets.
+MIRROR_STALLS_SQL = "WITH " + ALL_CHANGES_CTE + f""",
+messages AS ({" UNION ALL ".join(f"SELECT topic, log_partition, log_offset, reason FROM {t}_decoded" for t in _TABLES)}),
+blocks AS (
+    SELECT topic, log_partition, log_offset // 1000 AS block FROM messages WHERE reason IS NOT NULL
+    GROUP BY ALL HAVING count(*) > 1
+),
+stops AS (SELECT topic, log_partition, min(block) * 1000 AS stop_offset FROM blocks GROUP BY ALL)
+SELECT topic, log_partition, stop_offset,
+       count(*) FILTER (WHERE reason IS NULL AND (stop_offset IS NULL OR log_offset < stop_offset)) AS mirrored,
+       count(*) FILTER (WHERE log_offset >= stop_offset) AS waiting
+FROM messages LEFT JOIN stops USING (topic, log_partition) GROUP BY ALL"""

@@ -74,14 +74,20 @@ def raw_events_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return compacted.withColumn("version_time", F.col("log_time")).select(*COMPACTED_RAW_COLUMNS)
 
 
-def compact_mirror(spark: SparkSession, root: str, table: str) -> bool:
+def compact_mirror(spark: SparkSession, root: str, table: str, broken_limit: int | None = None) -> bool:
     """Leave only the newest version per key in the mirror that the stream writes and readers
-    use. The stream may go on meanwhile. False if there was nothing to drop."""
+    use. The stream may go on meanwhile. False if there was nothing to drop.
+
+    Where readers set a ``broken_limit``, pass it: versions held back behind a stop then stay."""
     path = mirror_stream.mirror_path(root, table)
-    versions = monthly.read_months(spark, path)
-    if versions.groupBy(*mirror_key(table)).count().where("count > 1").isEmpty():
+    versions, held = monthly.read_months(spark, path), None
+    seen = versions
+    if broken_limit is not None:
+        seen, held = mirror_stream.split_versions(spark, root, table, broken_limit)
+    if seen.groupBy(*mirror_key(table)).count().where("count > 1").isEmpty():
         return False
-    monthly.replace_all(latest_per_key(versions, mirror_key(table), change_order_desc()), versions, path)
+    latest = latest_per_key(seen, mirror_key(table), change_order_desc())
+    monthly.replace_all(latest if held is None else latest.unionByName(held), versions, path)
     return True
 
 

@@ -121,6 +121,31 @@ def test_compaction_shrinks_the_mirror_that_readers_use(spark, scratch):
     assert monthly.read_months(spark, path).count() == 3 and premiums() == {1: 11, 2: 21, 3: 30}
 
 
+def test_a_partition_stalls_alone_and_goes_on_with_a_higher_limit(spark, scratch):
+    def good(partition, offset, order):
+        return (partition, offset, f"2025-10-01 10:00:{offset % 60:02}", payment(order, order, "body", 1, "s", T0, offset))
+
+    def orders(limit):
+        found = stream.read_mirror(spark, root, "financial_order", limit).collect()
+        return {r["order_id"]: r["premium_amount"] for r in found}
+
+    def stops(limit):
+        return {r["log_partition"]: tuple(r)[2:] for r in stream.stalls(spark, root, limit).collect()}
+
+    # Made-up broken messages: two in the second block of partition 0, one in partition 1.
+    root = f"{scratch}/root"
+    rows = [good(0, 1, 1), good(0, 2, 1), good(0, 1000, 2), (0, 1001, "2025-10-01 10:00:00", "{"), good(1, 5, 3), (1, 6, "2025-10-01 10:00:00", "")]
+    _stream(spark, scratch, rows)
+    assert stops(1) == {0: (None, 3, 0), 1: (None, 1, 0)} and orders(1) == {1: 2, 2: 1000, 3: 5}
+    _stream(spark, scratch, [(0, 1999, "2025-10-01 10:00:00", "["), good(0, 2000, 1), good(1, 1000, 4)])
+    assert stops(1) == {0: (1000, 2, 4), 1: (None, 2, 0)} and orders(1) == {1: 2, 3: 5, 4: 1000}
+    assert {r["log_offset"] for r in stream.read_rejects(spark, root, 1).collect()} == {6}
+    # Compaction keeps what is held back, so nothing is lost when the limit is raised.
+    assert storage.compact_mirror(spark, root, "financial_order", 1) and orders(1) == {1: 2, 3: 5, 4: 1000}
+    assert stops(2) == {0: (None, 3, 0), 1: (None, 2, 0)}  # without the version dropped
+    assert orders(2) == {1: 2000, 2: 1000, 3: 5, 4: 1000}
+
+
 def _purchases(spark, rows):
     users = spark.createDataFrame([(1, date(2024, 1, 1), "Shiraz", "ios")], USERS_SCHEMA)
     msgs = [

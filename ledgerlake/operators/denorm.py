@@ -129,8 +129,19 @@ def store_wide(wide: DataFrame, root: str) -> None:
     tables.publish(wide, root, writer=lambda df: monthly_writer(df, RAW_EVENT_KEY))
 
 
+def update_wide(spark: SparkSession, root: str, purchases: DataFrame, payments: DataFrame, products: DataFrame) -> None:
+    """Give the stored wide table at ``root`` new rows for ``purchases``; all others stay.
+
+    A purchase without any payment now gets a row without one, which readers leave out."""
+    rows = wide_rows(purchases, payments, products)
+    newest = purchases.select(*RAW_EVENT_KEY).join(rows, RAW_EVENT_KEY, "left").withColumn("_ingested_at", F.current_timestamp())
+    [(_, folder)] = tables.manifest(spark, root)
+    monthly_writer(newest.select(*wide_columns()), RAW_EVENT_KEY).mode("append").parquet(folder)
+
+
 def read_wide(spark: SparkSession, root: str) -> DataFrame:
     """The stored wide table, newest row per purchase. The month is part of the key, so a
     filter on ``month`` reads only those months."""
     stored = tables.read_current(spark, root)
-    return latest_per_key(stored, ["month", *RAW_EVENT_KEY], [F.col("_ingested_at").desc_nulls_last()])
+    latest = latest_per_key(stored, ["month", *RAW_EVENT_KEY], [F.col("_ingested_at").desc_nulls_last()])
+    return latest.where("financial_id IS NOT NULL")

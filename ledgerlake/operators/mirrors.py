@@ -75,8 +75,9 @@ def latest_mirror(versions: DataFrame, table: str) -> DataFrame:
     """Newest accepted version per mirror key; ``version_time`` is its broker time.
 
     Redeliveries collapse, and for payments a second payment of an order replaces the
-    first."""
-    latest = latest_per_key(versions, mirror_key(table), change_order_desc())
+    first. A version with nothing but its key withdraws the row: no message can lack
+    ``created_at``, so that column tells."""
+    latest = latest_per_key(versions, mirror_key(table), change_order_desc()).where("created_at IS NOT NULL")
     return latest.select(*table_columns(table), F.col("log_time").alias("version_time"))
 
 

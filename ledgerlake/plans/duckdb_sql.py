@@ -895,3 +895,26 @@ SELECT topic, log_partition, stop_offset,
        count(*) FILTER (WHERE reason IS NULL AND (stop_offset IS NULL OR log_offset < stop_offset)) AS mirrored,
        count(*) FILTER (WHERE log_offset >= stop_offset) AS waiting
 FROM messages LEFT JOIN stops USING (topic, log_partition) GROUP BY ALL"""
+
+
+def _mirror_repairs_part(table: str) -> str:
+    from ledgerlake.schemas import table_columns
+
+    payments = table == "financial_order"
+    cols = table_columns(table)
+    values = ", ".join(f"date_trunc('second', CAST({c} AS TIMESTAMP))" if k == "epoch_ms" else c for c, k in cols.items())
+    key = "product_type, order_id" if payments else "order_id"
+    product = "product_type" if payments else f"'{table.removesuffix('_order')}'"
+    newest = "financial_id" if payments else "created_at"
+    return f"""
+SELECT '{table}_mirror' AS mirror, {product} AS product_type, order_id,
+       CASE WHEN have IS NULL THEN 'missing' WHEN want IS NULL THEN 'extra' ELSE 'outdated' END AS kind,
+       {"fid" if payments else "CAST(NULL AS BIGINT)"} AS financial_id
+FROM (SELECT {key}, row({values}) AS want{", financial_id AS fid" if payments else ""} FROM {table}
+      QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {newest} DESC) = 1)
+FULL JOIN (SELECT {key}, row({values}) AS have FROM {table}_latest) USING ({key})
+WHERE want IS DISTINCT FROM have"""
+
+
+# Rows of the five mirrors that differ from their operational tables.
+MIRROR_REPAIRS_SQL = "WITH " + ALL_CHANGES_CTE + "\n" + "\nUNION ALL\n".join(_mirror_repairs_part(t) for t in _TABLES)

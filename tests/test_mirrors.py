@@ -142,7 +142,7 @@ def test_a_partition_stalls_alone_and_goes_on_with_a_higher_limit(spark, scratch
     assert {r["log_offset"] for r in stream.read_rejects(spark, root, 1).collect()} == {6}
     # Compaction keeps what is held back, so nothing is lost when the limit is raised.
     assert storage.compact_mirror(spark, root, "financial_order", 1) and orders(1) == {1: 2, 3: 5, 4: 1000}
-    assert stops(2) == {0: (None, 3, 0), 1: (None, 2, 0)}  # without the version dropped
+    assert stops(2) == {0: (None, 4, 0), 1: (None, 2, 0)}
     assert orders(2) == {1: 2000, 2: 1000, 3: 5, 4: 1000}
 
 

@@ -8,7 +8,11 @@ decides the few places found. Short items must occur unchanged, as whole words.
 
 from __future__ import annotations
 
+import re
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import ahocorasick
 import pyarrow as pa
@@ -27,8 +31,17 @@ BLOCK_LETTERS = 4_000_000
 _BREAKS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
+@cache
+def _other_breaks() -> re.Pattern[str]:
+    """Punctuation, signs and spaces of all scripts beyond ASCII."""
+    found = [chr(c) for c in range(128, sys.maxunicode + 1) if unicodedata.category(chr(c))[0] in "PSZ"]
+    return re.compile(f"[{''.join(found)}]+")
+
+
 def plain(text: str) -> str:
-    """Lower case, with one space for each run of ASCII white space, signs and punctuation."""
+    """Lower case, with one space for each run of white space, signs and punctuation."""
+    if not text.isascii():
+        text = _other_breaks().sub(" ", text)
     return b" ".join(text.lower().encode("utf-8", "replace").translate(_BREAKS).split()).decode()
 
 

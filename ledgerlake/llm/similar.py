@@ -62,7 +62,7 @@ def set_hashes(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _signatures(texts: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """``doc_id``, ``node`` (the text's set; null without a word) and one hash for each band."""
+    """``doc_id``, ``place``, ``node`` (the text's set; null without a word) and one hash for each band."""
     salts = mixed(np.arange(1, 2 * bands * rows + 1, dtype=np.uint64)).reshape(2, -1)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,9 +77,10 @@ def _signatures(texts: DataFrame, size: int, bands: int, rows: int) -> DataFrame
                     keys[full, i // rows] = mixed(keys[full, i // rows] + value)
             node = pa.array(set_hashes(found, counts), mask=counts == 0)
             bands_of = lists(keys.view(np.int64).ravel(), np.full(batch.num_rows, bands), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), node, bands_of], names=["doc_id", "node", "bands"])
+            columns = [batch.column(0), batch.column(2), node, bands_of]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "place", "node", "bands"])
 
-    return texts.mapInArrow(emit, "doc_id long, node long, bands array<bigint>")
+    return texts.mapInArrow(emit, "doc_id long, place long, node long, bands array<bigint>")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -153,10 +154,12 @@ def similar_texts(
     input row gives one row. A text without a word, null or empty, is alike to none and
     has its own id as class; a class whose documents all lack an id has none.
     """
-    texts = documents(df, id_col, text_col)
+    # Where a set's text is looked up again: by id, or by a hash of the text if it has none.
+    texts = documents(df, id_col, text_col).withColumn("place", F.coalesce("doc_id", F.xxhash64("text")))
     signed = stored(_signatures(texts, size, *bands_and_rows(similarity, recall)), "signatures")
     nodes = signed.where("node is not null").groupBy("node")
-    nodes = stored(nodes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "nodes")
+    place = F.coalesce(F.min("doc_id"), F.min("place")).alias("place")
+    nodes = stored(nodes.agg(F.min("doc_id").alias("doc_id"), place, F.count("*").alias("copies"), F.first("bands").alias("bands")), "nodes")
 
     met = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     hubs = met.groupBy("band", "key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
@@ -165,7 +168,7 @@ def similar_texts(
 
     # A group is compared in blocks, each with itself and with every other block.
     blocks = near.groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    placed = near.join(blocks, "group").join(nodes.drop("bands"), "node")
+    placed = near.join(blocks, "group").join(nodes.drop("bands", "doc_id"), "node")
     placed = placed.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +181,7 @@ def similar_texts(
             yield made.filter(same)  # an id may come with several texts
 
     columns = "node long, copies long, group long, blocks int, own int"
-    chosen = texts.join(placed, "doc_id").select("text", "node", "copies", "group", "blocks", "own")
+    chosen = texts.join(placed, "place").select("text", "node", "copies", "group", "blocks", "own")
     chosen = chosen.mapInArrow(sets, f"{columns}, sequences array<bigint>").dropDuplicates(["node"])
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     compared = (

@@ -94,6 +94,14 @@ def test_classes_and_links_of_similar_texts(frame, block):
     assert sorted(map(tuple, similar_texts(frame, block=block).collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_similar_texts_without_ids_have_links(spark):
+    words = [f"word{i}" for i in range(100)]
+    near = " ".join([*words[:99], "other"])
+    rows = [(None, " ".join(words)), (None, near), (None, near), (None, "something else entirely"), (7, " ".join(words[:98]))]
+    found = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=repr) == [(7, 7, 3), (None, 7, 3), (None, 7, 3), (None, 7, 3), (None, None, 0)]
+
+
 def test_banding_meets_the_recall():
     bands, rows = bands_and_rows(0.8, 0.999)
     assert bands * rows <= 128 and 1 - (1 - 0.8**rows) ** bands >= 0.999

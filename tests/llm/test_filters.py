@@ -98,6 +98,15 @@ def test_leaks_with_and_without_edits(spark):
     assert leaks.find_leaks(frame_of(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_punctuation_of_any_script_does_not_count(spark):
+    item = "\u201cDon\u2019t look\u201d \u2014 said the seventh wizard\u2026 and\u00a0boiled another jug of caf\u00e9 quince\u3002"
+    text = "Before. \"Don't look\" - said the seventh wizard... and boiled another jug of caf\u00e9 quince. After."
+    for found_in, searched in ((text, item), (f"Before {item} after", text.removeprefix("Before. ").removesuffix(" After."))):
+        benchmark = spark.createDataFrame([(1, searched)], "item_id long, text string")
+        assert [tuple(r) for r in leaks.find_leaks(frame_of(spark, [found_in]), benchmark).collect()] == [(0, 1, 0)]
+    assert leaks.plain("\u0939\u093f\u0928\u094d\u0926\u0940") == "\u0939\u093f\u0928\u094d\u0926\u0940"  # marks belong to words
+
+
 def test_short_items_are_found_as_whole_words(spark):
     texts = ["Q: What is 7 times 8? A: 56", "what is 7 times 8", "Somewhat is 7 times 8", "What is 7 times 80?", "What is 7 time 8?",
              "What is 7 times 81, and what is 7 times 8?"]

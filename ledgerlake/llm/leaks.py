@@ -8,13 +8,13 @@ decides the few places found. Short items must occur unchanged, as whole words.
 
 from __future__ import annotations
 
-import re
 import sys
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +32,16 @@ _BREAKS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 @cache
-def _other_breaks() -> re.Pattern[str]:
-    """Punctuation, signs and spaces of all scripts beyond ASCII."""
-    found = [chr(c) for c in range(128, sys.maxunicode + 1) if unicodedata.category(chr(c))[0] in "PSZ"]
-    return re.compile(f"[{''.join(found)}]+")
+def _other_breaks() -> np.ndarray:
+    """For every character, whether it is punctuation, a sign or a space beyond ASCII."""
+    return np.array([c >= 128 and unicodedata.category(chr(c))[0] in "PSZ" for c in range(sys.maxunicode + 1)])
 
 
 def plain(text: str) -> str:
     """Lower case, with one space for each run of white space, signs and punctuation."""
     if not text.isascii():
-        text = _other_breaks().sub(" ", text)
+        letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+        text = np.where(_other_breaks()[letters], np.uint32(32), letters).tobytes().decode("utf-32-le", "surrogatepass")
     return b" ".join(text.lower().encode("utf-8", "replace").translate(_BREAKS).split()).decode()
 
 

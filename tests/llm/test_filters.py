@@ -107,6 +107,13 @@ def test_punctuation_of_any_script_does_not_count(spark):
     assert leaks.plain("\u0939\u093f\u0928\u094d\u0926\u0940") == "\u0939\u093f\u0928\u094d\u0926\u0940"  # marks belong to words
 
 
+def test_long_texts_beyond_ascii_are_made_plain_quickly():
+    text = "\u0421\u043b\u043e\u0432\u043e \u2014 \U0001f600 " * 60_000
+    begun = time.process_time()
+    assert leaks.plain(text) == " ".join(["\u0441\u043b\u043e\u0432\u043e"] * 60_000)
+    assert time.process_time() - begun < 2
+
+
 def test_short_items_are_found_as_whole_words(spark):
     texts = ["Q: What is 7 times 8? A: 56", "what is 7 times 8", "Somewhat is 7 times 8", "What is 7 times 80?", "What is 7 time 8?",
              "What is 7 times 81, and what is 7 times 8?"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from helpers import plan_text
 from ledgerlake.operators import events as ev
 from ledgerlake.operators import denorm, joins, monthly
+from ledgerlake.operators.partitioning import spread
 from ledgerlake.plans import events, inputs, orders, reports, storage
 
 
@@ -82,3 +83,18 @@ def test_stored_wide_table_prunes_months_and_serves_reports(spark, sf0001, scrat
         assert sorted(map(tuple, report.collect())) == expected
     finally:
         spark.conf.unset(inputs.WIDE_TABLE_SETTING)
+
+
+def test_tasks_that_decode_stay_small_as_the_log_grows(spark):
+    def largest(messages):
+        log = spark.range(0, messages, 1, 16).selectExpr("0 AS log_partition", "id AS log_offset", "sha2(string(id), 512) AS payload")
+        tasks = spread(log).groupBy(F.spark_partition_id()).agg(F.count("payload").alias("messages"), F.max("payload"))
+        return tasks.agg(F.max("messages")).first()[0]
+
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "200KB")
+    try:
+        assert largest(80_000) < 2 * largest(20_000)
+    finally:
+        spark.conf.set(size, usual)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck, log_frame, scale
@@ -42,6 +44,19 @@ def test_resent_purchases_are_dropped_and_an_empty_log_has_none(spark, scratch):
     assert kept(spark, log.where("false"), f"{scratch}/b") == {}
 
 
+def test_open_windows_are_kept_in_one_part_per_core(spark, scratch):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        log = arrivals(spark, {2: [(f"1{i}:05", 1) for i in range(8)], 3: [("18:05", 2)]})
+        assert len(kept(spark, log, scratch)) == 9
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    parts = [p for p in Path(f"{scratch}/run/checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
+
+
 def test_each_trigger_takes_one_segment(spark, scratch):
     log = arrivals(spark, {d: [("10:05", d)] * (d % 3 + 1) for d in (2, 3, 4, 7)})
     seen, called = [], []

@@ -69,6 +69,13 @@ def test_each_trigger_takes_one_segment(spark, scratch):
     assert (days, called) == (4, [2, 3, 4, 7])
 
 
+def test_segments_are_moved_into_one_folder(spark, scratch):
+    log = arrivals(spark, {2: [("10:05", 1)], 3: [("10:06", 2)]})
+    replay.replay(log, scratch, lambda stream: stream, lambda batch, _: None)
+    files = list(Path(scratch).glob("[as]*/**/*.parquet"))
+    assert len(files) == 2 and {f.parent for f in files} == {Path(scratch, "arrived")}
+
+
 def test_streamed_rollup_equals_a_simulation_of_its_cutoff(spark):
     folder = scale("sf0.01")
     streamed = streams.stream_revenue_rollup(spark, folder).drop("updated_at")

@@ -211,3 +211,13 @@ def test_running_ingest_sees_reloaded_users(spark, scratch):
     ingest.start_raw_ingest(spark, None, reloaded, f"{scratch}/raw", f"{scratch}/rej", f"{scratch}/ck", source=source)
     stored = spark.read.parquet(f"{scratch}/raw").orderBy("ingested_at").collect()
     assert [r["city"] for r in stored] == ["Shiraz", "Tabriz"]
+
+
+def test_a_small_batch_is_stored_in_one_file(spark, scratch):
+    # Made-up purchases of one month: as many as would fill every shuffle partition.
+    rows = [(0, i, "2025-10-01 10:00:00", purchase(f"2025-10-01 10:{i:02}:00", 100)) for i in range(60)]
+    append_file(spark, f"{scratch}/log", rows)
+    ingest.start_raw_ingest(spark, f"{scratch}/log", users(spark), f"{scratch}/raw", f"{scratch}/rej", f"{scratch}/ck")
+    stored = spark.read.parquet(f"{scratch}/raw")
+    assert stored.count() == 60
+    assert len(stored.inputFiles()) == 1

@@ -11,6 +11,7 @@ from ledgerlake.operators import events as ev
 from ledgerlake.operators import denorm, joins, monthly
 from ledgerlake.operators.partitioning import spread
 from ledgerlake.plans import events, inputs, orders, reports, storage
+from ledgerlake.session import prepare
 
 
 def test_rollup_plan(spark, sf001):
@@ -98,3 +99,17 @@ def test_tasks_that_decode_stay_small_as_the_log_grows(spark):
         assert largest(80_000) < 2 * largest(20_000)
     finally:
         spark.conf.set(size, usual)
+
+
+def test_a_busy_user_does_not_fill_one_task(spark):
+    # Made-up events of many users, most of them of one, with text that does not compress.
+    prepare(spark)
+    busy = F.when(F.col("id") % 10 < 8, 0).otherwise(F.col("id"))
+    facts = spark.range(0, 1_500_000, 1, 8).select(busy.alias("user_id"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    dimension = spark.range(2_000_000).select(F.col("id").alias("user_id"), F.lit("Varan").alias("city"))
+    joined = joins.join_dimension(facts, dimension, "user_id", broadcast=False)
+    tasks = joined.select(F.spark_partition_id().alias("task"), "user_id", "text", "city").groupBy("task")
+    found = tasks.agg(F.count_if(F.col("user_id") == 0).alias("busy"), F.max("text"), F.max("city")).collect()
+    sizes = [r["busy"] for r in found]
+    assert sum(sizes) == 1_200_000
+    assert max(sizes) < 800_000

@@ -123,6 +123,21 @@ def test_a_faulty_check_leaves_the_others_alone(spark):
     assert (rows["fine"]["severity"], rows["unknown"]["severity"]) == ("critical", "info")
 
 
+def test_tables_are_measured_once_unless_replaced(spark):
+    built, known = [], {}
+    total = Measure("t", "sum(n)")
+
+    def table():
+        built.append("t")
+        return spark.range(3).toDF("n")
+
+    first = Tables({"t": table}, AS_OF, known)
+    later = Tables({"t": table}, AS_OF, known)
+    altered = Tables({"t": table}, AS_OF, known, {"t": spark.range(5).toDF("n")})
+    assert [t.value(total) for t in (first, later, altered, later)] == [3, 3, 10, 3]
+    assert built == ["t"]
+
+
 def test_suite_without_one_table(spark, sf0001, scratch):
     """Only the checks that need the missing change log are errors."""
     for name in ("event_log", "users", "financial_order"):

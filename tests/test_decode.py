@@ -38,6 +38,8 @@ CASES = [
     (1, 3, GOOD.replace(", ", ",\n  "), None),  # spans several lines
     (1, 4, GOOD.replace('"event_type": "purchase"', '"event_type": " Purchase"'), None),  # kept as sent
     (1, 5, GOOD.replace('"event_time": "2025-10-01 10:00:00"', '"event_time": 20251001'), "bad_time"),
+    (1, 6, GOOD.replace("10:00:00", "10:00:00\\n"), "bad_time"),  # a line end after the time
+    (1, 7, "\t\r\n " + GOOD, None),  # blanks before the object
 ]
 
 
@@ -83,3 +85,5 @@ def test_plan_parses_each_payload_once(spark):
     log = log_frame(spark, [(0, 0, "2025-10-01 10:00:05", GOOD)])
     purchases = ev.valid_events(ev.decode_events(log)).where("event_type = 'purchase'")
     assert plan_text(purchases).count("parseJson") == 1
+    # All values are read as text in one more pass, not cast one by one.
+    assert plan_text(purchases).count("from_json") == 1
